@@ -9,6 +9,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from glowmart.plans.silver import SILVER_CTES
+
 HIGH_RATING = 4.5
 
 
@@ -49,3 +51,8 @@ def filter_dates(
 def high_rated(products: DataFrame, above: float = HIGH_RATING) -> DataFrame:
     """Products rated strictly above ``above`` (4.6 passes 4.5, 4.5 does not)."""
     return products.where(F.col("rating") > F.lit(Decimal(str(above))))
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------
+
+HIGH_RATED_PRODUCTS_SQL = SILVER_CTES + "\nSELECT * FROM silver_product WHERE rating > 4.5"

@@ -101,3 +101,24 @@ def too_long(df: DataFrame, table: str, limits) -> DataFrame:
 
 def length_violations(tables: dict[str, DataFrame], limits=LENGTH_LIMITS) -> DataFrame:
     return _union([too_long(tables[t], t, lim) for t, lim in limits.items()])
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------
+
+KEY_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*)::BIGINT AS occurrences "
+    f"FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
+    for t, cols in UNIQUE_COLUMNS.items() for c in cols
+)
+
+ORPHAN_REFERENCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS table_name, id AS row_id, '{col}' AS column_name, {col} AS missing_id FROM {c} "
+    f"WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {pcol} FROM {p} WHERE {pcol} IS NOT NULL)"
+    for c, col, p, pcol in REFERENCES
+)
+
+LENGTH_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, id AS row_id, '{c}' AS column_name, length({c})::INTEGER AS value_length "
+    f"FROM {t} WHERE length({c}) > {n}"
+    for t, limits in LENGTH_LIMITS.items() for c, n in limits
+)

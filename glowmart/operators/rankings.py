@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from glowmart.operators.filters import HIGH_RATING, high_rated
+from glowmart.plans.silver import SILVER_CTES
 
 TOP_K = 3
 PREVIEW_ROWS = 20
@@ -66,3 +67,27 @@ def cheapest_high_rated(
 def preview(df: DataFrame, n: int = PREVIEW_ROWS, order: str = "id") -> DataFrame:
     """The ``n`` rows with the smallest ``order`` value (a per-task top-n, then a merge)."""
     return df.orderBy(F.col(order).asc()).limit(n)
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = SILVER_CTES + """
+SELECT category_id, category_name, product_rank::INTEGER AS product_rank, product_id, brand_name, product_name,
+       rating, reviews, price
+FROM (
+  SELECT p.category_id, c.category_name, p.id AS product_id, p.brand_name, p.product_name, p.rating, p.reviews, p.price,
+         row_number() OVER (PARTITION BY p.category_id ORDER BY p.rating DESC, p.reviews DESC NULLS LAST, p.id) AS product_rank
+  FROM silver_product p JOIN silver_category c ON p.category_id = c.id
+  WHERE p.rating IS NOT NULL)
+WHERE product_rank <= 3"""
+
+CHEAPEST_HIGH_RATED_PER_CATEGORY_SQL = SILVER_CTES + """
+SELECT category_id, category_name, product_id, brand_name, product_name, rating, price
+FROM (
+  SELECT p.category_id, c.category_name, p.id AS product_id, p.brand_name, p.product_name, p.rating, p.price,
+         row_number() OVER (PARTITION BY p.category_id ORDER BY p.price, p.rating DESC, p.id) AS rn
+  FROM silver_product p JOIN silver_category c ON p.category_id = c.id
+  WHERE p.rating > 4.5 AND p.price IS NOT NULL)
+WHERE rn = 1"""
+
+PREVIEW_TABLE_SQL = SILVER_CTES + "\nSELECT * FROM silver_product ORDER BY id LIMIT 20"

@@ -256,3 +256,67 @@ def _extract_report(product_cards, review_cards, links, categories, products, st
         " 'product', product_extracted, product_loaded,"
         " 'review', review_extracted, review_loaded) as (entity, extracted, loaded)"
     ).withColumn("skipped", F.col("extracted") - F.col("loaded"))
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------
+
+SURROGATE_KEY_SQL = "('0x' || substr(md5({}), 1, 15))::BIGINT"
+
+SURROGATE_KEYS_SQL = f"""
+SELECT DISTINCT product_url, {SURROGATE_KEY_SQL.format('product_url')} AS id
+FROM scraped_products WHERE product_url IS NOT NULL"""
+
+LOAD_PRODUCTS_SQL = f"""
+WITH cats AS (
+  SELECT category_url, min(id) AS category_id FROM bronze_category
+  WHERE category_url IS NOT NULL GROUP BY category_url),
+candidates AS (
+  SELECT s.*, c.category_id, row_number() OVER (PARTITION BY s.product_url ORDER BY s.page_id, s.pos) AS rn
+  FROM scraped_products s JOIN cats c ON s.category_url = c.category_url
+  WHERE s.product_url NOT IN (SELECT product_url FROM bronze_product WHERE product_url IS NOT NULL))
+SELECT {SURROGATE_KEY_SQL.format('product_url')} AS id, product_name, brand_name, rating, reviews, price,
+       product_url, category_id, (SELECT max(scraped_at) FROM scraped_products) AS created_at
+FROM candidates WHERE rn = 1"""
+
+LOAD_COUNTS_SQL = """
+WITH stored AS (SELECT DISTINCT product_url FROM bronze_product WHERE product_url IS NOT NULL),
+cats AS (SELECT DISTINCT category_url FROM bronze_category WHERE category_url IS NOT NULL),
+cards AS (
+  SELECT product_url, page_id, pos,
+         product_url IN (SELECT product_url FROM stored) AS is_stored,
+         coalesce(category_url IN (SELECT category_url FROM cats), false) AS known
+  FROM scraped_products),
+outcomes AS (
+  SELECT CASE
+    WHEN is_stored THEN 'already_stored'
+    WHEN coalesce(sum(CASE WHEN known THEN 1 ELSE 0 END) OVER (
+           PARTITION BY product_url ORDER BY page_id, pos
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) > 0 THEN 'repeated'
+    WHEN known THEN 'loaded'
+    ELSE 'unknown_category' END AS outcome
+  FROM cards)
+SELECT 'product' AS entity, outcome, count(*)::BIGINT AS row_count FROM outcomes GROUP BY outcome
+UNION ALL
+SELECT 'review' AS entity,
+       CASE WHEN product_url IN (SELECT product_url FROM stored) THEN 'loaded' ELSE 'unknown_product' END AS outcome,
+       count(*)::BIGINT AS row_count
+FROM scraped_reviews GROUP BY 2"""
+
+DEDUPE_REVIEW_HISTORY_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *,
+    row_number() OVER (PARTITION BY product_id, reviewer_name, review_text ORDER BY created_at, id) AS rn,
+    count(*) OVER (PARTITION BY product_id, reviewer_name, review_text)::BIGINT AS copies,
+    max(created_at) OVER (PARTITION BY product_id, reviewer_name, review_text) AS last_seen
+  FROM bronze_review)
+WHERE rn = 1"""
+
+LOAD_HISTORY_SQL = """
+SELECT created_at AS load_ts, count(*)::BIGINT AS reviews,
+       count(*) FILTER (WHERE rn = 1)::BIGINT AS new_reviews,
+       count(*) FILTER (WHERE rn > 1)::BIGINT AS repeats
+FROM (
+  SELECT created_at,
+    row_number() OVER (PARTITION BY product_id, reviewer_name, review_text ORDER BY created_at, id) AS rn
+  FROM bronze_review)
+GROUP BY created_at"""

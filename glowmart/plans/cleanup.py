@@ -44,3 +44,14 @@ def cascade_delete(
         gone = listing.where(F.col("table_name") == f"bronze_{table}").select("id")
         store.replace(source.join(gone, "id", "left_anti"), "bronze", table)
     return listing
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------
+
+CASCADE_DELETE_SQL = """
+SELECT 'bronze_category' AS table_name, id FROM bronze_category WHERE id IN (1, 2)
+UNION ALL
+SELECT 'bronze_product' AS table_name, id FROM bronze_product WHERE category_id IN (1, 2)
+UNION ALL
+SELECT 'bronze_review' AS table_name, id FROM bronze_review
+WHERE product_id IN (SELECT id FROM bronze_product WHERE category_id IN (1, 2))"""

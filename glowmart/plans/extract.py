@@ -158,3 +158,14 @@ def review_urls(products: DataFrame, max_page: int = 1) -> DataFrame:
         "product_id", "page",
         F.concat("product_url", F.lit(REVIEW_PAGE_SUFFIX), F.col("page").cast("string")).alias("url"),
     )
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------
+
+LISTING_URLS_SQL = """
+SELECT id AS category_id, 1 AS page, category_url || '?page=1' AS url
+FROM bronze_category WHERE category_url IS NOT NULL AND category_url <> ''"""
+
+REVIEW_URLS_SQL = f"""
+SELECT id AS product_id, 1 AS page, product_url || '{REVIEW_PAGE_SUFFIX}1' AS url
+FROM bronze_product WHERE product_url IS NOT NULL AND product_url <> ''"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glowmart.operators.joins import sized_broadcast
+from glowmart.plans.silver import SILVER_CTES
 from glowmart.sources.tables import TableStore
 
 MART_COLUMNS = (
@@ -69,3 +70,24 @@ def build_star_schema(
     store.replace(dim_product(products), "gold", "dim_product")
     store.replace(dim_review(reviews), "gold", "dim_review")
     return store.replace(fact_product_review(reviews, products, categories), "gold", "fact_product_review")
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------
+
+KNOWN_PRODUCT_CTE = r"""
+known_product AS (
+  SELECT p.id AS product_id, p.category_id, c.category_name, p.brand_name, p.product_name,
+         p.rating AS product_rating, p.price
+  FROM silver_product p JOIN silver_category c ON p.category_id = c.id)"""
+
+REVIEW_MART_CTE = r"""
+review_mart AS (
+  SELECT r.id AS review_id, r.product_id, k.category_id, k.category_name, k.brand_name, k.product_name,
+         k.product_rating, k.price, r.rating, r.thumb, r.review_date, r.reviewer_age, r.usage_period,
+         r.purchase_point, r.platform, r.skin_type, r.skin_tone, r.undertone
+  FROM silver_review r JOIN known_product k ON r.product_id = k.product_id)"""
+
+GOLD_CTES = SILVER_CTES + "," + KNOWN_PRODUCT_CTE + "," + REVIEW_MART_CTE
+
+REVIEW_MART_SQL = GOLD_CTES + "\nSELECT * FROM review_mart"
+FACT_PRODUCT_REVIEW_SQL = GOLD_CTES + "\nSELECT product_id, review_id, category_id, rating, thumb, review_date FROM review_mart"

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glowmart.operators.filters import filter_dates, filter_reviews
-from glowmart.plans.gold import known_products
+from glowmart.plans.gold import GOLD_CTES, known_products
+from glowmart.plans.silver import SILVER_CTES
 
 BREAKDOWN_DIMENSIONS = ("undertone", "skin_tone", "skin_type", "usage_period", "rating", "reviewer_age")
 APPROX_RSD = 0.01  # relative standard deviation of the distinct-count sketches
@@ -140,3 +141,58 @@ def approx_overview(bronze_review: DataFrame, rsd: float = APPROX_RSD) -> DataFr
         F.approx_count_distinct("product_id", rsd).cast("double").alias("products"),
         F.approx_count_distinct("reviewer_name", rsd).cast("double").alias("reviewers"),
     )
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------
+
+DASHBOARD_FILTER_SQL = (
+    "platform IN ('E-commerce', 'Official Website') AND skin_type IN ('Oily', 'Combination')"
+)
+DASHBOARD_DATES_SQL = "review_date BETWEEN DATE '2024-12-01' AND DATE '2025-02-28'"
+FILTERED_CTE = f"""
+filtered AS (SELECT * FROM review_mart WHERE {DASHBOARD_FILTER_SQL} AND {DASHBOARD_DATES_SQL})"""
+
+OVERVIEW_SQL = SILVER_CTES + """
+SELECT (SELECT count(*) FROM silver_product)::BIGINT AS total_products,
+       (SELECT count(*) FROM silver_category)::BIGINT AS total_categories,
+       (SELECT count(*) FROM silver_review)::BIGINT AS total_reviews"""
+
+FILTERED_OVERVIEW_SQL = GOLD_CTES + "," + FILTERED_CTE + """
+SELECT count(*)::BIGINT AS total_reviews, count(DISTINCT product_id)::BIGINT AS total_products,
+       count(DISTINCT category_id)::BIGINT AS total_categories
+FROM filtered"""
+
+FILTERED_REVIEW_BREAKDOWN_SQL = GOLD_CTES + "," + FILTERED_CTE + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{d}' AS dimension, CAST({d} AS VARCHAR) AS dim_value, count(*)::BIGINT AS reviews FROM filtered GROUP BY 2"
+    for d in BREAKDOWN_DIMENSIONS
+)
+
+
+def _reviews_by_sql(column: str) -> str:
+    return GOLD_CTES + f"\nSELECT {column}, count(*)::BIGINT AS reviews FROM review_mart GROUP BY {column}"
+
+
+REVIEWS_BY_UNDERTONE_SQL = _reviews_by_sql("undertone")
+REVIEWS_BY_SKIN_TONE_SQL = _reviews_by_sql("skin_tone")
+REVIEWS_BY_SKIN_TYPE_SQL = _reviews_by_sql("skin_type")
+REVIEWS_BY_USAGE_PERIOD_SQL = _reviews_by_sql("usage_period")
+REVIEWS_BY_RATING_SQL = _reviews_by_sql("rating")
+REVIEWS_BY_REVIEWER_AGE_SQL = _reviews_by_sql("reviewer_age")
+
+REVIEWS_BY_PLATFORM_SQL = GOLD_CTES + """
+SELECT platform, count(*)::BIGINT AS reviews,
+       count(*)::DOUBLE / (SELECT count(*) FROM review_mart) AS share
+FROM review_mart GROUP BY platform"""
+
+CATEGORY_REVIEW_SUMMARY_SQL = GOLD_CTES + """
+SELECT category_id, category_name, count(DISTINCT product_id)::BIGINT AS products, count(*)::BIGINT AS reviews,
+       avg(rating)::DOUBLE AS avg_rating, avg(thumb)::DOUBLE AS recommend_share
+FROM review_mart GROUP BY category_id, category_name"""
+
+PRODUCT_REVIEW_SUMMARY_SQL = GOLD_CTES + """
+SELECT product_id, brand_name, product_name, count(*)::BIGINT AS reviews, avg(rating)::DOUBLE AS avg_rating,
+       avg(thumb)::DOUBLE AS recommend_share, min(review_date) AS first_review, max(review_date) AS last_review
+FROM review_mart GROUP BY product_id, brand_name, product_name"""
+
+FILTER_REVIEWS_SQL = GOLD_CTES + f"\nSELECT * FROM review_mart WHERE {DASHBOARD_FILTER_SQL}"
+FILTER_REVIEW_DATES_SQL = GOLD_CTES + f"\nSELECT * FROM review_mart WHERE {DASHBOARD_DATES_SQL}"

@@ -147,3 +147,103 @@ def table_counts(spark, tables: dict[str, DataFrame]) -> DataFrame:
     ])
     stack = ", ".join(f"'{name}', `{name}`" for name in tables)
     return rows.selectExpr(f"stack({len(tables)}, {stack}) as (table_name, row_count)")
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------
+# The same results stated as plain SQL over the raw tables; the test suite
+# compares the Spark jobs with them. Each silver table is a CTE so that
+# report queries can build on it.
+
+FILLED_CATEGORY_CTE = r"""
+filled_category AS (
+  SELECT id, category_url,
+    CASE WHEN category_name IS NULL OR category_name = '' THEN
+      array_to_string(list_transform(
+        string_split(lower(regexp_replace(regexp_extract(category_url, '/products/[^/]+/([^/?]+)', 1), '-\d+$', '')), ' '),
+        lambda w: upper(w[1:1]) || w[2:]), ' ')
+    ELSE category_name END AS category_name
+  FROM bronze_category)"""
+
+SILVER_CATEGORY_CTE = FILLED_CATEGORY_CTE + r""",
+silver_category AS (
+  SELECT min(id) AS id, category_name, category_url FROM filled_category
+  GROUP BY category_name, category_url)"""
+
+SILVER_PRODUCT_CTE = r"""
+silver_product AS (
+  SELECT id, product_name, brand_name,
+    CASE WHEN regexp_full_match(rating, ' *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+) *')
+         THEN TRY_CAST(trim(rating) AS DECIMAL(3,2)) END AS rating,
+    TRY_CAST(NULLIF(regexp_extract(reviews, '\((\d+)\)', 1), '') AS BIGINT) AS reviews,
+    CASE WHEN regexp_full_match(price_text, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(price_text) AS BIGINT) END AS price,
+    product_url, category_id
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY brand_name, product_name, price_text, product_url ORDER BY id) AS rn
+    FROM (
+      SELECT id, product_url, rating, reviews, category_id,
+        CASE WHEN brand_name IS NULL OR brand_name = '' THEN upper(string_split(product_url, '/')[-2]) ELSE brand_name END AS brand_name,
+        CASE WHEN product_name IS NULL OR product_name = '' THEN upper(string_split(product_url, '/')[-1]) ELSE product_name END AS product_name,
+        regexp_replace(price, 'Rp\.\s?|[.]', '', 'g') AS price_text
+      FROM bronze_product))
+  WHERE rn = 1)"""
+
+SILVER_REVIEW_CTE = r"""
+silver_review AS (
+  SELECT id, product_id, reviewer_name, reviewer_age,
+    CAST(coalesce(rating, 0) AS INTEGER) AS rating,
+    CASE WHEN thumb = 'thumb_up' THEN 1 ELSE 0 END AS thumb,
+    review_text,
+    CASE WHEN contains(d, 'Combination') THEN 'Combination' WHEN contains(d, 'Dry') THEN 'Dry'
+         WHEN contains(d, 'Oily') THEN 'Oily' WHEN contains(d, 'Normal') THEN 'Normal' ELSE 'Unknown' END AS skin_type,
+    CASE WHEN contains(d, 'Dark') THEN 'Dark' WHEN contains(d, 'Light') THEN 'Light'
+         WHEN contains(d, 'Medium') THEN 'Medium' ELSE 'Unknown' END AS skin_tone,
+    CASE WHEN contains(d, 'Neutral') THEN 'Neutral' WHEN contains(d, 'Warm') THEN 'Warm'
+         WHEN contains(d, 'Cool') THEN 'Cool' ELSE 'Unknown' END AS undertone,
+    usage_period,
+    pp AS purchase_point,
+    CASE WHEN regexp_matches(pp, 'Lazada|Bukalapak|Shopee|JD.id|Blibli.com', 'i') THEN 'E-commerce'
+         WHEN regexp_matches(pp, 'Carrefour|Giant|Hypermart', 'i') THEN 'Supermarket'
+         WHEN regexp_matches(pp, 'Brand Website|Official Brand Store', 'i') THEN 'Official Website'
+         WHEN regexp_matches(pp, 'Beauty Fest|Azarine event|Female Daily Event', 'i') THEN 'Event'
+         ELSE 'Other' END AS platform,
+    CASE WHEN contains(review_date, 'a day ago') THEN CAST(created_at AS DATE) - 1
+         WHEN regexp_matches(review_date, '\d+ days ago')
+           THEN CAST(created_at AS DATE) - TRY_CAST(regexp_extract(review_date, '(\d+) days ago', 1) AS INTEGER)
+         WHEN regexp_matches(review_date, '\d+ hours ago') THEN CAST(created_at AS DATE)
+         WHEN regexp_full_match(review_date, '\d{1,2} (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) \d{4}')
+           THEN CAST(try_strptime(review_date, '%d %b %Y') AS DATE)
+    END AS review_date
+  FROM (
+    SELECT *,
+      trim(regexp_replace(reviewer_description, '^\s*,|\s*,\s*$', '', 'g')) AS d,
+      CASE WHEN regexp_matches(purchase_point, 'FD Flash Sale', 'i') THEN 'FD Flash Sale'
+           WHEN regexp_matches(purchase_point, 'Borma', 'i') THEN 'Borma'
+           WHEN regexp_matches(purchase_point, 'Lazada', 'i') THEN 'Lazada'
+           ELSE purchase_point END AS pp
+    FROM bronze_review))"""
+
+SILVER_CTES = "WITH" + SILVER_CATEGORY_CTE + "," + SILVER_PRODUCT_CTE + "," + SILVER_REVIEW_CTE
+
+CLEAN_CATEGORIES_SQL = "WITH" + SILVER_CATEGORY_CTE + "\nSELECT * FROM silver_category"
+CLEAN_PRODUCTS_SQL = "WITH" + SILVER_PRODUCT_CTE + "\nSELECT * FROM silver_product"
+CLEAN_REVIEWS_SQL = "WITH" + SILVER_REVIEW_CTE + "\nSELECT * FROM silver_review"
+CATEGORY_NAME_BACKFILL_SQL = "WITH" + FILLED_CATEGORY_CTE + "\nSELECT id, category_name FROM filled_category"
+PRODUCT_NAME_BACKFILL_SQL = r"""
+SELECT id,
+  CASE WHEN brand_name IS NULL OR brand_name = '' THEN upper(string_split(product_url, '/')[-2]) ELSE brand_name END AS brand_name,
+  CASE WHEN product_name IS NULL OR product_name = '' THEN upper(string_split(product_url, '/')[-1]) ELSE product_name END AS product_name
+FROM bronze_product"""
+PARSE_REVIEW_COUNT_SQL = r"""
+SELECT id, TRY_CAST(NULLIF(regexp_extract(reviews, '\((\d+)\)', 1), '') AS BIGINT) AS reviews FROM bronze_product"""
+PARSE_PRICE_SQL = r"""
+SELECT id, CASE WHEN regexp_full_match(t, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(t) AS BIGINT) END AS price
+FROM (SELECT id, regexp_replace(price, 'Rp\.\s?|[.]', '', 'g') AS t FROM bronze_product)"""
+REVIEWER_PROFILE_SQL = "WITH" + SILVER_REVIEW_CTE + "\nSELECT id, skin_type, skin_tone, undertone FROM silver_review"
+PURCHASE_CHANNEL_SQL = "WITH" + SILVER_REVIEW_CTE + "\nSELECT id, purchase_point, platform FROM silver_review"
+PARSE_REVIEW_DATE_SQL = "WITH" + SILVER_REVIEW_CTE + "\nSELECT id, review_date FROM silver_review"
+REVIEW_FLAGS_SQL = "WITH" + SILVER_REVIEW_CTE + "\nSELECT id, thumb, rating FROM silver_review"
+
+BRONZE_TO_SILVER_SQL = SILVER_CTES + """
+SELECT 'category_transformed' AS table_name, count(*)::BIGINT AS row_count FROM silver_category
+UNION ALL SELECT 'product_transformed', count(*)::BIGINT FROM silver_product
+UNION ALL SELECT 'review_transformed', count(*)::BIGINT FROM silver_review"""
