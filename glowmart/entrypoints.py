@@ -317,3 +317,51 @@ def length_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
     return _cascade_delete(TableStore.fresh(spark, "cascade_delete"), *_bronze(spark, folder), CASCADE_CATEGORY_IDS)
+
+
+# -- streaming ------------------------------------------------------------------------
+
+def _card_source(folder: str) -> str:
+    # A glob that names exactly the one stored file: file streams list a
+    # directory or a pattern, never a bare file.
+    return f"{folder}/scraped_reviews[.]parquet"
+
+
+def _run_to_end(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_review_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from glowmart import streaming as S
+    from glowmart.sources.tables import new_run_folder
+
+    run = new_run_folder(spark, "stream_review_counts")
+    query = S.start_review_counts(S.review_card_stream(spark, _card_source(folder)), f"{run}/sink", f"{run}/checkpoint")
+    _run_to_end(query)
+    return S.read_review_counts(spark, f"{run}/sink")
+
+
+def stream_dedupe_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    from glowmart import streaming as S
+    from glowmart.sources.tables import new_run_folder
+
+    run = new_run_folder(spark, "stream_dedupe_reviews")
+    query = S.start_dedupe_reviews(S.review_card_stream(spark, _card_source(folder)), f"{run}/sink", f"{run}/checkpoint")
+    _run_to_end(query)
+    return S.read_first_copies(spark, f"{run}/sink")
+
+
+def ingest_reviews_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from glowmart import streaming as S
+    from glowmart.sources.tables import new_run_folder
+
+    run = new_run_folder(spark, "ingest_reviews_stream")
+    cards = S.review_card_stream(spark, _card_source(folder))
+    query = S.start_ingest_reviews(cards, _read(spark, folder, "bronze_product"), f"{run}/sink", f"{run}/checkpoint")
+    _run_to_end(query)
+    skips = S.skipped_counts(query)
+    if skips:
+        spark.createDataFrame(skips).write.mode("overwrite").parquet(f"{run}/skipped")
+    return spark.read.parquet(f"{run}/sink")

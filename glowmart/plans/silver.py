@@ -187,9 +187,22 @@ silver_product AS (
       FROM bronze_product))
   WHERE rn = 1)"""
 
-SILVER_REVIEW_CTE = r"""
-silver_review AS (
-  SELECT id, product_id, reviewer_name, reviewer_age,
+CHANNEL_SQL = r"""
+    CASE WHEN regexp_matches({pp}, 'Lazada|Bukalapak|Shopee|JD.id|Blibli.com', 'i') THEN 'E-commerce'
+         WHEN regexp_matches({pp}, 'Carrefour|Giant|Hypermart', 'i') THEN 'Supermarket'
+         WHEN regexp_matches({pp}, 'Brand Website|Official Brand Store', 'i') THEN 'Official Website'
+         WHEN regexp_matches({pp}, 'Beauty Fest|Azarine event|Female Daily Event', 'i') THEN 'Event'
+         ELSE 'Other' END"""
+
+CANONICAL_SHOP_SQL = r"""
+    CASE WHEN regexp_matches({shop}, 'FD Flash Sale', 'i') THEN 'FD Flash Sale'
+         WHEN regexp_matches({shop}, 'Borma', 'i') THEN 'Borma'
+         WHEN regexp_matches({shop}, 'Lazada', 'i') THEN 'Lazada'
+         ELSE {shop} END"""
+
+REVIEW_CLEANING_CTE = r"""
+{name} AS (
+  SELECT {leading}reviewer_name, reviewer_age,
     CAST(coalesce(rating, 0) AS INTEGER) AS rating,
     CASE WHEN thumb = 'thumb_up' THEN 1 ELSE 0 END AS thumb,
     review_text,
@@ -201,26 +214,30 @@ silver_review AS (
          WHEN contains(d, 'Cool') THEN 'Cool' ELSE 'Unknown' END AS undertone,
     usage_period,
     pp AS purchase_point,
-    CASE WHEN regexp_matches(pp, 'Lazada|Bukalapak|Shopee|JD.id|Blibli.com', 'i') THEN 'E-commerce'
-         WHEN regexp_matches(pp, 'Carrefour|Giant|Hypermart', 'i') THEN 'Supermarket'
-         WHEN regexp_matches(pp, 'Brand Website|Official Brand Store', 'i') THEN 'Official Website'
-         WHEN regexp_matches(pp, 'Beauty Fest|Azarine event|Female Daily Event', 'i') THEN 'Event'
-         ELSE 'Other' END AS platform,
-    CASE WHEN contains(review_date, 'a day ago') THEN CAST(created_at AS DATE) - 1
+    {channel} AS platform,
+    CASE WHEN contains(review_date, 'a day ago') THEN CAST({as_of} AS DATE) - 1
          WHEN regexp_matches(review_date, '\d+ days ago')
-           THEN CAST(created_at AS DATE) - TRY_CAST(regexp_extract(review_date, '(\d+) days ago', 1) AS INTEGER)
-         WHEN regexp_matches(review_date, '\d+ hours ago') THEN CAST(created_at AS DATE)
-         WHEN regexp_full_match(review_date, '\d{1,2} (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) \d{4}')
+           THEN CAST({as_of} AS DATE) - TRY_CAST(regexp_extract(review_date, '(\d+) days ago', 1) AS INTEGER)
+         WHEN regexp_matches(review_date, '\d+ hours ago') THEN CAST({as_of} AS DATE)
+         WHEN regexp_full_match(review_date, '\d{{1,2}} (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) \d{{4}}')
            THEN CAST(try_strptime(review_date, '%d %b %Y') AS DATE)
-    END AS review_date
+    END AS review_date{trailing}
   FROM (
     SELECT *,
       trim(regexp_replace(reviewer_description, '^\s*,|\s*,\s*$', '', 'g')) AS d,
-      CASE WHEN regexp_matches(purchase_point, 'FD Flash Sale', 'i') THEN 'FD Flash Sale'
-           WHEN regexp_matches(purchase_point, 'Borma', 'i') THEN 'Borma'
-           WHEN regexp_matches(purchase_point, 'Lazada', 'i') THEN 'Lazada'
-           ELSE purchase_point END AS pp
-    FROM bronze_review))"""
+      {shop} AS pp
+    FROM {source}))"""
+
+
+def review_cleaning_cte(name: str, source: str, as_of: str, leading: str = "", trailing: str = "") -> str:
+    """A CTE applying the review cleaning rules to ``source`` (reference SQL)."""
+    return REVIEW_CLEANING_CTE.format(
+        name=name, source=source, as_of=as_of, leading=leading, trailing=trailing,
+        channel=CHANNEL_SQL.format(pp="pp"), shop=CANONICAL_SHOP_SQL.format(shop="purchase_point"),
+    )
+
+
+SILVER_REVIEW_CTE = review_cleaning_cte("silver_review", "bronze_review", "created_at", leading="id, product_id, ")
 
 SILVER_CTES = "WITH" + SILVER_CATEGORY_CTE + "," + SILVER_PRODUCT_CTE + "," + SILVER_REVIEW_CTE
 
