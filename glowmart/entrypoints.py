@@ -365,3 +365,19 @@ def ingest_reviews_stream(spark: SparkSession, folder: str) -> DataFrame:
     if skips:
         spark.createDataFrame(skips).write.mode("overwrite").parquet(f"{run}/skipped")
     return spark.read.parquet(f"{run}/sink")
+
+
+# -- composed runs ----------------------------------------------------------------------
+
+def dashboard_cards(spark: SparkSession, folder: str) -> DataFrame:
+    from glowmart.plans import daily
+
+    store = TableStore.fresh(spark, "dashboard_cards")
+    return daily.dashboard_cards(store, *_silver(spark, folder), **DASHBOARD_FILTERS, **DASHBOARD_DATES)
+
+
+def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    from glowmart.plans import daily
+
+    store = TableStore.fresh(spark, "daily_refresh")
+    return daily.daily_refresh(store, _read(spark, folder, "crawl_pages"), *_bronze(spark, folder))

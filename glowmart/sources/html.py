@@ -6,9 +6,10 @@ record per card, so pages never leave their partition and nothing passes
 through the driver. Only the small per-page helper lives here; ordering,
 joins and loads are Spark jobs in ``glowmart.plans``.
 
-Tree building follows the lenient rules of the standard parser: void
-elements never hold children, an end tag closes the nearest open element
-of the same name, and an end tag with no open match is ignored. Field text
+Tree building follows the lenient rules browsers use for ordinary markup:
+void elements never hold children, a block-level start tag closes an open
+paragraph, an end tag closes the nearest open element of the same name,
+and an end tag with no open match is ignored. Field text
 is every descendant text node (scripts and styles excluded) with entities
 decoded, white-space runs collapsed to one space and the ends trimmed.
 """
@@ -24,6 +25,14 @@ import pyarrow as pa
 VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
+# Start tags that close an open <p> (as browsers do), unless a scope
+# boundary element lies between them.
+CLOSES_PARAGRAPH = frozenset(
+    "address article aside blockquote center details dialog dir div dl dd dt fieldset "
+    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li listing main "
+    "menu nav ol p pre section summary table ul xmp".split()
+)
+PARAGRAPH_SCOPE = frozenset("applet button caption html marquee object table td template th".split())
 # Elements whose text is not page text.
 NON_TEXT_ELEMENTS = frozenset(("script", "style", "template"))
 
@@ -77,7 +86,18 @@ class _TreeBuilder(HTMLParser):
         self.root = Element("#document", {})
         self.open = [self.root]
 
+    def _close_paragraph(self):
+        for i in range(len(self.open) - 1, 0, -1):
+            tag = self.open[i].tag
+            if tag == "p":
+                del self.open[i:]
+                return
+            if tag in PARAGRAPH_SCOPE:
+                return
+
     def handle_starttag(self, tag, attrs):
+        if tag in CLOSES_PARAGRAPH:
+            self._close_paragraph()
         node = Element(tag, {k: ("" if v is None else v) for k, v in attrs})
         self.open[-1].children.append(node)
         if tag not in VOID_ELEMENTS:
