@@ -52,9 +52,23 @@ _REVIEW_OUT = _struct(
 _PRICE_OUT = _struct(("page_id", L), ("product_url", S), ("price", S))
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Give the CPU-heavy parse at least one task per core.
+
+    A large crawl already scans as many splits as the cluster has cores and
+    is left untouched; a small one (few Parquet row groups) is dealt round
+    robin over the default parallelism, which costs one shuffle of its
+    already filtered pages.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def _pages_with(pages: DataFrame, marker: str) -> DataFrame:
     """Pages whose markup mentions ``marker`` (a class name), pruned to three columns."""
-    return pages.select("page_id", "url", "html").where(F.col("html").contains(marker))
+    return spread(pages.select("page_id", "url", "html").where(F.col("html").contains(marker)))
 
 
 def extract_categories(pages: DataFrame) -> DataFrame:
@@ -106,7 +120,7 @@ def card_rejects(pages: DataFrame) -> DataFrame:
 
 def extract_prices(pages: DataFrame) -> DataFrame:
     """First displayed price of each product page, else 'Price not available'."""
-    src = pages.select("page_id", "url", "html").where(F.col("url").rlike(PRODUCT_PAGE_URL))
+    src = spread(pages.select("page_id", "url", "html").where(F.col("url").rlike(PRODUCT_PAGE_URL)))
     out = src.mapInArrow(cards.price_batches(to_arrow_schema(_PRICE_OUT)), _PRICE_OUT)
     return out.select(
         "page_id", "product_url", F.coalesce("price", F.lit(PRICE_NOT_AVAILABLE)).alias("price")

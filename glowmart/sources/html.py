@@ -140,6 +140,30 @@ def first(node: Element, *classes: str, tag: str | None = None):
     return None
 
 
+def first_of_each(node: Element, wanted: dict) -> dict:
+    """One pass over ``node``'s descendants: the first element matching each selector.
+
+    ``wanted`` maps a key to (tag or None, classes), with at least one class
+    each; the result maps each key to its first match in document order, or
+    None. Elements are looked up by class, so each costs only its own classes.
+    """
+    found = dict.fromkeys(wanted)
+    by_class: dict = {}
+    for key, (_, classes) in wanted.items():
+        by_class.setdefault(classes[0], []).append(key)
+    remaining = len(wanted)
+    for el in descendants(node):
+        for cls in el.classes:
+            for key in by_class.get(cls, ()):
+                tag, classes = wanted[key]
+                if found[key] is None and (tag is None or el.tag == tag) and el.has(*classes):
+                    found[key] = el
+                    remaining -= 1
+        if not remaining:
+            break
+    return found
+
+
 def text(node: Element | None) -> str | None:
     """Normalised text content of ``node``; None when the node is absent."""
     if node is None:
@@ -185,23 +209,24 @@ def category_links(root: Element, page_url: str):
     return out
 
 
+_PRODUCT_SELECTORS = {field: (tag, classes) for field, tag, classes in PRODUCT_FIELDS}
+
+
 def product_cards(root: Element, page_url: str):
     """One dict per product card, with the names of its missing fields."""
     cards = []
     for card in descendants(root):
         if not card.has(PRODUCT_CARD):
             continue
-        href = card.attrs.get("href")
-        rec = {"product_url": _resolve(page_url, href)}
-        for field, tag, classes in PRODUCT_FIELDS:
-            rec[field] = text(first(card, *classes, tag=tag))
+        rec = {"product_url": _resolve(page_url, card.attrs.get("href"))}
+        for field, el in first_of_each(card, _PRODUCT_SELECTORS).items():
+            rec[field] = text(el)
         rec["missing"] = [f for f in PRODUCT_REQUIRED if rec[f] is None]
         cards.append(rec)
     return cards
 
 
-def _information(card: Element):
-    wrapper = first(card, INFORMATION)
+def _information(wrapper: Element | None):
     if wrapper is None:
         return None, None
     paragraphs = [c for c in wrapper.children if isinstance(c, Element) and c.tag == "p"]
@@ -212,20 +237,30 @@ def _information(card: Element):
     return values[0], values[1]
 
 
+_REVIEW_SELECTORS = {
+    **{field: (None, (cls,)) for field, cls in REVIEW_TEXT_FIELDS},
+    "link": (None, (PROFILE_LINK,)),
+    "information": (None, (INFORMATION,)),
+    "reviewer_description": (None, (DESCRIPTION,)),
+    "recommend": (None, (RECOMMEND,)),
+}
+
+
 def review_cards(root: Element, page_url: str):
     """One dict per review card, with the names of its missing fields."""
     cards = []
     for card in descendants(root):
         if not card.has(REVIEW_CARD):
             continue
-        link = first(card, PROFILE_LINK)
+        found = first_of_each(card, _REVIEW_SELECTORS)
+        link = found["link"]
         rec = {"reviewer_url": _resolve(page_url, None if link is None else link.attrs.get("href"))}
-        for field, cls in REVIEW_TEXT_FIELDS:
-            rec[field] = text(first(card, cls))
-        rec["usage_period"], rec["purchase_point"] = _information(card)
-        rec["reviewer_description"] = text(first(card, DESCRIPTION))
-        rec["rating"] = sum(1 for el in descendants(card) if el.has(FULL_STAR))
-        recommend = text(first(card, RECOMMEND))
+        for field, _ in REVIEW_TEXT_FIELDS:
+            rec[field] = text(found[field])
+        rec["usage_period"], rec["purchase_point"] = _information(found["information"])
+        rec["reviewer_description"] = text(found["reviewer_description"])
+        rec["rating"] = sum(1 for el in descendants(card) if FULL_STAR in el.classes)
+        recommend = text(found["recommend"])
         rec["thumb"] = None if recommend is None else (
             "thumb_up" if "recommends" in recommend else "thumb_down"
         )
