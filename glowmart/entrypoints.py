@@ -190,6 +190,11 @@ def product_review_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.product_review_summary(r, p, c)
 
 
+def review_trend(spark: SparkSession, folder: str) -> DataFrame:
+    c, p, r = _silver(spark, folder)
+    return reports.review_trend(r, p, c)
+
+
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
     c, p, _ = _silver(spark, folder)
     return rankings.top_products(p, c)

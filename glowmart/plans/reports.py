@@ -134,6 +134,29 @@ def product_review_summary(reviews: DataFrame, products: DataFrame, categories:
     )
 
 
+def review_trend(reviews: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per category and calendar month of review_date: reviews, mean stars, share recommending.
+
+    Reviews without a date are left out. Aggregated per (product, month)
+    first, so a hot product folds on the map side before any join.
+    """
+    per_product = (
+        reviews.where(F.col("review_date").isNotNull())
+        .groupBy("product_id", F.trunc("review_date", "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("stars"), F.sum("thumb").alias("ups"))
+    )
+    known = known_products(products, categories).select("product_id", "category_id", "category_name")
+    return (
+        per_product.join(known, "product_id", "inner")
+        .groupBy("category_id", "category_name", "month")
+        .agg(
+            F.sum("n").alias("reviews"),
+            (F.sum("stars") / F.sum("n")).cast("double").alias("avg_rating"),
+            (F.sum("ups") / F.sum("n")).cast("double").alias("recommend_share"),
+        )
+    )
+
+
 def approx_overview(bronze_review: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     """Exact row count and sketch estimates of distinct products and reviewers."""
     return bronze_review.agg(
@@ -194,5 +217,10 @@ SELECT product_id, brand_name, product_name, count(*)::BIGINT AS reviews, avg(ra
        avg(thumb)::DOUBLE AS recommend_share, min(review_date) AS first_review, max(review_date) AS last_review
 FROM review_mart GROUP BY product_id, brand_name, product_name"""
 
+REVIEW_TREND_SQL = GOLD_CTES + """
+SELECT category_id, category_name, CAST(date_trunc('month', review_date) AS DATE) AS month, count(*)::BIGINT AS reviews,
+       avg(rating)::DOUBLE AS avg_rating, avg(thumb)::DOUBLE AS recommend_share
+FROM review_mart WHERE review_date IS NOT NULL GROUP BY 1, 2, 3"""
+
 FILTER_REVIEWS_SQL = GOLD_CTES + f"\nSELECT * FROM review_mart WHERE {DASHBOARD_FILTER_SQL}"
 FILTER_REVIEW_DATES_SQL = GOLD_CTES + f"\nSELECT * FROM review_mart WHERE {DASHBOARD_DATES_SQL}"
