@@ -364,7 +364,9 @@ def ingest_reviews_stream(spark: SparkSession, folder: str) -> DataFrame:
 
     run = new_run_folder(spark, "ingest_reviews_stream")
     cards = S.review_card_stream(spark, _card_source(folder))
-    query = S.start_ingest_reviews(cards, _read(spark, folder, "bronze_product"), f"{run}/sink", f"{run}/checkpoint")
+    products = _read(spark, folder, "bronze_product")
+    hot = S.hot_product_urls(_read(spark, folder, "bronze_review"), products)
+    query = S.start_ingest_reviews(cards, products, f"{run}/sink", f"{run}/checkpoint", hot_urls=hot)
     _run_to_end(query)
     skips = S.skipped_counts(query)
     if skips:

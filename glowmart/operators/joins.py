@@ -47,3 +47,49 @@ def cascade(children: DataFrame, removed_parents: DataFrame, key: str, parent_ke
 
 def keep_ids(df: DataFrame, ids: Iterable[int], col: str) -> DataFrame:
     return df.where(F.col(col).isin(list(ids)))
+
+
+# Hot keys: at most this many of the most frequent keys are spread out.
+HOT_KEYS = 64
+# Tasks a hot key's rows are spread over.
+SALT_BUCKETS = 32
+
+
+def top_keys(df: DataFrame, key: str, n: int = HOT_KEYS) -> DataFrame:
+    """The ``n`` most frequent non-NULL values of ``key`` (a bounded set)."""
+    return (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        .orderBy(F.col("_n").desc(), F.col(key))
+        .limit(n)
+        .select(key)
+    )
+
+
+def salted_join(
+    big: DataFrame,
+    small: DataFrame,
+    key: str,
+    hot: DataFrame,
+    how: str = "inner",
+    buckets: int = SALT_BUCKETS,
+    salt_columns: list[str] | None = None,
+) -> DataFrame:
+    """Join ``big`` to ``small`` on ``key`` with the rows of hot keys spread over ``buckets`` tasks.
+
+    Rows of ``big`` whose key is in ``hot`` get a salt from a hash of
+    ``salt_columns`` (stable under retries); the matching ``small`` rows are
+    copied once per salt. Other keys join as usual under salt 0. Use it where
+    adaptive skew handling is not available, such as streaming micro-batches.
+    ``how`` may be inner or left (``big`` on the left).
+    """
+    flags = sized_broadcast(hot.select(key).distinct().withColumn("_hot", F.lit(True)), max_rows=10 * HOT_KEYS)
+    salt_from = salt_columns or big.columns
+    salted_big = big.join(flags, key, "left").withColumn(
+        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*salt_from), F.lit(buckets))).otherwise(F.lit(0))
+    ).drop("_hot")
+    salted_small = small.join(flags, key, "left").withColumn(
+        "_salt",
+        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
+    ).drop("_hot")
+    return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")

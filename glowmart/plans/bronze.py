@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glowmart.functions import surrogate_key
@@ -82,8 +82,15 @@ def load_products(cards: DataFrame, bronze_category: DataFrame, bronze_product:
     )
 
 
-def product_outcomes(cards: DataFrame, bronze_category: DataFrame, bronze_product: DataFrame) -> DataFrame:
-    """Each card with its load outcome: already_stored, repeated, unknown_category or loaded."""
+def product_outcome_counts(cards: DataFrame, bronze_category: DataFrame, bronze_product: DataFrame) -> DataFrame:
+    """Cards per load outcome: already_stored, repeated, unknown_category or loaded.
+
+    A card is 'already_stored' when its URL is stored; 'repeated' when an
+    earlier card (page order) of its URL was loaded; 'unknown_category' when
+    its category link is unknown; else it is the card that loads. Only
+    aggregations are used, so a URL repeated on a third of all cards is
+    folded on the map side rather than gathered into one task.
+    """
     stored = bronze_product.where(F.col("product_url").isNotNull()).select("product_url").distinct()
     cats = _category_ids(bronze_category)
     marked = (
@@ -96,19 +103,23 @@ def product_outcomes(cards: DataFrame, bronze_category: DataFrame, bronze_produc
         .groupBy("product_url")
         .agg(F.min("_at").alias("_first"))
     )
-    staged = marked.join(firsts, "product_url", "left").withColumn(
-        "outcome",
+    staged = marked.join(firsts, "product_url", "left").select(
+        "product_url",
         F.when(F.col("_stored"), F.lit("already_stored"))
         .when(F.col("_at") > F.col("_first"), F.lit("repeated"))
         .when(F.col("_at") == F.col("_first"), F.lit("first"))
-        .otherwise(F.lit("unknown_category")),
+        .otherwise(F.lit("unknown_category")).alias("outcome"),
     )
-    # Exact copies of the chosen card share its position: one loads, the rest repeat.
-    copies = Window.partitionBy("product_url").orderBy("page_id", "pos")
-    chosen = staged.where(F.col("outcome") == "first").withColumn(
-        "outcome", F.when(F.row_number().over(copies) == 1, F.lit("loaded")).otherwise(F.lit("repeated"))
+    others = staged.where(F.col("outcome") != "first").groupBy("outcome").agg(F.count(F.lit(1)).alias("row_count"))
+    # Exact copies of a URL's chosen card share its position: one loads, the rest repeat.
+    chosen = staged.where(F.col("outcome") == "first").groupBy("product_url").agg(F.count(F.lit(1)).alias("n"))
+    split = chosen.agg(F.count(F.lit(1)).alias("loaded"), F.sum(F.col("n") - 1).alias("repeated"))
+    split = split.selectExpr("stack(2, 'loaded', loaded, 'repeated', repeated) as (outcome, row_count)")
+    return (
+        others.unionByName(split)
+        .groupBy("outcome").agg(F.sum("row_count").cast("bigint").alias("row_count"))
+        .where(F.col("row_count") > 0)
     )
-    return staged.where(F.col("outcome") != "first").unionByName(chosen).drop("_stored", "_known", "_at", "_first")
 
 
 def review_outcomes(reviews: DataFrame, bronze_product: DataFrame) -> DataFrame:
@@ -122,13 +133,15 @@ def load_counts(
     cards: DataFrame, reviews: DataFrame, bronze_category: DataFrame, bronze_product: DataFrame
 ) -> DataFrame:
     """Rows per entity and load outcome; outcomes with no rows are absent."""
-    products = product_outcomes(cards, bronze_category, bronze_product).select(
-        F.lit("product").alias("entity"), "outcome"
+    products = product_outcome_counts(cards, bronze_category, bronze_product).select(
+        F.lit("product").alias("entity"), "outcome", "row_count"
     )
-    review_rows = review_outcomes(reviews, bronze_product).select(F.lit("review").alias("entity"), "outcome")
-    return products.unionByName(review_rows).groupBy("entity", "outcome").agg(
-        F.count(F.lit(1)).alias("row_count")
+    review_rows = (
+        review_outcomes(reviews, bronze_product)
+        .groupBy("outcome").agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit("review").alias("entity"), "outcome", "row_count")
     )
+    return products.unionByName(review_rows)
 
 
 def next_review_ids(rows: DataFrame, history: DataFrame | None) -> DataFrame:

@@ -3,6 +3,7 @@
 from glowmart.streaming.reviews import (
     cleaned_stream_reviews,
     earliest_copies,
+    hot_product_urls,
     read_first_copies,
     read_review_counts,
     review_card_stream,
@@ -14,7 +15,7 @@ from glowmart.streaming.reviews import (
 )
 
 __all__ = [
-    "cleaned_stream_reviews", "earliest_copies", "read_first_copies", "read_review_counts",
+    "cleaned_stream_reviews", "earliest_copies", "hot_product_urls", "read_first_copies", "read_review_counts",
     "review_card_stream", "review_counts", "skipped_counts", "start_dedupe_reviews",
     "start_ingest_reviews", "start_review_counts",
 ]

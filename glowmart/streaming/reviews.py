@@ -16,9 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from glowmart import functions as R
 from glowmart.operators.dedupe import keep_first
-from glowmart.operators.joins import lowest_id_per
+from glowmart.operators.joins import HOT_KEYS, lowest_id_per, salted_join, top_keys
 from glowmart.plans.silver import CANONICAL_SHOP_SQL, CHANNEL_SQL, review_cleaning_cte
 from glowmart.schemas import SCRAPED_REVIEWS
+from glowmart.sources.tables import scratch_root
 
 STREAM_IDENTITY = ("product_url", "reviewer_name", "review_text")
 SCRAPED_REVIEW_COLUMNS = tuple(f.name for f in SCRAPED_REVIEWS.fields)
@@ -113,14 +114,32 @@ def read_first_copies(spark: SparkSession, sink: str) -> DataFrame:
 
 # -- cleaned reviews of stored products ---------------------------------------------
 
-def cleaned_stream_reviews(cards: DataFrame, bronze_product: DataFrame) -> DataFrame:
+def hot_product_urls(bronze_review: DataFrame, bronze_product: DataFrame, n: int = HOT_KEYS) -> DataFrame:
+    """URLs of the ``n`` stored products with the most stored reviews, materialised once.
+
+    Checkpointed to the session's shared checkpoint folder so micro-batches
+    reuse it instead of re-aggregating the review history.
+    """
+    scratch_root(bronze_review.sparkSession)
+    ids = top_keys(bronze_review, "product_id", n)
+    urls = bronze_product.select(F.col("id").alias("product_id"), "product_url").join(ids, "product_id", "left_semi")
+    return urls.select("product_url").where(F.col("product_url").isNotNull()).distinct().checkpoint(eager=True)
+
+
+def cleaned_stream_reviews(cards: DataFrame, bronze_product: DataFrame, hot_urls: DataFrame | None = None) -> DataFrame:
     """Cards joined to stored product ids (stream-static) and cleaned as silver reviews.
 
-    Rows of unknown products are counted in the ``ingest`` observed metric
-    and skipped.
+    Adaptive execution does not run inside micro-batches, so when
+    ``hot_urls`` is given the rows of those products are salted over many
+    tasks. Rows of unknown products are counted in the ``ingest`` observed
+    metric and skipped.
     """
     stored = lowest_id_per(bronze_product, "product_url", out="product_id")
-    joined = cards.join(stored, "product_url", "left").observe(
+    if hot_urls is None:
+        joined = cards.join(stored, "product_url", "left")
+    else:
+        joined = salted_join(cards, stored, "product_url", hot_urls, how="left", salt_columns=["page_id", "pos", "scraped_at"])
+    joined = joined.observe(
         "ingest",
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("product_id").isNull()).alias("skipped_unknown_product"),
@@ -144,11 +163,16 @@ def cleaned_stream_reviews(cards: DataFrame, bronze_product: DataFrame) -> DataF
 
 
 def start_ingest_reviews(
-    cards: DataFrame, bronze_product: DataFrame, sink: str, checkpoint: str, available_now: bool = True
+    cards: DataFrame,
+    bronze_product: DataFrame,
+    sink: str,
+    checkpoint: str,
+    available_now: bool = True,
+    hot_urls: DataFrame | None = None,
 ) -> StreamingQuery:
     """Append cleaned reviews to a Parquet sink with exactly-once file commits."""
     writer = (
-        cleaned_stream_reviews(cards, bronze_product)
+        cleaned_stream_reviews(cards, bronze_product, hot_urls)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("path", sink)

@@ -50,10 +50,12 @@ def test_ingest_is_exactly_once_across_restarts(spark, sf001, tmp_path):
     source = tmp_path / "source"
     _write_parts(cards, source, ["pos % 2 = 0"])
     sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
-    q1 = S.start_ingest_reviews(S.review_card_stream(spark, str(source), 1), products, sink, ckpt)
+    hot = S.hot_product_urls(read_input(spark, sf001, "bronze_review"), products)
+    assert 0 < hot.count() <= 64
+    q1 = S.start_ingest_reviews(S.review_card_stream(spark, str(source), 1), products, sink, ckpt, hot_urls=hot)
     _run(q1)
     _write_parts(cards, source, ["pos % 2 = 1"])
-    q2 = S.start_ingest_reviews(S.review_card_stream(spark, str(source), 1), products, sink, ckpt)
+    q2 = S.start_ingest_reviews(S.review_card_stream(spark, str(source), 1), products, sink, ckpt, hot_urls=hot)
     _run(q2)
     assert_same_rows(spark.read.parquet(sink), duck(sf001), stream.INGEST_REVIEWS_STREAM_SQL)
     skipped = sum(m["skipped_unknown_product"] for m in S.skipped_counts(q1) + S.skipped_counts(q2))
