@@ -10,6 +10,7 @@ the written result; the others return a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from glowmart.operators import filters, quality, rankings
 from glowmart.plans import bronze, extract, gold, reports, silver
@@ -89,8 +90,6 @@ def review_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     from glowmart.functions import surrogate_key
 
     urls = _read(spark, folder, "scraped_products").select("product_url").where(F.col("product_url").isNotNull()).distinct()
@@ -269,8 +268,12 @@ def load_reviews(spark: SparkSession, folder: str) -> DataFrame:
     scraped = _read(spark, folder, "scraped_reviews")
     _, p, history = _bronze(spark, folder)
     store = TableStore.fresh(spark, "load_reviews")
-    rows = bronze.load_reviews(scraped, p, bronze.latest(scraped, "scraped_at"), history)
-    return store.replace(rows, "bronze", "review_batch")
+    stored = store.replace(history, "bronze", "review")
+    batch = store.replace(bronze.load_reviews(scraped, p, bronze.latest(scraped, "scraped_at"), stored), "staging", "review_batch")
+    store.append(batch, "bronze", "review")
+    outcomes = bronze.review_outcomes(scraped, p).groupBy("outcome").agg(F.count(F.lit(1)).alias("row_count"))
+    store.replace(outcomes, "bronze", "review_load_counts")
+    return batch
 
 
 def load_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -204,21 +204,17 @@ def card_review_id() -> Column:
 def pages_to_bronze(store: TableStore, pages: DataFrame, batch_ts=None) -> DataFrame:
     """Extract every record kind from stored pages and write fresh bronze tables.
 
-    Parsed cards are written once to ``staging`` and every later step reads
-    them back, so each page is parsed once and lineage stays short. Returns
-    the bronze product rows.
+    Every page is scanned and parsed once; the parsed records are written to
+    ``staging`` (partitioned by kind) and every later step reads them back,
+    which also keeps lineage short. Returns the bronze product rows.
     """
     batch_ts = latest(pages, "fetched_at") if batch_ts is None else batch_ts
-    product_cards = store.replace(X.product_cards(pages), "staging", "product_cards")
-    review_cards = store.replace(X.review_cards(pages), "staging", "review_cards")
-    prices = store.replace(X.extract_prices(pages), "staging", "prices")
-    links = store.replace(X.extract_categories(pages), "staging", "category_links")
-
-    rejects = (
-        product_cards.where(F.size("missing") > 0).select(F.lit("product").alias("kind"), "page_id", "pos", "missing")
-        .unionByName(review_cards.where(F.size("missing") > 0).select(F.lit("review").alias("kind"), "page_id", "pos", "missing"))
-    )
-    store.replace(rejects, "quarantine", "card_rejects")
+    parsed = store.replace(X.parse_pages(pages), "staging", "parsed_pages", partition_by="kind")
+    product_cards = X.product_cards_from_parsed(parsed)
+    review_cards = X.review_cards_from_parsed(parsed)
+    prices = X.prices_from_parsed(parsed)
+    links = X.categories_from_parsed(parsed)
+    store.replace(X.rejects_from_cards(product_cards, review_cards), "quarantine", "card_rejects")
 
     categories = store.replace(load_categories(links, batch_ts), "bronze", "category")
     cards = X.attach_prices(

@@ -66,15 +66,12 @@ def daily_refresh(
     appended to the review history. Returns (layer, table_name, row_count).
     """
     batch_ts = bronze.latest(pages, "fetched_at") if batch_ts is None else batch_ts
-    product_cards = store.replace(extract.product_cards(pages), "staging", "product_cards")
-    review_cards = store.replace(extract.review_cards(pages), "staging", "review_cards")
-    prices = store.replace(extract.extract_prices(pages), "staging", "prices")
-    links = store.replace(extract.extract_categories(pages), "staging", "category_links")
-    rejects = (
-        product_cards.where(F.size("missing") > 0).select(F.lit("product").alias("kind"), "page_id", "pos", "missing")
-        .unionByName(review_cards.where(F.size("missing") > 0).select(F.lit("review").alias("kind"), "page_id", "pos", "missing"))
-    )
-    store.replace(rejects, "quarantine", "card_rejects")
+    parsed = store.replace(extract.parse_pages(pages), "staging", "parsed_pages", partition_by="kind")
+    product_cards = extract.product_cards_from_parsed(parsed)
+    review_cards = extract.review_cards_from_parsed(parsed)
+    prices = extract.prices_from_parsed(parsed)
+    links = extract.categories_from_parsed(parsed)
+    store.replace(extract.rejects_from_cards(product_cards, review_cards), "quarantine", "card_rejects")
 
     new_categories = new_rows(bronze.load_categories(links, batch_ts), stored_categories, "category_url")
     categories = store.replace(

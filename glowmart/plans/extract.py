@@ -112,10 +112,7 @@ def extract_reviews(pages: DataFrame) -> DataFrame:
 
 def card_rejects(pages: DataFrame) -> DataFrame:
     """Cards lacking a required field: kind, page_id, pos, missing (in field order)."""
-    cols = ["page_id", "pos", "missing"]
-    products = product_cards(pages).where(F.size("missing") > 0).select(F.lit("product").alias("kind"), *cols)
-    reviews = review_cards(pages).where(F.size("missing") > 0).select(F.lit("review").alias("kind"), *cols)
-    return products.unionByName(reviews)
+    return rejects_from_cards(product_cards(pages), review_cards(pages))
 
 
 def extract_prices(pages: DataFrame) -> DataFrame:
@@ -127,6 +124,65 @@ def extract_prices(pages: DataFrame) -> DataFrame:
     )
 
 
+_PAGE_OUT = _struct(
+    ("kind", S), ("page_id", L), ("pos", I), ("page_url", S), ("category_name", S), ("category_url", S),
+    ("product_url", S), ("brand_name", S), ("product_name", S), ("rating_text", S), ("reviews", S),
+    ("price", S), ("reviewer_url", S), ("reviewer_name", S), ("reviewer_age", S),
+    ("reviewer_description", S), ("stars", I), ("thumb", S), ("review_text", S),
+    ("usage_period", S), ("purchase_point", S), ("review_date", S), ("missing", ArrayType(S)),
+)
+
+
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """All record kinds from one scan and one parse per page (for multi-kind loads).
+
+    Rows carry ``kind`` ('category', 'product', 'review', 'price'); the
+    ``*_from_parsed`` helpers below turn them into each kind's usual shape.
+    """
+    marked = pages.select(
+        "page_id", "url", "html", F.coalesce(F.col("url").rlike(PRODUCT_PAGE_URL), F.lit(False)).alias("is_product_page")
+    )
+    useful = F.col("is_product_page")
+    for marker in cards.PAGE_MARKERS:
+        useful = useful | F.coalesce(F.col("html").contains(marker), F.lit(False))
+    return spread(marked.where(useful)).mapInArrow(cards.page_batches(to_arrow_schema(_PAGE_OUT)), _PAGE_OUT)
+
+
+def categories_from_parsed(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("kind") == "category").select("page_id", "pos", "category_name", "category_url")
+
+
+def product_cards_from_parsed(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("kind") == "product").select(
+        "page_id", "pos", "page_url", "product_url", "brand_name", "product_name",
+        F.col("rating_text").alias("rating"), "reviews", "missing",
+        F.regexp_replace("page_url", r"\?page=\d+$", "").alias("category_url"),
+    )
+
+
+def review_cards_from_parsed(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("kind") == "review").select(
+        "page_id", "pos", "page_url", "reviewer_url", "reviewer_name", "reviewer_age",
+        "reviewer_description", F.col("stars").alias("rating"), "thumb", "review_text",
+        "usage_period", "purchase_point", "review_date", "missing",
+        F.substring_index("page_url", "?", 1).alias("product_url"),
+    )
+
+
+def prices_from_parsed(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("kind") == "price").select(
+        "page_id", "product_url", F.coalesce("price", F.lit(PRICE_NOT_AVAILABLE)).alias("price")
+    )
+
+
+def rejects_from_cards(product_cards: DataFrame, review_cards: DataFrame) -> DataFrame:
+    cols = ["page_id", "pos", "missing"]
+    return (
+        product_cards.where(F.size("missing") > 0).select(F.lit("product").alias("kind"), *cols)
+        .unionByName(review_cards.where(F.size("missing") > 0).select(F.lit("review").alias("kind"), *cols))
+    )
+
+
 def attach_prices(products: DataFrame, prices: DataFrame) -> DataFrame:
     """Each card plus the price of its product page (first fetch wins).
 

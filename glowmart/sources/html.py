@@ -344,3 +344,45 @@ def price_batches(schema):
                 schema=schema,
             )
     return run
+
+
+PAGE_MARKERS = (CATEGORY_COLUMN, PRODUCT_CARD, REVIEW_CARD)
+
+
+def page_batches(schema):
+    """Every record kind of every page from a single parse of each page.
+
+    Input batches carry page_id, url, html and is_product_page; rows come
+    out with a ``kind`` of 'category', 'product', 'review' or 'price' and
+    only that kind's fields filled.
+    """
+    def run(batches):
+        rows = []
+        for batch in batches:
+            cols = batch.to_pydict()
+            for page_id, url, html, is_product_page in zip(
+                cols["page_id"], cols["url"], cols["html"], cols["is_product_page"]
+            ):
+                markers = [m for m in PAGE_MARKERS if html and m in html]
+                root = parse(html) if markers or (is_product_page and html) else None
+                base = {"page_id": page_id, "page_url": url}
+                if CATEGORY_COLUMN in markers:
+                    for pos, (name, link) in enumerate(category_links(root, url)):
+                        rows.append({**base, "kind": "category", "pos": pos, "category_name": name, "category_url": link})
+                if PRODUCT_CARD in markers:
+                    for pos, rec in enumerate(product_cards(root, url)):
+                        rec["rating_text"] = rec.pop("rating")
+                        rows.append({**base, **rec, "kind": "product", "pos": pos})
+                if REVIEW_CARD in markers:
+                    for pos, rec in enumerate(review_cards(root, url)):
+                        rec["stars"] = rec.pop("rating")
+                        rows.append({**base, **rec, "kind": "review", "pos": pos})
+                if is_product_page:
+                    price = first_price(root) if root is not None else None
+                    rows.append({**base, "kind": "price", "pos": 0, "product_url": url, "price": price})
+                if len(rows) >= 4096:
+                    yield _emit(rows, schema)
+                    rows = []
+        if rows:
+            yield _emit(rows, schema)
+    return run

@@ -92,9 +92,12 @@ class TableStore:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 
-    def replace(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+    def replace(self, df: DataFrame, layer: str, name: str, partition_by: str | None = None) -> DataFrame:
         """Full refresh of a table; returns a scan of what was written."""
-        df.write.mode("overwrite").parquet(self.path(layer, name))
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(self.path(layer, name))
         return self.read(layer, name)
 
     def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:

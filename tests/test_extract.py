@@ -170,3 +170,20 @@ def test_listing_and_review_urls(spark):
     assert rows(X.review_urls(prods), "product_id", "page", "url") == [
         (9, 1, f"{SITE}/p/a/b/c/{X.REVIEW_PAGE_SUFFIX}1")
     ]
+
+
+def _same(a, b):
+    key = str
+    assert sorted(a.collect(), key=key) == sorted(b.select(*a.columns).collect(), key=key)
+
+
+def test_single_pass_parse_equals_per_kind_extractors(spark, pages, sf001):
+    from glowmart.sources.tables import read_input
+
+    for source in (pages, read_input(spark, sf001, "crawl_pages")):
+        parsed = X.parse_pages(source).cache()
+        _same(X.product_cards(source), X.product_cards_from_parsed(parsed))
+        _same(X.review_cards(source), X.review_cards_from_parsed(parsed))
+        _same(X.extract_categories(source), X.categories_from_parsed(parsed))
+        _same(X.extract_prices(source), X.prices_from_parsed(parsed))
+        parsed.unpersist()
