@@ -28,6 +28,7 @@ from glowmart.functions.profile import (
     review_rating,
     skin_tone,
     skin_type,
+    star_rating,
     thumb_flag,
     undertone,
 )
@@ -36,6 +37,6 @@ __all__ = [
     "brand_name", "category_name", "clean_description", "is_blank", "platform",
     "price", "price_digits", "product_name", "product_rating", "purchase_point",
     "recommendation", "review_count", "review_date", "review_rating",
-    "skin_tone", "skin_type", "slug_name", "surrogate_key", "thumb_flag",
+    "skin_tone", "skin_type", "slug_name", "star_rating", "surrogate_key", "thumb_flag",
     "undertone", "url_segment", "whole_number",
 ]

@@ -53,6 +53,15 @@ def review_rating(rating) -> Column:
     return F.coalesce(_col(rating), F.lit(0)).cast("int")
 
 
+# Class of a filled star icon in a review card's markup.
+FULL_STAR_CLASS = "icon-ic_big_star_full"
+
+
+def star_rating(card_markup) -> Column:
+    """Filled-star icons in a review card's markup (0 when there are none)."""
+    return F.coalesce(F.regexp_count(_col(card_markup), F.lit(FULL_STAR_CLASS)), F.lit(0)).cast("int")
+
+
 def recommendation(text) -> Column:
     """Recommendation text to 'thumb_up' / 'thumb_down'; NULL stays NULL."""
     t = _col(text)

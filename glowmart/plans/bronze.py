@@ -41,6 +41,11 @@ def load_time(batch_ts) -> Column:
     return F.lit(str(batch_ts)).cast("timestamp_ntz")
 
 
+def stamp(df: DataFrame, batch_ts, col: str = "created_at") -> DataFrame:
+    """One load time for every row of a load."""
+    return df.withColumn(col, load_time(batch_ts))
+
+
 def latest(df: DataFrame, col: str) -> Column:
     """The latest ``col`` value of ``df`` as a scalar (a default load time)."""
     return df.select(F.max(col)).scalar()
@@ -169,8 +174,14 @@ def load_reviews(
     )
 
 
-def accumulate_reviews(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored review history plus a new batch; nothing is merged or removed."""
+def accumulate_reviews(history: DataFrame, batch: DataFrame, dedupe: bool = False) -> DataFrame:
+    """The stored review history plus a new batch; nothing is merged or removed.
+
+    With ``dedupe``, batch rows whose id is already stored are left out (a
+    replayed load then adds nothing).
+    """
+    if dedupe:
+        batch = batch.join(history.select("id"), "id", "left_anti")
     return history.select(*BRONZE_REVIEW_COLUMNS).unionByName(batch.select(*BRONZE_REVIEW_COLUMNS))
 
 

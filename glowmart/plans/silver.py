@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glowmart import functions as R
+from glowmart.schemas import SILVER_CATEGORY, SILVER_PRODUCT, SILVER_REVIEW, conform
 from glowmart.sources.tables import TableStore
 
 SILVER_TABLES = ("category_transformed", "product_transformed", "review_transformed")
@@ -69,11 +70,8 @@ def clean_categories(bronze_category: DataFrame) -> DataFrame:
     filled = bronze_category.select(
         "id", R.category_name("category_name", "category_url").alias("category_name"), "category_url"
     )
-    return (
-        filled.groupBy("category_name", "category_url")
-        .agg(F.min("id").alias("id"))
-        .select("id", "category_name", "category_url")
-    )
+    survivors = filled.groupBy("category_name", "category_url").agg(F.min("id").alias("id"))
+    return conform(survivors, SILVER_CATEGORY)
 
 
 def clean_products(bronze_product: DataFrame) -> DataFrame:
@@ -93,7 +91,7 @@ def clean_products(bronze_product: DataFrame) -> DataFrame:
     survivors = filled.groupBy(*keys).agg(
         F.min(F.struct("id", "rating", "reviews", "category_id")).alias("s")
     )
-    return survivors.select(
+    return conform(survivors.select(
         F.col("s.id").alias("id"),
         "product_name",
         "brand_name",
@@ -102,7 +100,7 @@ def clean_products(bronze_product: DataFrame) -> DataFrame:
         R.whole_number("price_text").alias("price"),
         "product_url",
         F.col("s.category_id").alias("category_id"),
-    )
+    ), SILVER_PRODUCT)
 
 
 def clean_reviews(bronze_review: DataFrame) -> DataFrame:
@@ -113,7 +111,7 @@ def clean_reviews(bronze_review: DataFrame) -> DataFrame:
     """
     d = "reviewer_description"
     shop = R.purchase_point("purchase_point")
-    return bronze_review.select(
+    return conform(bronze_review.select(
         "id", "product_id", "reviewer_name", "reviewer_age",
         R.review_rating("rating").alias("rating"),
         R.thumb_flag("thumb").alias("thumb"),
@@ -125,7 +123,7 @@ def clean_reviews(bronze_review: DataFrame) -> DataFrame:
         shop.alias("purchase_point"),
         R.platform(shop).alias("platform"),
         R.review_date("review_date", F.to_date("created_at")).alias("review_date"),
-    )
+    ), SILVER_REVIEW)
 
 
 def bronze_to_silver(

@@ -18,6 +18,16 @@ from pyspark.sql.types import (
 )
 
 
+def conform(df, schema: StructType):
+    """``df`` with exactly the columns of ``schema``, in its order and types.
+
+    Helper and consumed columns are dropped; a missing column fails.
+    """
+    from pyspark.sql import functions as F
+
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def _schema(*fields):
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
 

@@ -139,3 +139,18 @@ def test_daily_refresh_keeps_history(spark, tiny):
     assert counts[("bronze", "review")] >= read_input(spark, tiny, "bronze_review").count()
     assert counts[("bronze", "product")] >= read_input(spark, tiny, "bronze_product").count()
     assert counts[("silver", "review_transformed")] == counts[("bronze", "review")]
+
+
+def test_accumulate_with_dedupe_ignores_a_replayed_batch(spark, sf001):
+    history = read_input(spark, sf001, "bronze_review")
+    replay = history.limit(50)
+    assert bronze.accumulate_reviews(history, replay, dedupe=True).count() == history.count()
+    assert bronze.accumulate_reviews(history, replay).count() == history.count() + 50
+
+
+def test_silver_tables_have_declared_schemas(spark, sf001):
+    from glowmart.schemas import SILVER_CATEGORY, SILVER_PRODUCT, SILVER_REVIEW
+
+    c, p, r = _silver(spark, sf001)
+    for df, schema in ((c, SILVER_CATEGORY), (p, SILVER_PRODUCT), (r, SILVER_REVIEW)):
+        assert [(f.name, f.dataType) for f in df.schema.fields] == [(f.name, f.dataType) for f in schema.fields]

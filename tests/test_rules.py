@@ -174,3 +174,10 @@ def test_surrogate_key_matches_md5_prefix(spark):
     want = [int(hashlib.md5(u.encode("utf-8")).hexdigest()[:15], 16) for u in urls]
     check(spark, R.surrogate_key, [(u, w) for u, w in zip(urls, want)] + [(None, None)])
     assert all(0 <= w < 2**60 for w in want)
+
+
+def test_star_rating_counts_filled_icons(spark):
+    full = '<i class="icon-ic_big_star_full"></i>'
+    check(spark, R.star_rating, [
+        (full * 3 + '<i class="icon-ic_big_star_empty"></i>', 3), ("<div></div>", 0), (None, 0),
+    ])
