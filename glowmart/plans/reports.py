@@ -53,8 +53,11 @@ def counts_by(reviews: DataFrame, products: DataFrame, categories: DataFrame, di
     dims = list(dims)
     per_product = reviews.groupBy("product_id", *dims).agg(F.count(F.lit(1)).alias("n"))
     known = known_products(products, categories).select("product_id")
+    # Known product ids are unique, so an inner join keeps exactly the
+    # semi-join's rows; unlike a semi-join the optimizer does not move it
+    # below the aggregation, so raw reviews are never shuffled by product.
     return (
-        per_product.join(known, "product_id", "left_semi")
+        per_product.join(known, "product_id", "inner")
         .groupBy(*dims)
         .agg(F.sum("n").alias("reviews"))
     )
