@@ -192,10 +192,13 @@ def dedupe_review_history(bronze_review: DataFrame) -> DataFrame:
 
 def load_history(bronze_review: DataFrame) -> DataFrame:
     """Per load time: rows, new reviews and repeats of a review stored earlier."""
+    # An identity's first row (earliest created_at, then lowest id) always
+    # lies in the load of its earliest created_at, so that time is enough and
+    # the aggregation stays hash-based.
     first_loads = (
         bronze_review.groupBy(*REVIEW_IDENTITY)
-        .agg(F.min(F.struct("created_at", "id")).alias("f"))
-        .groupBy(F.col("f.created_at").alias("load_ts"))
+        .agg(F.min("created_at").alias("load_ts"))
+        .groupBy("load_ts")
         .agg(F.count(F.lit(1)).alias("new_reviews"))
     )
     loads = bronze_review.groupBy(F.col("created_at").alias("load_ts")).agg(F.count(F.lit(1)).alias("reviews"))
