@@ -215,6 +215,16 @@ def card_review_id() -> Column:
     return surrogate_key(F.concat_ws(":", F.lit("review"), F.col("page_id").cast("string"), F.col("pos").cast("string")))
 
 
+def card_reviews(review_cards: DataFrame, products: DataFrame, batch_ts) -> DataFrame:
+    """Bronze review rows for extracted cards of known products, ids from page position."""
+    ids = lowest_id_per(products, "product_url", out="product_id")
+    return review_cards.join(ids, "product_url", "inner").select(
+        card_review_id().alias("id"), "product_id", "reviewer_name", "reviewer_age",
+        "reviewer_description", "rating", "thumb", "review_text", "usage_period", "purchase_point",
+        "review_date", load_time(batch_ts).alias("created_at"),
+    )
+
+
 def pages_to_bronze(store: TableStore, pages: DataFrame, batch_ts=None) -> DataFrame:
     """Extract every record kind from stored pages and write fresh bronze tables.
 
@@ -247,15 +257,7 @@ def pages_to_bronze(store: TableStore, pages: DataFrame, batch_ts=None) -> DataF
         ),
         "bronze", "product",
     )
-    good_reviews = review_cards.where(F.size("missing") == 0)
-    reviews = good_reviews.join(
-        products.select("product_url", F.col("id").alias("product_id")), "product_url", "inner"
-    ).select(
-        card_review_id().alias("id"), "product_id", "reviewer_name", "reviewer_age",
-        "reviewer_description", "rating", "thumb", "review_text", "usage_period", "purchase_point",
-        "review_date", load_time(batch_ts).alias("created_at"),
-    )
-    store.replace(reviews, "bronze", "review")
+    store.replace(card_reviews(review_cards.where(F.size("missing") == 0), products, batch_ts), "bronze", "review")
 
     report = _extract_report(product_cards, review_cards, links, categories, products, store)
     store.replace(report, "bronze", "load_report")

@@ -61,11 +61,19 @@ def daily_refresh(
 ) -> DataFrame:
     """Load newly fetched pages into bronze, rebuild silver and gold, refresh the dashboard.
 
-    New category links and products are added only when their URL is not
-    stored yet; new review cards of stored or newly loaded products are
-    appended to the review history. Returns (layer, table_name, row_count).
+    The store's bronze tables are the history; ``stored_*`` only seed them
+    when the store has none yet. New category links and products are
+    appended only when their URL is not stored; new review cards of stored
+    or newly loaded products are appended with ids derived from their page
+    position, so re-running a partly finished day appends nothing twice.
+    Silver and gold are rebuilt from the bronze tables. Returns
+    (layer, table_name, row_count).
     """
     batch_ts = bronze.latest(pages, "fetched_at") if batch_ts is None else batch_ts
+    categories = store.seeded(stored_categories, "bronze", "category")
+    products = store.seeded(stored_products, "bronze", "product")
+    reviews = store.seeded(stored_reviews, "bronze", "review")
+
     parsed = store.replace(extract.parse_pages(pages), "staging", "parsed_pages", partition_by="kind")
     product_cards = extract.product_cards_from_parsed(parsed)
     review_cards = extract.review_cards_from_parsed(parsed)
@@ -73,18 +81,17 @@ def daily_refresh(
     links = extract.categories_from_parsed(parsed)
     store.replace(extract.rejects_from_cards(product_cards, review_cards), "quarantine", "card_rejects")
 
-    new_categories = new_rows(bronze.load_categories(links, batch_ts), stored_categories, "category_url")
-    categories = store.replace(
-        stored_categories.unionByName(new_categories.select(*stored_categories.columns)), "bronze", "category"
-    )
+    new_categories = new_rows(bronze.load_categories(links, batch_ts), categories, "category_url")
+    staged = store.replace(new_categories, "staging", "new_categories")
+    categories = store.append(staged.select(*categories.columns), "bronze", "category")
+
     cards = extract.attach_prices(product_cards.where(F.size("missing") == 0).drop("missing", "page_url"), prices)
-    added = store.replace(bronze.load_products(cards, categories, stored_products, batch_ts), "staging", "new_products")
-    products = store.replace(stored_products.unionByName(added.select(*stored_products.columns)), "bronze", "product")
-    batch = store.replace(
-        bronze.load_reviews(review_cards.where(F.size("missing") == 0), products, batch_ts, stored_reviews),
-        "staging", "new_reviews",
-    )
-    reviews = store.replace(bronze.accumulate_reviews(stored_reviews, batch), "bronze", "review")
+    added = store.replace(bronze.load_products(cards, categories, products, batch_ts), "staging", "new_products")
+    products = store.append(added.select(*products.columns), "bronze", "product")
+
+    batch = bronze.card_reviews(review_cards.where(F.size("missing") == 0), products, batch_ts)
+    batch = store.replace(batch.join(reviews.select("id"), "id", "left_anti"), "staging", "new_reviews")
+    reviews = store.append(batch.select(*reviews.columns), "bronze", "review")
 
     s_cat = store.replace(silver.clean_categories(categories), "silver", "category_transformed")
     s_prod = store.replace(silver.clean_products(products), "silver", "product_transformed")

@@ -56,13 +56,13 @@ def spread(pages: DataFrame) -> DataFrame:
     """Give the CPU-heavy parse at least one task per core.
 
     A large crawl already scans as many splits as the cluster has cores and
-    is left untouched; a small one (few Parquet row groups) is dealt round
-    robin over the default parallelism, which costs one shuffle of its
-    already filtered pages.
+    is left untouched; a small one (few Parquet row groups) is hashed on its
+    unique page_id over the default parallelism, which costs one shuffle of
+    its already filtered pages and is reproducible when a task is retried.
     """
     cores = pages.sparkSession.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
+        return pages.repartition(cores, "page_id")
     return pages
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from glowmart.schemas import INPUT_SCHEMAS
@@ -92,6 +93,20 @@ class TableStore:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 
+    def exists(self, layer: str, name: str) -> bool:
+        """Whether the table has been written (asks storage for its files)."""
+        try:
+            self.read(layer, name).schema
+        except AnalysisException:
+            return False
+        return True
+
+    def seeded(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        """The stored table, first written from ``df`` when the store has none yet."""
+        if not self.exists(layer, name):
+            return self.replace(df, layer, name)
+        return self.read(layer, name)
+
     def replace(self, df: DataFrame, layer: str, name: str, partition_by: str | None = None) -> DataFrame:
         """Full refresh of a table; returns a scan of what was written."""
         writer = df.write.mode("overwrite")

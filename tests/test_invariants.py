@@ -154,3 +154,15 @@ def test_silver_tables_have_declared_schemas(spark, sf001):
     c, p, r = _silver(spark, sf001)
     for df, schema in ((c, SILVER_CATEGORY), (p, SILVER_PRODUCT), (r, SILVER_REVIEW)):
         assert [(f.name, f.dataType) for f in df.schema.fields] == [(f.name, f.dataType) for f in schema.fields]
+
+
+def test_daily_refresh_rerun_appends_nothing_twice(spark, tiny):
+    from glowmart.plans import daily
+
+    store = TableStore.fresh(spark, "test_daily_rerun")
+    pages = read_input(spark, tiny, "crawl_pages")
+    seeds = [read_input(spark, tiny, n) for n in ("bronze_category", "bronze_product", "bronze_review")]
+    first = {(r["layer"], r["table_name"]): r["row_count"] for r in daily.daily_refresh(store, pages, *seeds).collect()}
+    again = {(r["layer"], r["table_name"]): r["row_count"] for r in daily.daily_refresh(store, pages, *seeds).collect()}
+    assert first == again
+    assert first[("bronze", "review")] > seeds[2].count()
