@@ -128,7 +128,13 @@ def preview_table(spark: SparkSession, folder: str) -> DataFrame:
 # -- gold and reports -------------------------------------------------------------
 
 def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
-    return gold.build_star_schema(TableStore.fresh(spark, "star_schema"), *_silver(spark, folder))
+    store = TableStore.fresh(spark, "star_schema")
+    c, p, r = _silver(spark, folder)
+    # Silver is written once, so each gold table reads it instead of re-cleaning bronze.
+    c = store.replace(c, "silver", "category_transformed")
+    p = store.replace(p, "silver", "product_transformed")
+    r = store.replace(r, "silver", "review_transformed")
+    return gold.build_star_schema(store, c, p, r)
 
 
 def review_mart(spark: SparkSession, folder: str) -> DataFrame:

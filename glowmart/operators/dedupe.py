@@ -29,7 +29,13 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
 def keep_first_counted(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], last_of: str
 ) -> DataFrame:
-    """``keep_first`` plus ``copies`` (rows per key) and ``last_seen`` (max of ``last_of``)."""
+    """``keep_first`` plus ``copies`` (rows per key) and ``last_seen`` (max of ``last_of``).
+
+    A 64-bit fingerprint of the key leads the grouping: it is a function of
+    the key, so groups are unchanged, but the sort behind the aggregation then
+    orders rows by a fixed-width prefix instead of comparing long texts
+    (such as review bodies) whenever a leading key column repeats.
+    """
     keys, order = list(keys), list(order)
     rest = [c for c in df.columns if c not in keys and c not in order]
     agg = [
@@ -38,7 +44,7 @@ def keep_first_counted(
         F.max(last_of).alias("last_seen"),
     ]
     return (
-        df.groupBy(*keys).agg(*agg)
+        df.groupBy(F.xxhash64(*keys).alias("_fingerprint"), *keys).agg(*agg)
         .select(*keys, "_first.*", "copies", "last_seen")
         .select(*df.columns, "copies", "last_seen")
     )
