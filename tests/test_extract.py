@@ -154,6 +154,7 @@ def test_every_card_lands_in_exactly_one_output(pages):
 
 
 def test_listing_and_review_urls(spark):
+    # Category and product rows made up for the test, including blank and NULL links.
     cats = spark.createDataFrame(
         [(1, "Toner", f"{SITE}/products/care/toner-3", WHEN), (2, "x", "", WHEN), (3, "y", None, WHEN),
          (4, "Foundation", f"{SITE}/products/makeup/foundation-310?page=1", WHEN)],
