@@ -48,3 +48,10 @@ def test_page_parsing_is_the_only_python(spark, sf001):
     assert "MapInArrow" in text
     schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert schemas and all("fetched_at" not in line for line in schemas)
+
+
+def test_ranking_windows_are_partitioned_by_category(spark, sf001):
+    for job in (E.top_products_per_category, E.cheapest_high_rated_per_category):
+        text = plan(job(spark, sf001))
+        assert "hashpartitioning(category_id" in text, job.__name__
+        assert "SinglePartition" not in text, job.__name__

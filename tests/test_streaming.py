@@ -63,3 +63,26 @@ def test_ingest_is_exactly_once_across_restarts(spark, sf001, tmp_path):
     assert read == cards.count()
     assert skipped == read - spark.read.parquet(sink).count()
     assert spark.read.parquet(sink).where(F.col("product_id").isNull()).count() == 0
+
+
+def test_stream_ingest_equals_batch_cleaning(spark, sf001, tmp_path):
+    """The streaming ingest and the batch cleaner agree on the same cards."""
+    from glowmart.operators.joins import lowest_id_per
+    from glowmart.plans import silver
+
+    cards = read_input(spark, sf001, "scraped_reviews")
+    products = read_input(spark, sf001, "bronze_product")
+    source = tmp_path / "source"
+    _write_parts(cards, source, ["true"])
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    _run(S.start_ingest_reviews(S.review_card_stream(spark, str(source)), products, sink, ckpt))
+    streamed = spark.read.parquet(sink)
+
+    as_bronze = cards.join(lowest_id_per(products, "product_url", out="product_id"), "product_url").select(
+        F.monotonically_increasing_id().alias("id"), "product_id", "reviewer_name", "reviewer_age",
+        "reviewer_description", "rating", "thumb", "review_text", "usage_period", "purchase_point",
+        "review_date", F.col("scraped_at").alias("created_at"),
+    )
+    batch = silver.clean_reviews(as_bronze).drop("id")
+    cols = batch.columns
+    assert sorted(map(tuple, streamed.select(*cols).collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
