@@ -8,8 +8,9 @@ joins and loads are Spark jobs in ``glowmart.plans``.
 
 Tree building follows the lenient rules browsers use for ordinary markup:
 void elements never hold children, a block-level start tag closes an open
-paragraph, an end tag closes the nearest open element of the same name,
-and an end tag with no open match is ignored. Field text
+paragraph, a link or list item closes an open one of its kind, an end tag
+closes the nearest open element of the same name, and an end tag with no
+open match is ignored. Field text
 is every descendant text node (scripts and styles excluded) with entities
 decoded, white-space runs collapsed to one space and the ends trimmed.
 """
@@ -33,6 +34,9 @@ CLOSES_PARAGRAPH = frozenset(
     "menu nav ol p pre section summary table ul xmp".split()
 )
 PARAGRAPH_SCOPE = frozenset("applet button caption html marquee object table td template th".split())
+# Elements that a start tag of the same name closes when one is still open
+# (links and list items never nest in a browser's tree).
+SELF_CLOSING_SIBLINGS = frozenset(("a", "li"))
 # Elements whose text is not page text.
 NON_TEXT_ELEMENTS = frozenset(("script", "style", "template"))
 
@@ -86,10 +90,10 @@ class _TreeBuilder(HTMLParser):
         self.root = Element("#document", {})
         self.open = [self.root]
 
-    def _close_paragraph(self):
+    def _close_open(self, name: str):
         for i in range(len(self.open) - 1, 0, -1):
             tag = self.open[i].tag
-            if tag == "p":
+            if tag == name:
                 del self.open[i:]
                 return
             if tag in PARAGRAPH_SCOPE:
@@ -97,7 +101,9 @@ class _TreeBuilder(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         if tag in CLOSES_PARAGRAPH:
-            self._close_paragraph()
+            self._close_open("p")
+        if tag in SELF_CLOSING_SIBLINGS:
+            self._close_open(tag)
         node = Element(tag, {k: ("" if v is None else v) for k, v in attrs})
         self.open[-1].children.append(node)
         if tag not in VOID_ELEMENTS:

@@ -146,6 +146,15 @@ def test_review_cards(pages):
     assert rejects == [(5, 2, ["review_text", "review_date", "purchase_point"])]
 
 
+def test_unclosed_links_do_not_nest(spark):
+    # Made-up landing page whose links lack their end tags.
+    page = ('<div class="category-landing-list"><div class="category-landing-column">'
+            '<a href="/products/care/a-1">First<a href="/products/care/b-2">Second</div></div>')
+    df = spark.createDataFrame([(9, f"{SITE}/category/care", WHEN, page)], CRAWL_PAGES)
+    got = rows(X.extract_categories(df), "pos", "category_name", "category_url")
+    assert got == [(0, "First", f"{SITE}/products/care/a-1"), (1, "Second", f"{SITE}/products/care/b-2")]
+
+
 def test_every_card_lands_in_exactly_one_output(pages):
     products = X.product_cards(pages).count()
     reviews = X.review_cards(pages).count()
