@@ -69,7 +69,10 @@ def daily_refresh(
     Silver and gold are rebuilt from the bronze tables. Returns
     (layer, table_name, row_count).
     """
-    batch_ts = bronze.latest(pages, "fetched_at") if batch_ts is None else batch_ts
+    if batch_ts is None:
+        # One value: the latest fetch time, as a literal so that filters on the
+        # load time reach the Parquet scans.
+        batch_ts = pages.agg(F.max("fetched_at")).first()[0]
     categories = store.seeded(stored_categories, "bronze", "category")
     products = store.seeded(stored_products, "bronze", "product")
     reviews = store.seeded(stored_reviews, "bronze", "review")
@@ -90,7 +93,11 @@ def daily_refresh(
     products = store.append(added.select(*products.columns), "bronze", "product")
 
     batch = bronze.card_reviews(review_cards.where(F.size("missing") == 0), products, batch_ts)
-    batch = store.replace(batch.join(reviews.select("id"), "id", "left_anti"), "staging", "new_reviews")
+    # Card ids come from page positions, so only rows of this same load (an
+    # earlier attempt of this run) can repeat them; the created_at filter lets
+    # Parquet statistics skip every other day's files.
+    this_load = reviews.where(F.col("created_at") == bronze.load_time(batch_ts)).select("id")
+    batch = store.replace(batch.join(this_load, "id", "left_anti"), "staging", "new_reviews")
     reviews = store.append(batch.select(*reviews.columns), "bronze", "review")
 
     s_cat = store.replace(silver.clean_categories(categories), "silver", "category_transformed")
