@@ -166,3 +166,21 @@ def test_daily_refresh_rerun_appends_nothing_twice(spark, tiny):
     again = {(r["layer"], r["table_name"]): r["row_count"] for r in daily.daily_refresh(store, pages, *seeds).collect()}
     assert first == again
     assert first[("bronze", "review")] > seeds[2].count()
+
+
+def test_empty_inputs_give_zeros_and_no_rows(spark, sf001):
+    c = read_input(spark, sf001, "bronze_category").where("false")
+    p = read_input(spark, sf001, "bronze_product").where("false")
+    r = read_input(spark, sf001, "bronze_review").where("false")
+    sc, sp, sr = silver.clean_categories(c), silver.clean_products(p), silver.clean_reviews(r)
+    assert tuple(reports.overview(spark, sc, sp, sr).first()) == (0, 0, 0)
+    assert tuple(reports.headline(sr, sp, sc).first()) == (0, 0, 0)
+    assert reports.breakdown(sr, sp, sc).count() == 0
+    assert reports.reviews_by_platform(sr, sp, sc).count() == 0
+    assert reports.category_review_summary(sr, sp, sc).count() == 0
+    assert gold.review_mart(sr, sp, sc).count() == 0
+    from glowmart.operators import rankings
+
+    assert rankings.top_products(sp, sc).count() == 0
+    assert rankings.cheapest_high_rated(sp, sc).count() == 0
+    assert tuple(reports.approx_overview(r).first()) == (0.0, 0.0, 0.0)
