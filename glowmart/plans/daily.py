@@ -14,6 +14,7 @@ from glowmart.operators.joins import new_rows
 from glowmart.operators.rankings import cheapest_high_rated, top_products
 from glowmart.plans import bronze, extract, gold, reports, silver
 from glowmart.plans.silver import table_counts
+from glowmart.schemas import SILVER_REVIEW, conform
 from glowmart.sources.tables import TableStore
 
 
@@ -51,6 +52,10 @@ def dashboard_cards(
     return table_counts(store.spark, written).withColumnRenamed("table_name", "card")
 
 
+def _cleaned_by_load(bronze_reviews: DataFrame) -> DataFrame:
+    return silver.clean_reviews(bronze_reviews.withColumn("load_ts", F.col("created_at")), keep=["load_ts"])
+
+
 def daily_refresh(
     store: TableStore,
     pages: DataFrame,
@@ -66,8 +71,9 @@ def daily_refresh(
     appended only when their URL is not stored; new review cards of stored
     or newly loaded products are appended with ids derived from their page
     position, so re-running a partly finished day appends nothing twice.
-    Silver and gold are rebuilt from the bronze tables. Returns
-    (layer, table_name, row_count).
+    Silver categories and products are rebuilt; silver reviews are kept
+    partitioned by load time and only this load's partition is rewritten;
+    gold is rebuilt from silver. Returns (layer, table_name, row_count).
     """
     if batch_ts is None:
         # One value: the latest fetch time, as a literal so that filters on the
@@ -76,6 +82,9 @@ def daily_refresh(
     categories = store.seeded(stored_categories, "bronze", "category")
     products = store.seeded(stored_products, "bronze", "product")
     reviews = store.seeded(stored_reviews, "bronze", "review")
+    if not store.exists("silver", "review_transformed"):
+        # First run: clean the whole history once, one partition per load.
+        store.replace(_cleaned_by_load(reviews), "silver", "review_transformed", partition_by="load_ts")
 
     parsed = store.replace(extract.parse_pages(pages), "staging", "parsed_pages", partition_by="kind")
     product_cards = extract.product_cards_from_parsed(parsed)
@@ -102,7 +111,12 @@ def daily_refresh(
 
     s_cat = store.replace(silver.clean_categories(categories), "silver", "category_transformed")
     s_prod = store.replace(silver.clean_products(products), "silver", "product_transformed")
-    s_rev = store.replace(silver.clean_reviews(reviews), "silver", "review_transformed")
+    # Reviews are cleaned row by row, so only this load's partition is rewritten.
+    this_load_rows = reviews.where(F.col("created_at") == bronze.load_time(batch_ts))
+    s_rev = conform(
+        store.replace_partitions(_cleaned_by_load(this_load_rows), "silver", "review_transformed", "load_ts"),
+        SILVER_REVIEW,
+    )
     fact = gold.build_star_schema(store, s_cat, s_prod, s_rev)
     dashboard_cards(store, s_cat, s_prod, s_rev)
 

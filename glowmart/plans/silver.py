@@ -103,11 +103,12 @@ def clean_products(bronze_product: DataFrame) -> DataFrame:
     ), SILVER_PRODUCT)
 
 
-def clean_reviews(bronze_review: DataFrame) -> DataFrame:
+def clean_reviews(bronze_review: DataFrame, keep=()) -> DataFrame:
     """Profile labels, canonical shop and channel, flags and a real review date.
 
     One row per input row; relative dates count back from the day the row
-    was loaded.
+    was loaded. ``keep`` names input columns to carry after the silver ones
+    (such as the load time a table is partitioned by).
     """
     d = "reviewer_description"
     shop = R.purchase_point("purchase_point")
@@ -123,7 +124,8 @@ def clean_reviews(bronze_review: DataFrame) -> DataFrame:
         shop.alias("purchase_point"),
         R.platform(shop).alias("platform"),
         R.review_date("review_date", F.to_date("created_at")).alias("review_date"),
-    ), SILVER_REVIEW)
+        *keep,
+    ), SILVER_REVIEW, keep)
 
 
 def bronze_to_silver(

@@ -18,14 +18,15 @@ from pyspark.sql.types import (
 )
 
 
-def conform(df, schema: StructType):
+def conform(df, schema: StructType, keep=()):
     """``df`` with exactly the columns of ``schema``, in its order and types.
 
-    Helper and consumed columns are dropped; a missing column fails.
+    Helper and consumed columns are dropped (except those named in ``keep``,
+    which follow unchanged); a missing column fails.
     """
     from pyspark.sql import functions as F
 
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], *keep)
 
 
 def _schema(*fields):

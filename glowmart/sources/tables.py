@@ -115,6 +115,19 @@ class TableStore:
         writer.parquet(self.path(layer, name))
         return self.read(layer, name)
 
+    def replace_partitions(self, df: DataFrame, layer: str, name: str, partition_by: str) -> DataFrame:
+        """Rewrite only the partitions present in ``df``; other partitions stay as they are.
+
+        Writing the same rows again gives the same table, so a rerun is safe.
+        """
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition_by)
+            .parquet(self.path(layer, name))
+        )
+        return self.read(layer, name)
+
     def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Add rows to a table, keeping every earlier row; returns a scan of it."""
         df.write.mode("append").parquet(self.path(layer, name))

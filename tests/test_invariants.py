@@ -184,3 +184,16 @@ def test_empty_inputs_give_zeros_and_no_rows(spark, sf001):
     assert rankings.top_products(sp, sc).count() == 0
     assert rankings.cheapest_high_rated(sp, sc).count() == 0
     assert tuple(reports.approx_overview(r).first()) == (0.0, 0.0, 0.0)
+
+
+def test_daily_silver_reviews_equal_a_full_clean(spark, tiny):
+    from glowmart.plans import daily
+    from glowmart.schemas import SILVER_REVIEW, conform
+
+    store = TableStore.fresh(spark, "test_daily_silver")
+    pages = read_input(spark, tiny, "crawl_pages")
+    seeds = [read_input(spark, tiny, n) for n in ("bronze_category", "bronze_product", "bronze_review")]
+    daily.daily_refresh(store, pages, *seeds).collect()
+    incremental = conform(store.read("silver", "review_transformed"), SILVER_REVIEW)
+    full = silver.clean_reviews(store.read("bronze", "review"))
+    assert sorted(map(tuple, incremental.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
