@@ -39,10 +39,11 @@ def new_rows(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 def cascade(children: DataFrame, removed_parents: DataFrame, key: str, parent_key: str = "id") -> DataFrame:
     """Children that a cascading delete of ``removed_parents`` removes.
 
-    NULL keys never match, so such children stay.
+    NULL keys never match, so such children stay. The removed keys are
+    broadcast when few (after a size check), so the children are not shuffled.
     """
-    parents = removed_parents.select(F.col(parent_key).alias(key)).distinct()
-    return children.join(parents, key, "left_semi")
+    parents = removed_parents.select(F.col(parent_key).alias(key)).where(F.col(key).isNotNull()).distinct()
+    return children.join(sized_broadcast(parents), key, "left_semi")
 
 
 def keep_ids(df: DataFrame, ids: Iterable[int], col: str) -> DataFrame:

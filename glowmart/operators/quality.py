@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from glowmart.operators.joins import sized_broadcast
+
 # Declared unique columns per bronze table.
 UNIQUE_COLUMNS = {
     "bronze_category": ("id", "category_url"),
@@ -64,12 +66,22 @@ def key_violations(tables: dict[str, DataFrame], unique=UNIQUE_COLUMNS) -> DataF
 def missing_parents(
     child: DataFrame, child_table: str, column: str, parent: DataFrame, parent_column: str = "id"
 ) -> DataFrame:
-    """Child rows whose non-NULL key names no parent row (each repeat reported)."""
-    parents = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull())
+    """Child rows whose non-NULL key names no parent row (each repeat reported).
+
+    The child's distinct keys are checked first (map-side combined, so a key
+    held by a third of the rows costs one row); only the missing keys are
+    then matched back to the child rows, broadcast when their count is small.
+    """
+    parents = parent.select(F.col(parent_column).alias(column), F.lit(True).alias("_found"))
+    keys = child.select(column).where(F.col(column).isNotNull()).distinct()
+    # An outer join filtered on the missing side, not an anti-join: the
+    # optimizer would move an anti-join below the distinct, onto raw rows.
+    missing = sized_broadcast(
+        keys.join(parents, column, "left").where(F.col("_found").isNull()).select(column)
+    )
     return (
         child.select("id", column)
-        .where(F.col(column).isNotNull())
-        .join(parents, column, "left_anti")
+        .join(missing, column, "left_semi")
         .select(
             F.lit(child_table).alias("table_name"), F.col("id").alias("row_id"),
             F.lit(column).alias("column_name"), F.col(column).alias("missing_id"),
