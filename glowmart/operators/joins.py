@@ -7,17 +7,24 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from glowmart.sources.tables import scratch_root
+
 # Largest dimension that a lookup will broadcast to every task.
 BROADCAST_MAX_ROWS = 200_000
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materialize: bool = False) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows. Larger inputs are returned
     unmarked and join by shuffle (AQE may still broadcast them at run time
-    when their real size turns out small).
+    when their real size turns out small). With ``materialize``, ``df`` is
+    first checkpointed to the session's shared checkpoint folder, so an
+    expensive small side is computed once for both the check and the join.
     """
+    if materialize:
+        scratch_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

@@ -77,7 +77,7 @@ def missing_parents(
     # An outer join filtered on the missing side, not an anti-join: the
     # optimizer would move an anti-join below the distinct, onto raw rows.
     missing = sized_broadcast(
-        keys.join(parents, column, "left").where(F.col("_found").isNull()).select(column)
+        keys.join(parents, column, "left").where(F.col("_found").isNull()).select(column), materialize=True
     )
     return (
         child.select("id", column)
