@@ -41,9 +41,18 @@ def known_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return products.withColumnRenamed("id", "product_id").join(cats, "category_id", "inner")
 
 
+def _product_side(known: DataFrame) -> DataFrame:
+    """The product side of a review join: broadcast only when it is proven small.
+
+    Otherwise both sides shuffle on product_id and adaptive execution splits
+    the partition of a product holding a large share of the reviews.
+    """
+    return sized_broadcast(known)
+
+
 def fact_product_review(reviews: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """One row per review of a known product in a known category."""
-    known = known_products(products, categories).select("product_id", "category_id")
+    known = _product_side(known_products(products, categories).select("product_id", "category_id"))
     return reviews.join(known, "product_id", "inner").select(
         "product_id", F.col("id").alias("review_id"), "category_id", "rating", "thumb", "review_date"
     )
@@ -51,10 +60,10 @@ def fact_product_review(reviews: DataFrame, products: DataFrame, categories: Dat
 
 def review_mart(reviews: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """The fact widened with profile, channel, product and category attributes."""
-    known = known_products(products, categories).select(
+    known = _product_side(known_products(products, categories).select(
         "product_id", "category_id", "category_name", "brand_name", "product_name",
         F.col("rating").alias("product_rating"), "price",
-    )
+    ))
     return (
         reviews.withColumnRenamed("id", "review_id")
         .join(known, "product_id", "inner")
