@@ -195,6 +195,11 @@ def product_review_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.product_review_summary(r, p, c)
 
 
+def brand_review_summary(spark: SparkSession, folder: str) -> DataFrame:
+    c, p, r = _silver(spark, folder)
+    return reports.brand_review_summary(r, p, c)
+
+
 def review_trend(spark: SparkSession, folder: str) -> DataFrame:
     c, p, r = _silver(spark, folder)
     return reports.review_trend(r, p, c)

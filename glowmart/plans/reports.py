@@ -137,6 +137,27 @@ def product_review_summary(reviews: DataFrame, products: DataFrame, categories:
     )
 
 
+def brand_review_summary(reviews: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per brand across categories: reviewed products, reviews, mean stars, share recommending.
+
+    The brand is the product's (filled) brand name; NULL forms its own group.
+    """
+    per_product = reviews.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("stars"), F.sum("thumb").alias("ups")
+    )
+    known = known_products(products, categories).select("product_id", "brand_name")
+    return (
+        per_product.join(known, "product_id", "inner")
+        .groupBy("brand_name")
+        .agg(
+            F.count("product_id").alias("products"),
+            F.sum("n").alias("reviews"),
+            (F.sum("stars") / F.sum("n")).cast("double").alias("avg_rating"),
+            (F.sum("ups") / F.sum("n")).cast("double").alias("recommend_share"),
+        )
+    )
+
+
 def review_trend(reviews: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Per category and calendar month of review_date: reviews, mean stars, share recommending.
 
@@ -220,6 +241,11 @@ SELECT product_id, brand_name, product_name, count(*)::BIGINT AS reviews, avg(ra
        avg(thumb)::DOUBLE AS recommend_share, min(review_date) AS first_review, max(review_date) AS last_review
 FROM review_mart GROUP BY product_id, brand_name, product_name"""
 
+BRAND_REVIEW_SUMMARY_SQL = GOLD_CTES + """
+SELECT brand_name, count(DISTINCT product_id)::BIGINT AS products, count(*)::BIGINT AS reviews,
+       avg(rating)::DOUBLE AS avg_rating, avg(thumb)::DOUBLE AS recommend_share
+FROM review_mart GROUP BY brand_name"""
+
 REVIEW_TREND_SQL = GOLD_CTES + """
 SELECT category_id, category_name, CAST(date_trunc('month', review_date) AS DATE) AS month, count(*)::BIGINT AS reviews,
        avg(rating)::DOUBLE AS avg_rating, avg(thumb)::DOUBLE AS recommend_share

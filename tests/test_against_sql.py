@@ -54,6 +54,7 @@ CASES = {
     "length_violations": (E.length_violations, quality.LENGTH_VIOLATIONS_SQL),
     "cascade_delete": (E.cascade_delete, cleanup.CASCADE_DELETE_SQL),
     "review_trend": (E.review_trend, reports.REVIEW_TREND_SQL),
+    "brand_review_summary": (E.brand_review_summary, reports.BRAND_REVIEW_SUMMARY_SQL),
     "stream_review_counts": (E.stream_review_counts, stream.STREAM_REVIEW_COUNTS_SQL),
     "stream_dedupe_reviews": (E.stream_dedupe_reviews, stream.STREAM_DEDUPE_REVIEWS_SQL),
     "ingest_reviews_stream": (E.ingest_reviews_stream, stream.INGEST_REVIEWS_STREAM_SQL),
