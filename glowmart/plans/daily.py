@@ -119,6 +119,11 @@ def daily_refresh(
     )
     fact = gold.build_star_schema(store, s_cat, s_prod, s_rev)
     dashboard_cards(store, s_cat, s_prod, s_rev)
+    # Distinct-count sketches: the whole history once, then one row per load.
+    if not store.exists("gold", "review_sketches"):
+        store.replace(reports.review_sketches(reviews), "gold", "review_sketches", partition_by="load_ts")
+    sketches = store.replace_partitions(reports.review_sketches(this_load_rows), "gold", "review_sketches", "load_ts")
+    store.replace(reports.approx_overview_from_sketches(sketches), "dashboard", "approx_overview")
 
     layers = {
         ("bronze", "category"): categories, ("bronze", "product"): products, ("bronze", "review"): reviews,

@@ -19,7 +19,7 @@ from glowmart.plans.gold import GOLD_CTES, known_products
 from glowmart.plans.silver import SILVER_CTES
 
 BREAKDOWN_DIMENSIONS = ("undertone", "skin_tone", "skin_type", "usage_period", "rating", "reviewer_age")
-APPROX_RSD = 0.01  # relative standard deviation of the distinct-count sketches
+HLL_LG_K = 14  # log2 of the HLL sketch registers: relative standard error about 0.8 %
 
 
 def _scalar_count(df: DataFrame):
@@ -181,15 +181,37 @@ def review_trend(reviews: DataFrame, products: DataFrame, categories: DataFrame)
     )
 
 
-def approx_overview(bronze_review: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Exact row count and sketch estimates of distinct products and reviewers."""
-    return bronze_review.agg(
-        F.count(F.lit(1)).cast("double").alias("reviews"),
-        F.approx_count_distinct("product_id", rsd).cast("double").alias("products"),
-        F.approx_count_distinct("reviewer_name", rsd).cast("double").alias("reviewers"),
+def review_sketches(bronze_review: DataFrame, lg_config_k: int = HLL_LG_K) -> DataFrame:
+    """Per load time: row count and mergeable distinct-count sketches of products and reviewers.
+
+    Sketches of different loads union exactly, so a daily job sketches only
+    its new load and the overview merges the stored sketch rows.
+    """
+    return bronze_review.groupBy(F.col("created_at").alias("load_ts")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.hll_sketch_agg("product_id", lg_config_k).alias("product_sketch"),
+        F.hll_sketch_agg("reviewer_name", lg_config_k).alias("reviewer_sketch"),
+    )
+
+
+def approx_overview_from_sketches(sketches: DataFrame) -> DataFrame:
+    """Exact review count and estimated distinct products and reviewers from sketch rows."""
+    return sketches.agg(
+        F.coalesce(F.sum("reviews"), F.lit(0)).cast("double").alias("reviews"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("product_sketch")), F.lit(0)).cast("double").alias("products"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("reviewer_sketch")), F.lit(0)).cast("double").alias("reviewers"),
     )
 
 
+def approx_overview(bronze_review: DataFrame, lg_config_k: int = HLL_LG_K) -> DataFrame:
+    """Exact row count and sketch estimates of distinct products and reviewers.
+
+    NULLs are not counted; values compare exactly. With 2^14 registers the
+    relative standard error is below 1 %, well inside a 5 % tolerance.
+    """
+    return approx_overview_from_sketches(review_sketches(bronze_review, lg_config_k))
+
+
 # -- reference SQL (DuckDB) ---------------------------------------------------
 
 DASHBOARD_FILTER_SQL = (

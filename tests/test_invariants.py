@@ -197,3 +197,18 @@ def test_daily_silver_reviews_equal_a_full_clean(spark, tiny):
     incremental = conform(store.read("silver", "review_transformed"), SILVER_REVIEW)
     full = silver.clean_reviews(store.read("bronze", "review"))
     assert sorted(map(tuple, incremental.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
+
+
+def test_sketches_merge_like_one_pass(spark, sf001):
+    raw = read_input(spark, sf001, "bronze_review")
+    by_load = reports.review_sketches(raw)
+    merged = reports.approx_overview_from_sketches(by_load).first()
+    whole = reports.approx_overview(raw).first()
+    assert tuple(merged) == tuple(whole)
+    halves = [raw.where("id % 2 = 0"), raw.where("id % 2 = 1")]
+    union = reports.approx_overview_from_sketches(
+        reports.review_sketches(halves[0]).unionByName(reports.review_sketches(halves[1]))
+    ).first()
+    assert union["reviews"] == whole["reviews"]
+    assert abs(union["products"] - whole["products"]) <= 0.05 * whole["products"]
+    assert abs(union["reviewers"] - whole["reviewers"]) <= 0.05 * whole["reviewers"]
