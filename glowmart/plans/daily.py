@@ -14,7 +14,7 @@ from glowmart.operators.joins import new_rows
 from glowmart.operators.rankings import cheapest_high_rated, top_products
 from glowmart.plans import bronze, extract, gold, reports, silver
 from glowmart.plans.silver import table_counts
-from glowmart.schemas import SILVER_REVIEW, conform
+from glowmart.schemas import FACT_PRODUCT_REVIEW, SILVER_REVIEW, conform
 from glowmart.sources.tables import TableStore
 
 
@@ -56,6 +56,33 @@ def _cleaned_by_load(bronze_reviews: DataFrame) -> DataFrame:
     return silver.clean_reviews(bronze_reviews.withColumn("load_ts", F.col("created_at")), keep=["load_ts"])
 
 
+def _gold(store: TableStore, categories: DataFrame, products: DataFrame, batch_ts, full: bool) -> DataFrame:
+    """Write the star schema; the fact and review dimension only for this load.
+
+    Products and categories are never updated and new ones get fresh
+    URL-derived ids, so the set of known products only grows by products
+    that no earlier review can name: earlier loads' fact rows stay as they
+    are. The first run, or ``full``, builds every load's partition.
+    """
+    store.replace(gold.dim_category(categories), "gold", "dim_category")
+    store.replace(gold.dim_product(products), "gold", "dim_product")
+    reviews = store.read("silver", "review_transformed")
+    if full or not store.exists("gold", "fact_product_review"):
+        store.replace(gold.dim_review(reviews, keep=["load_ts"]), "gold", "dim_review", partition_by="load_ts")
+        fact = store.replace(
+            gold.fact_product_review(reviews, products, categories, keep=["load_ts"]),
+            "gold", "fact_product_review", partition_by="load_ts",
+        )
+    else:
+        this_load = reviews.where(F.col("load_ts") == bronze.load_time(batch_ts))
+        store.replace_partitions(gold.dim_review(this_load, keep=["load_ts"]), "gold", "dim_review", "load_ts")
+        fact = store.replace_partitions(
+            gold.fact_product_review(this_load, products, categories, keep=["load_ts"]),
+            "gold", "fact_product_review", "load_ts",
+        )
+    return conform(fact, FACT_PRODUCT_REVIEW)
+
+
 def daily_refresh(
     store: TableStore,
     pages: DataFrame,
@@ -63,6 +90,7 @@ def daily_refresh(
     stored_products: DataFrame,
     stored_reviews: DataFrame,
     batch_ts=None,
+    full_gold: bool = False,
 ) -> DataFrame:
     """Load newly fetched pages into bronze, rebuild silver and gold, refresh the dashboard.
 
@@ -72,8 +100,10 @@ def daily_refresh(
     or newly loaded products are appended with ids derived from their page
     position, so re-running a partly finished day appends nothing twice.
     Silver categories and products are rebuilt; silver reviews are kept
-    partitioned by load time and only this load's partition is rewritten;
-    gold is rebuilt from silver. Returns (layer, table_name, row_count).
+    partitioned by load time and only this load's partition is rewritten.
+    Gold dimensions of categories and products are rebuilt; the fact and the
+    review dimension are partitioned by load time too, see ``_gold``.
+    Returns (layer, table_name, row_count).
     """
     if batch_ts is None:
         # One value: the latest fetch time, as a literal so that filters on the
@@ -117,7 +147,7 @@ def daily_refresh(
         store.replace_partitions(_cleaned_by_load(this_load_rows), "silver", "review_transformed", "load_ts"),
         SILVER_REVIEW,
     )
-    fact = gold.build_star_schema(store, s_cat, s_prod, s_rev)
+    fact = _gold(store, s_cat, s_prod, batch_ts, full_gold)
     dashboard_cards(store, s_cat, s_prod, s_rev)
     # Distinct-count sketches: the whole history once, then one row per load.
     if not store.exists("gold", "review_sketches"):

@@ -31,8 +31,8 @@ def dim_product(products: DataFrame) -> DataFrame:
     return products.select("id", "product_name", "brand_name", "price", "product_url")
 
 
-def dim_review(reviews: DataFrame) -> DataFrame:
-    return reviews.select("id", "review_text", "rating", "review_date")
+def dim_review(reviews: DataFrame, keep=()) -> DataFrame:
+    return reviews.select("id", "review_text", "rating", "review_date", *keep)
 
 
 def known_products(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -50,11 +50,15 @@ def _product_side(known: DataFrame) -> DataFrame:
     return sized_broadcast(known)
 
 
-def fact_product_review(reviews: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
-    """One row per review of a known product in a known category."""
+def fact_product_review(reviews: DataFrame, products: DataFrame, categories: DataFrame, keep=()) -> DataFrame:
+    """One row per review of a known product in a known category.
+
+    ``keep`` names review columns to carry after the fact columns (such as
+    the load time a table is partitioned by).
+    """
     known = _product_side(known_products(products, categories).select("product_id", "category_id"))
     return reviews.join(known, "product_id", "inner").select(
-        "product_id", F.col("id").alias("review_id"), "category_id", "rating", "thumb", "review_date"
+        "product_id", F.col("id").alias("review_id"), "category_id", "rating", "thumb", "review_date", *keep
     )
 
 

@@ -89,6 +89,12 @@ SILVER_REVIEW = _schema(
     ("purchase_point", S), ("platform", S), ("review_date", DateType()),
 )
 
+# Star schema ("gold").
+FACT_PRODUCT_REVIEW = _schema(
+    ("product_id", L), ("review_id", L), ("category_id", L), ("rating", I), ("thumb", I),
+    ("review_date", DateType()),
+)
+
 # Extracted cards (one row per card on a stored page).
 EXTRACTED_CATEGORY = _schema(
     ("page_id", L), ("pos", I), ("category_name", S), ("category_url", S)

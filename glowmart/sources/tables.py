@@ -93,6 +93,13 @@ class TableStore:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 
+    def _written(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        """A scan of what was just written, with ``df``'s schema and column order.
+
+        Giving the schema keeps an empty partitioned table readable.
+        """
+        return self.spark.read.schema(df.schema).parquet(self.path(layer, name)).select(*df.columns)
+
     def exists(self, layer: str, name: str) -> bool:
         """Whether the table has been written (asks storage for its files)."""
         try:
@@ -113,7 +120,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(self.path(layer, name))
-        return self.read(layer, name)
+        return self._written(df, layer, name)
 
     def replace_partitions(self, df: DataFrame, layer: str, name: str, partition_by: str) -> DataFrame:
         """Rewrite only the partitions present in ``df``; other partitions stay as they are.
@@ -126,9 +133,9 @@ class TableStore:
             .partitionBy(partition_by)
             .parquet(self.path(layer, name))
         )
-        return self.read(layer, name)
+        return self._written(df, layer, name)
 
     def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Add rows to a table, keeping every earlier row; returns a scan of it."""
         df.write.mode("append").parquet(self.path(layer, name))
-        return self.read(layer, name)
+        return self._written(df, layer, name)

@@ -212,3 +212,23 @@ def test_sketches_merge_like_one_pass(spark, sf001):
     assert union["reviews"] == whole["reviews"]
     assert abs(union["products"] - whole["products"]) <= 0.05 * whole["products"]
     assert abs(union["reviewers"] - whole["reviewers"]) <= 0.05 * whole["reviewers"]
+
+
+def test_daily_gold_equals_a_full_build(spark, tiny):
+    from glowmart.plans import daily
+    from glowmart.schemas import FACT_PRODUCT_REVIEW, SILVER_REVIEW, conform
+
+    store = TableStore.fresh(spark, "test_daily_gold")
+    pages = read_input(spark, tiny, "crawl_pages")
+    seeds = [read_input(spark, tiny, n) for n in ("bronze_category", "bronze_product", "bronze_review")]
+    # Seed a store with everything but this crawl, then run the day incrementally.
+    daily.daily_refresh(store, pages.where("false"), *seeds, batch_ts="2025-03-15 00:00:00").collect()
+    daily.daily_refresh(store, pages, *seeds).collect()
+    incremental = conform(store.read("gold", "fact_product_review"), FACT_PRODUCT_REVIEW)
+    full = gold.fact_product_review(
+        conform(store.read("silver", "review_transformed"), SILVER_REVIEW),
+        store.read("silver", "product_transformed"),
+        store.read("silver", "category_transformed"),
+    )
+    assert sorted(map(tuple, incremental.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
+    assert incremental.count() > 0
