@@ -53,6 +53,6 @@ def high_rated(products: DataFrame, above: float = HIGH_RATING) -> DataFrame:
     return products.where(F.col("rating") > F.lit(Decimal(str(above))))
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------
+# -- equivalent SQL (DuckDB) ---------------------------------------------------
 
 HIGH_RATED_PRODUCTS_SQL = SILVER_CTES + "\nSELECT * FROM silver_product WHERE rating > 4.5"

@@ -115,7 +115,7 @@ def length_violations(tables: dict[str, DataFrame], limits=LENGTH_LIMITS) -> Dat
     return _union([too_long(tables[t], t, lim) for t, lim in limits.items()])
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------
+# -- equivalent SQL (DuckDB) ---------------------------------------------------
 
 KEY_VIOLATIONS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*)::BIGINT AS occurrences "

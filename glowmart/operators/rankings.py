@@ -69,7 +69,7 @@ def preview(df: DataFrame, n: int = PREVIEW_ROWS, order: str = "id") -> DataFram
     return df.orderBy(F.col(order).asc()).limit(n)
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------
+# -- equivalent SQL (DuckDB) ---------------------------------------------------
 
 TOP_PRODUCTS_PER_CATEGORY_SQL = SILVER_CTES + """
 SELECT category_id, category_name, product_rank::INTEGER AS product_rank, product_id, brand_name, product_name,

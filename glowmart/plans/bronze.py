@@ -283,7 +283,7 @@ def _extract_report(product_cards, review_cards, links, categories, products, st
     ).withColumn("skipped", F.col("extracted") - F.col("loaded"))
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------
+# -- equivalent SQL (DuckDB) ---------------------------------------------------
 
 SURROGATE_KEY_SQL = "('0x' || substr(md5({}), 1, 15))::BIGINT"
 

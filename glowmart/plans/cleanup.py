@@ -46,7 +46,7 @@ def cascade_delete(
     return listing
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------
+# -- equivalent SQL (DuckDB) ---------------------------------------------------
 
 CASCADE_DELETE_SQL = """
 SELECT 'bronze_category' AS table_name, id FROM bronze_category WHERE id IN (1, 2)

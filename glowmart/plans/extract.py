@@ -230,7 +230,7 @@ def review_urls(products: DataFrame, max_page: int = 1) -> DataFrame:
     )
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------
+# -- equivalent SQL (DuckDB) ---------------------------------------------------
 
 LISTING_URLS_SQL = """
 SELECT id AS category_id, 1 AS page, category_url || '?page=1' AS url

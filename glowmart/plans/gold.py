@@ -85,7 +85,7 @@ def build_star_schema(
     return store.replace(fact_product_review(reviews, products, categories), "gold", "fact_product_review")
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------
+# -- equivalent SQL (DuckDB) ---------------------------------------------------
 
 KNOWN_PRODUCT_CTE = r"""
 known_product AS (

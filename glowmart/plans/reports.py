@@ -212,7 +212,7 @@ def approx_overview(bronze_review: DataFrame, lg_config_k: int = HLL_LG_K) -> Da
     return approx_overview_from_sketches(review_sketches(bronze_review, lg_config_k))
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------
+# -- equivalent SQL (DuckDB) ---------------------------------------------------
 
 DASHBOARD_FILTER_SQL = (
     "platform IN ('E-commerce', 'Official Website') AND skin_type IN ('Oily', 'Combination')"

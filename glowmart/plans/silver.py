@@ -149,7 +149,7 @@ def table_counts(spark, tables: dict[str, DataFrame]) -> DataFrame:
     return rows.selectExpr(f"stack({len(tables)}, {stack}) as (table_name, row_count)")
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------
+# -- equivalent SQL (DuckDB) ---------------------------------------------------
 # The same results stated as plain SQL over the raw tables; the test suite
 # compares the Spark jobs with them. Each silver table is a CTE so that
 # report queries can build on it.
@@ -230,7 +230,7 @@ REVIEW_CLEANING_CTE = r"""
 
 
 def review_cleaning_cte(name: str, source: str, as_of: str, leading: str = "", trailing: str = "") -> str:
-    """A CTE applying the review cleaning rules to ``source`` (reference SQL)."""
+    """A CTE applying the review cleaning rules to ``source`` (equivalent SQL)."""
     return REVIEW_CLEANING_CTE.format(
         name=name, source=source, as_of=as_of, leading=leading, trailing=trailing,
         channel=CHANNEL_SQL.format(pp="pp"), shop=CANONICAL_SHOP_SQL.format(shop="purchase_point"),

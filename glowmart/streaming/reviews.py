@@ -192,7 +192,7 @@ def skipped_counts(query: StreamingQuery) -> list[dict]:
     return out
 
 
-# -- reference SQL (DuckDB): the whole stream read as one batch ------------------
+# -- equivalent SQL (DuckDB): the whole stream read as one batch ------------------
 
 STREAM_REVIEW_COUNTS_SQL = f"""
 SELECT CAST(scraped_at AS DATE) AS scrape_day,

@@ -1,4 +1,4 @@
-"""Each job against the reference SQL kept beside its code, over the sample tables."""
+"""Each job against the equivalent SQL kept beside its code, over the sample tables."""
 
 import pytest
 
@@ -71,7 +71,7 @@ def sample(request, data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, sample, name):
+def test_job_matches_equivalent_sql(spark, sample, name):
     folder, con = sample
     job, sql = CASES[name]
     assert_same_rows(job(spark, folder), con, sql)
