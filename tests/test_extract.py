@@ -197,3 +197,39 @@ def test_single_pass_parse_equals_per_kind_extractors(spark, pages, sf001):
         _same(X.extract_categories(source), X.categories_from_parsed(parsed))
         _same(X.extract_prices(source), X.prices_from_parsed(parsed))
         parsed.unpersist()
+
+
+def test_markup_edge_cases(spark):
+    # Made-up listing page: upper-case markup, entities in links, comments and
+    # scripts inside a card, look-alike classes and a card nested in a card.
+    page = (
+        '<DIV CLASS="list"><A CLASS="product-card" HREF="/products/a/b/c/d?x=1&amp;y=2">'
+        '<P CLASS="fd-body-md-bold">Br<!-- hidden -->and</P><p class="fd-body-md-regular">N&eacute;e<script>var x="<p>";</script></p>'
+        '<span class="fd-body-sm-regular">4.5</span><span class="fd-body-sm-regular grey">(2)</span></A>'
+        '<a class="product-card-wide" href="/products/x/y/z/w"><p class="fd-body-md-bold">Nope</p></a>'
+        '<div class="product-card" href="/products/outer/o/o/o"><p class="fd-body-md-bold">Outer</p>'
+        '<a class="product-card" href="/products/inner/i/i/i"><p class="fd-body-md-bold">Inner</p>'
+        '<p class="fd-body-md-regular">In</p><span class="fd-body-sm-regular">5.0</span>'
+        '<span class="fd-body-sm-regular grey">(1)</span></a>'
+        '<p class="fd-body-md-regular">Out</p></div></DIV>'
+    )
+    df = spark.createDataFrame([(7, f"{SITE}/products/care/toner-3?page=2", WHEN, page)], CRAWL_PAGES)
+    got = {r["pos"]: r for r in X.product_cards(df).collect()}
+    assert sorted(got) == [0, 1, 2]
+    first = got[0]
+    assert first["product_url"] == f"{SITE}/products/a/b/c/d?x=1&y=2"
+    assert (first["brand_name"], first["product_name"], first["missing"]) == ("Brand", "Née", [])
+    assert first["category_url"] == f"{SITE}/products/care/toner-3"
+    outer, inner = got[1], got[2]
+    assert outer["brand_name"] == "Outer" and outer["product_name"] == "In" and outer["rating"] == "5.0"
+    assert inner["brand_name"] == "Inner" and inner["missing"] == []
+
+
+def test_extraction_does_not_depend_on_partitioning(spark, sf001):
+    from glowmart.sources.tables import read_input
+
+    pages = read_input(spark, sf001, "crawl_pages")
+    for extractor in (X.extract_products, X.extract_reviews, X.extract_categories):
+        a = sorted(map(tuple, extractor(pages).collect()), key=str)
+        b = sorted(map(tuple, extractor(pages.repartition(13, "url")).collect()), key=str)
+        assert a == b, extractor.__name__
