@@ -19,6 +19,8 @@ SCALE_SETTINGS = {
     # Stored pages can be large: bound the Arrow batches handed to the parser.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
     "spark.sql.execution.arrow.maxBytesPerBatch": "67108864",
+    # Let Spark remove the checkpoint files it wrote once nothing uses them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Timestamps carry no zone; keep date arithmetic in UTC.
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.compression.codec": "zstd",

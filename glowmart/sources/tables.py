@@ -77,7 +77,12 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
 
 
 class TableStore:
-    """Layered Parquet tables (bronze, silver, gold, ...) under one root."""
+    """Layered Parquet tables (bronze, silver, gold, ...) under one root.
+
+    Each table is the folder ``<root>/<layer>/<name>``. ``replace`` overwrites
+    that folder only, ``replace_partitions`` only the partitions it writes and
+    ``append`` adds files; nothing else under the root is touched.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
