@@ -58,38 +58,47 @@ def _filtered_reviews(spark, folder):
 # -- column rules over bronze -------------------------------------------------
 
 def category_name_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Category names with blanks filled from the URL slug."""
     return silver.category_name_backfill(_read(spark, folder, "bronze_category"))
 
 
 def product_name_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Brand and product names with blanks filled from the last two URL pieces, upper-cased."""
     return silver.product_name_backfill(_read(spark, folder, "bronze_product"))
 
 
 def parse_review_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored product's displayed review count as a number."""
     return silver.parse_review_count(_read(spark, folder, "bronze_product"))
 
 
 def parse_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored product's displayed rupiah price as a whole number."""
     return silver.parse_price(_read(spark, folder, "bronze_product"))
 
 
 def reviewer_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Skin type, skin tone and undertone labels from each reviewer's profile text."""
     return silver.reviewer_profile(_read(spark, folder, "bronze_review"))
 
 
 def purchase_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical shop name and sales channel of each stored review."""
     return silver.purchase_channel(_read(spark, folder, "bronze_review"))
 
 
 def parse_review_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored review's date text as a date, counted back from its load day."""
     return silver.parse_review_date(_read(spark, folder, "bronze_review"))
 
 
 def review_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Recommendation as 0/1 and missing star ratings as zero."""
     return silver.review_flags(_read(spark, folder, "bronze_review"))
 
 
 def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct crawled product URL with its stable 60-bit MD5 id."""
     from glowmart.functions import surrogate_key
 
     urls = _read(spark, folder, "scraped_products").select("product_url").where(F.col("product_url").isNotNull()).distinct()
@@ -99,35 +108,42 @@ def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 # -- silver ---------------------------------------------------------------------
 
 def clean_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return the silver category table."""
     store = TableStore.fresh(spark, "clean_categories")
     return store.replace(silver.clean_categories(_read(spark, folder, "bronze_category")), "silver", "category_transformed")
 
 
 def clean_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return the silver product table."""
     store = TableStore.fresh(spark, "clean_products")
     return store.replace(silver.clean_products(_read(spark, folder, "bronze_product")), "silver", "product_transformed")
 
 
 def clean_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return the silver review table."""
     store = TableStore.fresh(spark, "clean_reviews")
     return store.replace(silver.clean_reviews(_read(spark, folder, "bronze_review")), "silver", "review_transformed")
 
 
 def bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the three silver tables; return their row counts."""
     return silver.bronze_to_silver(TableStore.fresh(spark, "bronze_to_silver"), *_bronze(spark, folder))
 
 
 def high_rated_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver products rated strictly above 4.5."""
     return filters.high_rated(silver.clean_products(_read(spark, folder, "bronze_product")))
 
 
 def preview_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 silver products with the smallest ids."""
     return rankings.preview(silver.clean_products(_read(spark, folder, "bronze_product")))
 
 
 # -- gold and reports -------------------------------------------------------------
 
 def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Write silver and the gold star schema; return the fact rows."""
     store = TableStore.fresh(spark, "star_schema")
     c, p, r = _silver(spark, folder)
     # Silver is written once, so each gold table reads it instead of re-cleaning bronze.
@@ -138,27 +154,33 @@ def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def review_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """One wide row per fact review with profile, channel, product and category attributes."""
     return _mart(spark, folder)
 
 
 def filter_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Mart rows of the dashboard's channel and skin-type selection."""
     return filters.filter_reviews(_mart(spark, folder), **DASHBOARD_FILTERS)
 
 
 def filter_review_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Mart rows of the dashboard's date range."""
     return filters.filter_dates(_mart(spark, folder), **DASHBOARD_DATES)
 
 
 def overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals of silver products, categories and reviews."""
     return reports.overview(spark, *_silver(spark, folder))
 
 
 def filtered_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact reviews, products and categories under the dashboard's filters."""
     c, p, r = _filtered_reviews(spark, folder)
     return reports.headline(r, p, c)
 
 
 def filtered_review_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """All six breakdown cards under the dashboard's filters, as one long table."""
     c, p, r = _filtered_reviews(spark, folder)
     return reports.breakdown(r, p, c)
 
@@ -181,83 +203,100 @@ reviews_by_reviewer_age = _card("reviewer_age")
 
 
 def reviews_by_platform(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact reviews and share per sales channel."""
     c, p, r = _silver(spark, folder)
     return reports.reviews_by_platform(r, p, c)
 
 
 def category_review_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category: reviewed products, reviews, mean stars, share recommending."""
     c, p, r = _silver(spark, folder)
     return reports.category_review_summary(r, p, c)
 
 
 def product_review_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per reviewed product: reviews, mean stars, share recommending, first and last date."""
     c, p, r = _silver(spark, folder)
     return reports.product_review_summary(r, p, c)
 
 
 def brand_review_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per brand: reviewed products, reviews, mean stars, share recommending."""
     c, p, r = _silver(spark, folder)
     return reports.brand_review_summary(r, p, c)
 
 
 def review_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category and month: reviews, mean stars, share recommending."""
     c, p, r = _silver(spark, folder)
     return reports.review_trend(r, p, c)
 
 
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """The three best-rated products of each category."""
     c, p, _ = _silver(spark, folder)
     return rankings.top_products(p, c)
 
 
 def cheapest_high_rated_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """The cheapest product rated above 4.5 in each category."""
     c, p, _ = _silver(spark, folder)
     return rankings.cheapest_high_rated(p, c)
 
 
 def approx_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact review count and estimated distinct products and reviewers."""
     return reports.approx_overview(_read(spark, folder, "bronze_review"))
 
 
 # -- extraction from stored pages -----------------------------------------------
 
 def extract_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Category links found on stored landing pages."""
     return extract.extract_categories(_read(spark, folder, "crawl_pages"))
 
 
 def extract_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete product cards found on stored listing pages."""
     return extract.extract_products(_read(spark, folder, "crawl_pages"))
 
 
 def extract_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The displayed price of each stored product page."""
     return extract.extract_prices(_read(spark, folder, "crawl_pages"))
 
 
 def attach_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Product cards with their product page's price."""
     pages = _read(spark, folder, "crawl_pages")
     return extract.attach_prices(extract.extract_products(pages), extract.extract_prices(pages))
 
 
 def extract_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete review cards found on stored review pages."""
     return extract.extract_reviews(_read(spark, folder, "crawl_pages"))
 
 
 def card_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return the incomplete cards with their missing fields."""
     store = TableStore.fresh(spark, "card_rejects")
     return store.replace(extract.card_rejects(_read(spark, folder, "crawl_pages")), "quarantine", "card_rejects")
 
 
 def listing_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing-page URLs to fetch, one per stored category."""
     return extract.listing_urls(_read(spark, folder, "bronze_category"))
 
 
 def review_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest-first review-page URLs to fetch, one per stored product."""
     return extract.review_urls(_read(spark, folder, "bronze_product"))
 
 
 # -- bronze loads -------------------------------------------------------------------
 
 def load_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the category links of stored landing pages as a bronze category table."""
     pages = _read(spark, folder, "crawl_pages")
     store = TableStore.fresh(spark, "load_categories")
     rows = bronze.load_categories(extract.extract_categories(pages), bronze.latest(pages, "fetched_at"))
@@ -265,6 +304,7 @@ def load_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Append crawled products not stored yet to bronze; return the inserted rows."""
     cards = _read(spark, folder, "scraped_products")
     c, p, _ = _bronze(spark, folder)
     store = TableStore.fresh(spark, "load_products")
@@ -276,6 +316,7 @@ def load_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Append crawled reviews of stored products to bronze; return the new rows."""
     scraped = _read(spark, folder, "scraped_reviews")
     _, p, history = _bronze(spark, folder)
     store = TableStore.fresh(spark, "load_reviews")
@@ -288,11 +329,13 @@ def load_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Crawled rows per entity and load outcome."""
     c, p, _ = _bronze(spark, folder)
     return bronze.load_counts(_read(spark, folder, "scraped_products"), _read(spark, folder, "scraped_reviews"), c, p)
 
 
 def accumulate_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the new review batch to the review history; return the whole history."""
     scraped = _read(spark, folder, "scraped_reviews")
     _, p, history = _bronze(spark, folder)
     store = TableStore.fresh(spark, "accumulate_reviews")
@@ -304,14 +347,17 @@ def accumulate_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_review_history(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per review identity: its earliest copy, copies and last load."""
     return bronze.dedupe_review_history(_read(spark, folder, "bronze_review"))
 
 
 def load_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per daily load: rows, new reviews and repeats of earlier reviews."""
     return bronze.load_history(_read(spark, folder, "bronze_review"))
 
 
 def pages_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract and load stored pages as fresh bronze tables; return the products."""
     return bronze.pages_to_bronze(TableStore.fresh(spark, "pages_to_bronze"), _read(spark, folder, "crawl_pages"))
 
 
@@ -323,18 +369,22 @@ def _bronze_tables(spark, folder):
 
 
 def key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Values of declared unique bronze columns held by more than one row."""
     return quality.key_violations(_bronze_tables(spark, folder))
 
 
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze rows whose foreign key names no parent row."""
     return quality.orphan_references(_bronze_tables(spark, folder))
 
 
 def length_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze text values longer than their declared length."""
     return quality.length_violations(_bronze_tables(spark, folder))
 
 
 def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
+    """Delete categories 1 and 2 with their products and reviews; return the removed rows."""
     return _cascade_delete(TableStore.fresh(spark, "cascade_delete"), *_bronze(spark, folder), CASCADE_CATEGORY_IDS)
 
 
@@ -353,6 +403,7 @@ def _run_to_end(query) -> None:
 
 
 def stream_review_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the review-card stream to its end; return counts per crawl day and channel."""
     from glowmart import streaming as S
     from glowmart.sources.tables import new_run_folder
 
@@ -363,6 +414,7 @@ def stream_review_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_dedupe_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the review-card stream to its end; return the first copy of each review."""
     from glowmart import streaming as S
     from glowmart.sources.tables import new_run_folder
 
@@ -373,6 +425,7 @@ def stream_dedupe_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_reviews_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the review-card stream to its end; return the cleaned reviews of stored products."""
     from glowmart import streaming as S
     from glowmart.sources.tables import new_run_folder
 
@@ -391,6 +444,7 @@ def ingest_reviews_stream(spark: SparkSession, folder: str) -> DataFrame:
 # -- composed runs ----------------------------------------------------------------------
 
 def dashboard_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every dashboard card for the standard filters; return rows per card."""
     from glowmart.plans import daily
 
     store = TableStore.fresh(spark, "dashboard_cards")
@@ -398,6 +452,7 @@ def dashboard_cards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Run one daily load end to end; return rows per layer and table."""
     from glowmart.plans import daily
 
     store = TableStore.fresh(spark, "daily_refresh")
