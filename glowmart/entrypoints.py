@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glowmart import streaming as S
+from glowmart.functions import surrogate_key
 from glowmart.operators import filters, quality, rankings
-from glowmart.plans import bronze, extract, gold, reports, silver
+from glowmart.plans import bronze, daily, extract, gold, reports, silver
 from glowmart.plans.cleanup import cascade_delete as _cascade_delete
-from glowmart.sources.tables import TableStore, read_input
+from glowmart.sources.tables import TableStore, new_run_folder, read_input
 
 # The dashboard's standard filter set.
 DASHBOARD_FILTERS = {
@@ -99,8 +101,6 @@ def review_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct crawled product URL with its stable 60-bit MD5 id."""
-    from glowmart.functions import surrogate_key
-
     urls = _read(spark, folder, "scraped_products").select("product_url").where(F.col("product_url").isNotNull()).distinct()
     return urls.select("product_url", surrogate_key("product_url").alias("id"))
 
@@ -404,9 +404,6 @@ def _run_to_end(query) -> None:
 
 def stream_review_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Run the review-card stream to its end; return counts per crawl day and channel."""
-    from glowmart import streaming as S
-    from glowmart.sources.tables import new_run_folder
-
     run = new_run_folder(spark, "stream_review_counts")
     query = S.start_review_counts(S.review_card_stream(spark, _card_source(folder)), f"{run}/sink", f"{run}/checkpoint")
     _run_to_end(query)
@@ -415,9 +412,6 @@ def stream_review_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_dedupe_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Run the review-card stream to its end; return the first copy of each review."""
-    from glowmart import streaming as S
-    from glowmart.sources.tables import new_run_folder
-
     run = new_run_folder(spark, "stream_dedupe_reviews")
     query = S.start_dedupe_reviews(S.review_card_stream(spark, _card_source(folder)), f"{run}/sink", f"{run}/checkpoint")
     _run_to_end(query)
@@ -426,9 +420,6 @@ def stream_dedupe_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_reviews_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Run the review-card stream to its end; return the cleaned reviews of stored products."""
-    from glowmart import streaming as S
-    from glowmart.sources.tables import new_run_folder
-
     run = new_run_folder(spark, "ingest_reviews_stream")
     cards = S.review_card_stream(spark, _card_source(folder))
     products = _read(spark, folder, "bronze_product")
@@ -445,15 +436,11 @@ def ingest_reviews_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Write every dashboard card for the standard filters; return rows per card."""
-    from glowmart.plans import daily
-
     store = TableStore.fresh(spark, "dashboard_cards")
     return daily.dashboard_cards(store, *_silver(spark, folder), **DASHBOARD_FILTERS, **DASHBOARD_DATES)
 
 
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Run one daily load end to end; return rows per layer and table."""
-    from glowmart.plans import daily
-
     store = TableStore.fresh(spark, "daily_refresh")
     return daily.daily_refresh(store, _read(spark, folder, "crawl_pages"), *_bronze(spark, folder))
