@@ -88,7 +88,7 @@ def salted_join(
     Rows of ``big`` whose key is in ``hot`` get a salt from a hash of
     ``salt_columns`` (stable under retries); the matching ``small`` rows are
     copied once per salt. Other keys join as usual under salt 0. Use it where
-    adaptive skew handling is not available, such as streaming micro-batches.
+    adaptive skew handling cannot be relied on, such as streaming micro-batches.
     ``how`` may be inner or left (``big`` on the left).
     """
     flags = sized_broadcast(hot.select(key).distinct().withColumn("_hot", F.lit(True)), max_rows=10 * HOT_KEYS)

@@ -129,9 +129,10 @@ def hot_product_urls(bronze_review: DataFrame, bronze_product: DataFrame, n: int
 def cleaned_stream_reviews(cards: DataFrame, bronze_product: DataFrame, hot_urls: DataFrame | None = None) -> DataFrame:
     """Cards joined to stored product ids (stream-static) and cleaned as silver reviews.
 
-    Adaptive execution does not run inside micro-batches, so when
-    ``hot_urls`` is given the rows of those products are salted over many
-    tasks. Rows of unknown products are counted in the ``ingest`` observed
+    Adaptive skew splitting cannot be relied on inside micro-batches (it is
+    off for stateful queries, and each small batch is planned on its own), so
+    when ``hot_urls`` is given the rows of those products are salted over
+    many tasks. Rows of unknown products are counted in the ``ingest`` observed
     metric and skipped.
     """
     stored = lowest_id_per(bronze_product, "product_url", out="product_id")
