@@ -3,6 +3,9 @@
 import datetime as dt
 import html
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from pyspark.sql import functions as F
 
 from glowmart.plans import daily, extract as X
@@ -121,3 +124,24 @@ def test_dashboard_cards_equal_the_single_cards(spark, sf001):
             sorted(map(tuple, single.collect()), key=str), card
     assert store.read("dashboard", "platform").agg(F.sum("reviews")).first()[0] == \
         E.filtered_overview(spark, sf001).first()["total_reviews"]
+
+
+CARD_TEXT = st.lists(
+    st.sampled_from(list("ab Zé&<>\"'\n\t;#") + ["&amp;", "  ", "ü", "\u00a0", "🌸", "&lt;p&gt;"]),
+    max_size=25,
+).map("".join)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(CARD_TEXT, CARD_TEXT, CARD_TEXT), min_size=5, max_size=25))
+def test_generated_card_texts_round_trip(spark, texts):
+    cards = [
+        {"product_url": f"{SITE}/products/a/b/c/p-{i}", "brand_name": b, "product_name": n,
+         "rating": r, "reviews": "(1)"}
+        for i, (b, n, r) in enumerate(texts)
+    ]
+    pages = spark.createDataFrame([(1, f"{SITE}/products/a/b?page=1", WHEN, listing_page(cards))], CRAWL_PAGES)
+    got = sorted(tuple(r) for r in X.extract_products(pages).select(
+        "pos", "brand_name", "product_name", "rating").collect())
+    want = [(i, norm(b), norm(n), norm(r)) for i, (b, n, r) in enumerate(texts)]
+    assert got == want
