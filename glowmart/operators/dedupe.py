@@ -26,6 +26,11 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     return df.groupBy(*keys).agg(packed).select(*keys, "_first.*").select(*df.columns)
 
 
+def first_seen(df: DataFrame, key: str, order=("page_id", "pos")) -> DataFrame:
+    """One row per ``key`` value: the first in crawl order (page, then position)."""
+    return keep_first(df, [key], list(order))
+
+
 def keep_first_counted(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], last_of: str
 ) -> DataFrame:

@@ -43,6 +43,30 @@ def new_rows(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return rows.join(stored.select(key).where(F.col(key).isNotNull()), key, "left_anti")
 
 
+def new_products(cards: DataFrame, stored_products: DataFrame) -> DataFrame:
+    """Product cards whose URL is not among the stored products."""
+    return new_rows(cards, stored_products, "product_url")
+
+
+def resolve_category(rows: DataFrame, categories: DataFrame) -> DataFrame:
+    """Rows with the id of their category link as ``category_id``; unknown links drop out.
+
+    A link stored under several ids resolves to the lowest. Categories are a
+    small dimension, broadcast after a size check.
+    """
+    ids = sized_broadcast(lowest_id_per(categories, "category_url", out="category_id"))
+    return rows.join(ids, "category_url", "inner")
+
+
+def resolve_product(rows: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
+    """Rows with the id of their product URL as ``product_id`` (lowest id when stored twice).
+
+    With ``how="inner"`` rows of unknown products drop out; with "left" they
+    keep a NULL ``product_id``.
+    """
+    return rows.join(lowest_id_per(products, "product_url", out="product_id"), "product_url", how)
+
+
 def cascade(children: DataFrame, removed_parents: DataFrame, key: str, parent_key: str = "id") -> DataFrame:
     """Children that a cascading delete of ``removed_parents`` removes.
 

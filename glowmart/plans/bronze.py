@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glowmart.functions import surrogate_key
-from glowmart.operators.dedupe import keep_first, keep_first_counted
-from glowmart.operators.joins import lowest_id_per, new_rows, sized_broadcast
+from glowmart.operators.dedupe import first_seen, keep_first_counted
+from glowmart.operators.joins import lowest_id_per, new_products, resolve_category, resolve_product, sized_broadcast
 from glowmart.plans import extract as X
 from glowmart.sources.tables import TableStore
 
@@ -54,9 +54,7 @@ def latest(df: DataFrame, col: str) -> Column:
 def load_categories(links: DataFrame, batch_ts) -> DataFrame:
     """One bronze category per distinct link URL, from its first link in page order."""
     usable = links.where(F.col("category_url").isNotNull() & (F.col("category_url") != ""))
-    first = keep_first(
-        usable.select("category_url", "page_id", "pos", "category_name"), ["category_url"], ["page_id", "pos"]
-    )
+    first = first_seen(usable.select("category_url", "page_id", "pos", "category_name"), "category_url")
     return first.select(
         surrogate_key("category_url").alias("id"), "category_name", "category_url",
         load_time(batch_ts).alias("created_at"),
@@ -72,14 +70,13 @@ def load_products(cards: DataFrame, bronze_category: DataFrame, bronze_product:
 
     Stored products are never updated, so a new price of a stored product is ignored.
     """
-    fresh = new_rows(cards, bronze_product, "product_url")
-    known = fresh.join(_category_ids(bronze_category), "category_url", "inner")
-    first = keep_first(
+    known = resolve_category(new_products(cards, bronze_product), bronze_category)
+    first = first_seen(
         known.select(
             "product_url", "page_id", "pos", "product_name", "brand_name", "rating",
             "reviews", "price", "category_id",
         ),
-        ["product_url"], ["page_id", "pos"],
+        "product_url",
     )
     return first.select(
         surrogate_key("product_url").alias("id"), "product_name", "brand_name", "rating",
@@ -166,8 +163,7 @@ def load_reviews(
 ) -> DataFrame:
     """Review cards of stored products with resolved product ids, every repeat kept."""
     numbered = next_review_ids(scraped_reviews, history)
-    products = lowest_id_per(bronze_product, "product_url", out="product_id")
-    return numbered.join(products, "product_url", "inner").select(
+    return resolve_product(numbered, bronze_product).select(
         "id", "product_id", "reviewer_name", "reviewer_age", "reviewer_description",
         "rating", "thumb", "review_text", "usage_period", "purchase_point", "review_date",
         load_time(batch_ts).alias("created_at"),
@@ -217,8 +213,7 @@ def card_review_id() -> Column:
 
 def card_reviews(review_cards: DataFrame, products: DataFrame, batch_ts) -> DataFrame:
     """Bronze review rows for extracted cards of known products, ids from page position."""
-    ids = lowest_id_per(products, "product_url", out="product_id")
-    return review_cards.join(ids, "product_url", "inner").select(
+    return resolve_product(review_cards, products).select(
         card_review_id().alias("id"), "product_id", "reviewer_name", "reviewer_age",
         "reviewer_description", "rating", "thumb", "review_text", "usage_period", "purchase_point",
         "review_date", load_time(batch_ts).alias("created_at"),
@@ -246,9 +241,9 @@ def pages_to_bronze(store: TableStore, pages: DataFrame, batch_ts=None) -> DataF
     )
     cat_ids = sized_broadcast(categories.select("category_url", F.col("id").alias("category_id")))
     known = cards.join(cat_ids, "category_url", "inner")
-    first = keep_first(
+    first = first_seen(
         known.select("product_url", "page_id", "pos", "product_name", "brand_name", "rating", "reviews", "price", "category_id"),
-        ["product_url"], ["page_id", "pos"],
+        "product_url",
     )
     products = store.replace(
         first.select(

@@ -175,6 +175,11 @@ def prices_from_parsed(parsed: DataFrame) -> DataFrame:
     )
 
 
+def split_rejects(cards: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(complete cards, cards lacking a required field); every card is in exactly one."""
+    return cards.where(F.size("missing") == 0), cards.where(F.size("missing") > 0)
+
+
 def rejects_from_cards(product_cards: DataFrame, review_cards: DataFrame) -> DataFrame:
     cols = ["page_id", "pos", "missing"]
     return (

@@ -65,13 +65,31 @@ def review_flags(bronze_review: DataFrame) -> DataFrame:
 
 # -- table cleaners -----------------------------------------------------------
 
+def dedupe_categories(categories: DataFrame) -> DataFrame:
+    """One row per (name, URL), NULL equal to NULL: the one with the lowest id."""
+    return categories.groupBy("category_name", "category_url").agg(F.min("id").alias("id"))
+
+
 def clean_categories(bronze_category: DataFrame) -> DataFrame:
     """Fill blank names from the URL slug, then one row per (name, URL), lowest id."""
     filled = bronze_category.select(
         "id", R.category_name("category_name", "category_url").alias("category_name"), "category_url"
     )
-    survivors = filled.groupBy("category_name", "category_url").agg(F.min("id").alias("id"))
-    return conform(survivors, SILVER_CATEGORY)
+    return conform(dedupe_categories(filled), SILVER_CATEGORY)
+
+
+PRODUCT_DUPLICATE_KEY = ("brand_name", "product_name", "price_text", "product_url")
+
+
+def dedupe_products(products: DataFrame) -> DataFrame:
+    """One row per (brand, name, price text, URL), NULL equal to NULL: the lowest id.
+
+    Returns the key columns plus ``s``, the survivor's id, rating, review
+    count and category.
+    """
+    return products.groupBy(*PRODUCT_DUPLICATE_KEY).agg(
+        F.min(F.struct("id", "rating", "reviews", "category_id")).alias("s")
+    )
 
 
 def clean_products(bronze_product: DataFrame) -> DataFrame:
@@ -87,10 +105,7 @@ def clean_products(bronze_product: DataFrame) -> DataFrame:
         R.price_digits("price").alias("price_text"),
         "product_url", "rating", "reviews", "category_id",
     )
-    keys = ["brand_name", "product_name", "price_text", "product_url"]
-    survivors = filled.groupBy(*keys).agg(
-        F.min(F.struct("id", "rating", "reviews", "category_id")).alias("s")
-    )
+    survivors = dedupe_products(filled)
     return conform(survivors.select(
         F.col("s.id").alias("id"),
         "product_name",

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from glowmart import functions as R
 from glowmart.operators.dedupe import keep_first
-from glowmart.operators.joins import HOT_KEYS, lowest_id_per, salted_join, top_keys
+from glowmart.operators.joins import HOT_KEYS, lowest_id_per, resolve_product, salted_join, top_keys
 from glowmart.plans.silver import CANONICAL_SHOP_SQL, CHANNEL_SQL, review_cleaning_cte
 from glowmart.schemas import SCRAPED_REVIEWS
 from glowmart.sources.tables import scratch_root
@@ -137,7 +137,7 @@ def cleaned_stream_reviews(cards: DataFrame, bronze_product: DataFrame, hot_urls
     """
     stored = lowest_id_per(bronze_product, "product_url", out="product_id")
     if hot_urls is None:
-        joined = cards.join(stored, "product_url", "left")
+        joined = resolve_product(cards, bronze_product, how="left")
     else:
         joined = salted_join(cards, stored, "product_url", hot_urls, how="left", salt_columns=["page_id", "pos", "scraped_at"])
     joined = joined.observe(

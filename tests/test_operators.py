@@ -2,8 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from glowmart.operators.dedupe import keep_first
-from glowmart.operators.joins import salted_join, sized_broadcast, top_keys
+from glowmart.operators.dedupe import first_seen, keep_first
+from glowmart.operators.joins import resolve_category, resolve_product, salted_join, sized_broadcast, top_keys
 
 
 def _skewed(spark):
@@ -57,3 +57,17 @@ def test_sized_broadcast_only_marks_small_inputs(spark):
     big = spark.range(100)
     assert "broadcast" in sized_broadcast(small, max_rows=10)._jdf.queryExecution().logical().toString().lower()
     assert "broadcast" not in sized_broadcast(big, max_rows=10)._jdf.queryExecution().logical().toString().lower()
+
+
+def test_resolve_and_first_seen_helpers(spark):
+    # Made-up rows: a link stored under two ids, an unknown link, repeated cards.
+    cats = spark.createDataFrame([(5, "u1"), (3, "u1"), (9, "u2")], "id bigint, category_url string")
+    rows = spark.createDataFrame([("u1", 1), ("u3", 2)], "category_url string, n int")
+    assert [tuple(r) for r in resolve_category(rows, cats).select("n", "category_id").collect()] == [(1, 3)]
+    prods = spark.createDataFrame([(7, "p"), (4, "p")], "id bigint, product_url string")
+    cards = spark.createDataFrame([("p", 1), ("q", 2)], "product_url string, n int")
+    left = sorted(tuple(r) for r in resolve_product(cards, prods, how="left").select("n", "product_id").collect())
+    assert left == [(1, 4), (2, None)]
+    seen = spark.createDataFrame([("p", 2, 0, "b"), ("p", 1, 5, "a"), ("q", 1, 1, "c")],
+                                 "product_url string, page_id bigint, pos int, v string")
+    assert sorted(r["v"] for r in first_seen(seen, "product_url").collect()) == ["a", "c"]
