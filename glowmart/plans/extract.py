@@ -60,8 +60,13 @@ def spread(pages: DataFrame) -> DataFrame:
     unique page_id over the default parallelism, which costs one shuffle of
     its already filtered pages and is reproducible when a task is retried.
     """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
+    try:
+        cores = pages.sparkSession.sparkContext.defaultParallelism
+        splits = pages.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's splits.
+        return pages
+    if splits < cores:
         return pages.repartition(cores, "page_id")
     return pages
 
