@@ -13,7 +13,7 @@ from glowmart.operators.joins import (
     sized_broadcast,
     top_keys,
 )
-from glowmart.operators.quality import key_violations, length_violations, orphan_references
+from glowmart.operators.quality import key_violations, length_violations, orphan_references, violations
 from glowmart.operators.rankings import cheapest_high_rated, preview, top_products
 
 __all__ = [
@@ -21,5 +21,5 @@ __all__ = [
     "keep_first", "keep_first_counted", "key_violations", "length_violations",
     "lowest_id_per", "new_products", "new_rows", "orphan_references", "preview",
     "resolve_category", "resolve_product", "salted_join", "sized_broadcast", "top_keys",
-    "top_products",
+    "top_products", "violations",
 ]

@@ -115,6 +115,31 @@ def length_violations(tables: dict[str, DataFrame], limits=LENGTH_LIMITS) -> Dat
     return _union([too_long(tables[t], t, lim) for t, lim in limits.items()])
 
 
+def violations(
+    tables: dict[str, DataFrame], unique=UNIQUE_COLUMNS, references=REFERENCES, limits=LENGTH_LIMITS
+) -> DataFrame:
+    """Every declared-constraint violation in one long table.
+
+    Columns: check ('unique', 'reference' or 'length'), table_name,
+    column_name, row_id (NULL for unique checks), value (the repeated value,
+    missing key or offending length, as text) and occurrences (rows holding a
+    repeated value, else 1).
+    """
+    keys = key_violations(tables, unique).select(
+        F.lit("unique").alias("check"), "table_name", "column_name",
+        F.lit(None).cast("bigint").alias("row_id"), "value", "occurrences",
+    )
+    refs = orphan_references(tables, references).select(
+        F.lit("reference").alias("check"), "table_name", "column_name", "row_id",
+        F.col("missing_id").cast("string").alias("value"), F.lit(1).cast("bigint").alias("occurrences"),
+    )
+    lengths = length_violations(tables, limits).select(
+        F.lit("length").alias("check"), "table_name", "column_name", "row_id",
+        F.col("value_length").cast("string").alias("value"), F.lit(1).cast("bigint").alias("occurrences"),
+    )
+    return keys.unionByName(refs).unionByName(lengths)
+
+
 # -- equivalent SQL (DuckDB) ---------------------------------------------------
 
 KEY_VIOLATIONS_SQL = "\nUNION ALL\n".join(

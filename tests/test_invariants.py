@@ -232,3 +232,13 @@ def test_daily_gold_equals_a_full_build(spark, tiny):
     )
     assert sorted(map(tuple, incremental.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
     assert incremental.count() > 0
+
+
+def test_violations_report_unions_the_three_checks(spark, sf001):
+    from glowmart.operators import quality
+
+    tables = {n: read_input(spark, sf001, n) for n in ("bronze_category", "bronze_product", "bronze_review")}
+    counts = dict(quality.violations(tables).groupBy("check").count().collect())
+    assert counts.get("unique", 0) == quality.key_violations(tables).count()
+    assert counts.get("reference", 0) == quality.orphan_references(tables).count()
+    assert counts.get("length", 0) == quality.length_violations(tables).count()
