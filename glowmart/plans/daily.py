@@ -33,18 +33,23 @@ def dashboard_cards(
     """Write every card for one filter set under ``dashboard/``; return (card, row_count).
 
     Cards: headline, the long breakdown of six dimensions, reviews per
-    platform, and both product rankings.
+    platform, the monthly trend per category, the brand summary, and both
+    product rankings. The passing reviews are written once and every card
+    reads them.
     """
     cats = store.replace(categories, "dashboard_input", "categories")
     prods = store.replace(products, "dashboard_input", "products")
     picked = reports.filtered_fact_reviews(reviews, platform, skin_type, skin_tone, undertone, start, end)
     passing = store.replace(
-        picked.select("product_id", "platform", *reports.BREAKDOWN_DIMENSIONS), "dashboard_input", "reviews"
+        picked.select("product_id", "platform", "review_date", "thumb", *reports.BREAKDOWN_DIMENSIONS),
+        "dashboard_input", "reviews",
     )
     cards = {
         "headline": reports.headline(passing, prods, cats),
         "breakdown": reports.breakdown(passing, prods, cats),
         "platform": reports.reviews_by_platform(passing, prods, cats),
+        "trend": reports.review_trend(passing, prods, cats),
+        "brands": reports.brand_review_summary(passing, prods, cats),
         "top_products": top_products(prods, cats),
         "cheapest_high_rated": cheapest_high_rated(prods, cats),
     }

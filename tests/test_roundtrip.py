@@ -111,7 +111,7 @@ def test_dashboard_cards_equal_the_single_cards(spark, sf001):
     p = E.silver.clean_products(read_input(spark, sf001, "bronze_product"))
     r = E.silver.clean_reviews(read_input(spark, sf001, "bronze_review"))
     counts = dict(daily.dashboard_cards(store, c, p, r, **E.DASHBOARD_FILTERS, **E.DASHBOARD_DATES).collect())
-    assert set(counts) == {"headline", "breakdown", "platform", "top_products", "cheapest_high_rated"}
+    assert set(counts) == {"headline", "breakdown", "platform", "trend", "brands", "top_products", "cheapest_high_rated"}
     pairs = {
         "headline": E.filtered_overview(spark, sf001),
         "breakdown": E.filtered_review_breakdown(spark, sf001),
@@ -122,8 +122,11 @@ def test_dashboard_cards_equal_the_single_cards(spark, sf001):
         written = store.read("dashboard", card)
         assert sorted(map(tuple, written.select(*single.columns).collect()), key=str) == \
             sorted(map(tuple, single.collect()), key=str), card
-    assert store.read("dashboard", "platform").agg(F.sum("reviews")).first()[0] == \
-        E.filtered_overview(spark, sf001).first()["total_reviews"]
+    total = E.filtered_overview(spark, sf001).first()["total_reviews"]
+    assert store.read("dashboard", "platform").agg(F.sum("reviews")).first()[0] == total
+    assert store.read("dashboard", "brands").agg(F.sum("reviews")).first()[0] == total
+    dated = E.filter_reviews(spark, sf001).where("review_date BETWEEN '2024-12-01' AND '2025-02-28'").count()
+    assert store.read("dashboard", "trend").agg(F.sum("reviews")).first()[0] == dated
 
 
 CARD_TEXT = st.lists(
