@@ -55,3 +55,26 @@ def test_ranking_windows_are_partitioned_by_category(spark, sf001):
         text = plan(job(spark, sf001))
         assert "hashpartitioning(category_id" in text, job.__name__
         assert "SinglePartition" not in text, job.__name__
+
+
+READ_ONLY_JOBS = [
+    "category_name_backfill", "product_name_backfill", "parse_review_count", "parse_price",
+    "reviewer_profile", "purchase_channel", "parse_review_date", "review_flags", "surrogate_keys",
+    "high_rated_products", "preview_table", "review_mart", "filter_reviews", "filter_review_dates",
+    "overview", "filtered_overview", "filtered_review_breakdown", "reviews_by_undertone",
+    "reviews_by_skin_tone", "reviews_by_skin_type", "reviews_by_usage_period", "reviews_by_rating",
+    "reviews_by_reviewer_age", "reviews_by_platform", "category_review_summary",
+    "product_review_summary", "brand_review_summary", "review_trend", "top_products_per_category",
+    "cheapest_high_rated_per_category", "approx_overview", "listing_urls", "review_urls",
+    "load_counts", "dedupe_review_history", "load_history", "key_violations",
+    "orphan_references", "length_violations",
+]
+PAGE_JOBS = ["extract_categories", "extract_products", "extract_prices", "attach_prices", "extract_reviews"]
+
+
+def test_every_read_only_job_plans_without_python_or_cartesian_joins(spark, sf001):
+    for name in READ_ONLY_JOBS + PAGE_JOBS:
+        text = plan(getattr(E, name)(spark, sf001))
+        assert not any(node in text for node in BAD_JOINS), name
+        python = [node for node in PYTHON_NODES if node in text]
+        assert python == ([] if name in READ_ONLY_JOBS else ["MapInArrow"]), (name, python)
