@@ -17,6 +17,7 @@ from glowmart.session import builder
 
 
 def jobs() -> dict:
+    """Every job entry point, by name."""
     return {
         name: fn for name, fn in vars(entrypoints).items()
         if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == entrypoints.__name__
@@ -25,6 +26,7 @@ def jobs() -> dict:
 
 
 def main(argv=None) -> None:
+    """Parse the command line, run the job, show or write its result."""
     known = jobs()
     parser = argparse.ArgumentParser(prog="python -m glowmart", description="Run one warehouse job.")
     parser.add_argument("job", choices=sorted(known))

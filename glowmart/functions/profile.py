@@ -32,14 +32,17 @@ def first_label(text, words, default: str = UNKNOWN) -> Column:
 
 
 def skin_type(description) -> Column:
+    """Skin type label (Combination, Dry, Oily, Normal or Unknown) of a profile text."""
     return first_label(clean_description(description), SKIN_TYPES)
 
 
 def skin_tone(description) -> Column:
+    """Skin tone label (Dark, Light, Medium or Unknown) of a profile text."""
     return first_label(clean_description(description), SKIN_TONES)
 
 
 def undertone(description) -> Column:
+    """Undertone label (Neutral, Warm, Cool or Unknown) of a profile text."""
     return first_label(clean_description(description), UNDERTONES)
 
 

@@ -78,6 +78,7 @@ def cascade(children: DataFrame, removed_parents: DataFrame, key: str, parent_ke
 
 
 def keep_ids(df: DataFrame, ids: Iterable[int], col: str) -> DataFrame:
+    """Rows whose ``col`` is one of ``ids``."""
     return df.where(F.col(col).isin(list(ids)))
 
 

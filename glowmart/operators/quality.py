@@ -58,6 +58,7 @@ def duplicate_values(df: DataFrame, table: str, column: str) -> DataFrame:
 
 
 def key_violations(tables: dict[str, DataFrame], unique=UNIQUE_COLUMNS) -> DataFrame:
+    """Repeated values of the declared unique columns, one row per table, column and value."""
     return _union([
         duplicate_values(tables[t], t, c) for t, cols in unique.items() for c in cols
     ])
@@ -90,6 +91,7 @@ def missing_parents(
 
 
 def orphan_references(tables: dict[str, DataFrame], references=REFERENCES) -> DataFrame:
+    """Child rows of every declared reference whose key names no parent."""
     return _union([
         missing_parents(tables[c], c, col, tables[p], pcol) for c, col, p, pcol in references
     ])
@@ -112,6 +114,7 @@ def too_long(df: DataFrame, table: str, limits) -> DataFrame:
 
 
 def length_violations(tables: dict[str, DataFrame], limits=LENGTH_LIMITS) -> DataFrame:
+    """Text values longer than their declared limit, one row per row and column."""
     return _union([too_long(tables[t], t, lim) for t, lim in limits.items()])
 
 

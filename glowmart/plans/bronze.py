@@ -125,6 +125,7 @@ def product_outcome_counts(cards: DataFrame, bronze_category: DataFrame, bronze_
 
 
 def review_outcomes(reviews: DataFrame, bronze_product: DataFrame) -> DataFrame:
+    """Each review card marked 'loaded' (its product URL is stored) or 'unknown_product'."""
     stored = bronze_product.where(F.col("product_url").isNotNull()).select("product_url").distinct()
     return reviews.join(stored.withColumn("_stored", F.lit(True)), "product_url", "left").select(
         "*", F.when(F.col("_stored"), F.lit("loaded")).otherwise(F.lit("unknown_product")).alias("outcome")

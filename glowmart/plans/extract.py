@@ -154,10 +154,12 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def categories_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Category links from single-pass parsed pages."""
     return parsed.where(F.col("kind") == "category").select("page_id", "pos", "category_name", "category_url")
 
 
 def product_cards_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Product cards (complete or not) from single-pass parsed pages."""
     return parsed.where(F.col("kind") == "product").select(
         "page_id", "pos", "page_url", "product_url", "brand_name", "product_name",
         F.col("rating_text").alias("rating"), "reviews", "missing",
@@ -166,6 +168,7 @@ def product_cards_from_parsed(parsed: DataFrame) -> DataFrame:
 
 
 def review_cards_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Review cards (complete or not) from single-pass parsed pages."""
     return parsed.where(F.col("kind") == "review").select(
         "page_id", "pos", "page_url", "reviewer_url", "reviewer_name", "reviewer_age",
         "reviewer_description", F.col("stars").alias("rating"), "thumb", "review_text",
@@ -175,6 +178,7 @@ def review_cards_from_parsed(parsed: DataFrame) -> DataFrame:
 
 
 def prices_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Product-page prices from single-pass parsed pages."""
     return parsed.where(F.col("kind") == "price").select(
         "page_id", "product_url", F.coalesce("price", F.lit(PRICE_NOT_AVAILABLE)).alias("price")
     )
@@ -186,6 +190,7 @@ def split_rejects(cards: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def rejects_from_cards(product_cards: DataFrame, review_cards: DataFrame) -> DataFrame:
+    """Incomplete product and review cards as (kind, page_id, pos, missing)."""
     cols = ["page_id", "pos", "missing"]
     return (
         product_cards.where(F.size("missing") > 0).select(F.lit("product").alias("kind"), *cols)

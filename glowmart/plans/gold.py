@@ -24,14 +24,17 @@ MART_COLUMNS = (
 
 
 def dim_category(categories: DataFrame) -> DataFrame:
+    """Category dimension: id, name, URL."""
     return categories.select("id", "category_name", "category_url")
 
 
 def dim_product(products: DataFrame) -> DataFrame:
+    """Product dimension: id, names, price, URL."""
     return products.select("id", "product_name", "brand_name", "price", "product_url")
 
 
 def dim_review(reviews: DataFrame, keep=()) -> DataFrame:
+    """Review dimension: id, text, stars, date (plus ``keep`` columns)."""
     return reviews.select("id", "review_text", "rating", "review_date", *keep)
 
 

@@ -20,10 +20,12 @@ SILVER_TABLES = ("category_transformed", "product_transformed", "review_transfor
 # -- single-rule projections ------------------------------------------------
 
 def category_name_backfill(bronze_category: DataFrame) -> DataFrame:
+    """id and category name, blanks filled from the URL slug."""
     return bronze_category.select("id", R.category_name("category_name", "category_url").alias("category_name"))
 
 
 def product_name_backfill(bronze_product: DataFrame) -> DataFrame:
+    """id, brand and product name, blanks filled from the URL."""
     return bronze_product.select(
         "id",
         R.brand_name("brand_name", "product_url").alias("brand_name"),
@@ -32,14 +34,17 @@ def product_name_backfill(bronze_product: DataFrame) -> DataFrame:
 
 
 def parse_review_count(bronze_product: DataFrame) -> DataFrame:
+    """id and the displayed review count as a number."""
     return bronze_product.select("id", R.review_count("reviews").alias("reviews"))
 
 
 def parse_price(bronze_product: DataFrame) -> DataFrame:
+    """id and the displayed rupiah price as a whole number."""
     return bronze_product.select("id", R.price("price").alias("price"))
 
 
 def reviewer_profile(bronze_review: DataFrame) -> DataFrame:
+    """id and the skin type, skin tone and undertone labels."""
     d = "reviewer_description"
     return bronze_review.select(
         "id", R.skin_type(d).alias("skin_type"), R.skin_tone(d).alias("skin_tone"),
@@ -48,16 +53,19 @@ def reviewer_profile(bronze_review: DataFrame) -> DataFrame:
 
 
 def purchase_channel(bronze_review: DataFrame) -> DataFrame:
+    """id, canonical shop and sales channel."""
     shop = R.purchase_point("purchase_point")
     return bronze_review.select("id", shop.alias("purchase_point"), R.platform(shop).alias("platform"))
 
 
 def parse_review_date(bronze_review: DataFrame) -> DataFrame:
+    """id and the review date, relative forms counted back from the load day."""
     as_of = F.to_date("created_at")
     return bronze_review.select("id", R.review_date("review_date", as_of).alias("review_date"))
 
 
 def review_flags(bronze_review: DataFrame) -> DataFrame:
+    """id, recommendation as 0/1 and stars with missing read as zero."""
     return bronze_review.select(
         "id", R.thumb_flag("thumb").alias("thumb"), R.review_rating("rating").alias("rating")
     )

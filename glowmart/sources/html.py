@@ -72,6 +72,7 @@ REVIEW_REQUIRED = (
 
 
 class Element:
+    """One element of a parsed page: tag, attributes, class set and children."""
     __slots__ = ("tag", "attrs", "classes", "children")
 
     def __init__(self, tag: str, attrs: dict):
@@ -120,6 +121,7 @@ class _TreeBuilder(HTMLParser):
 
 
 def parse(html: str) -> Element:
+    """The element tree of a page."""
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()
@@ -140,6 +142,7 @@ def descendants(node: Element):
 
 
 def first(node: Element, *classes: str, tag: str | None = None):
+    """First descendant (document order) with all ``classes`` and, if given, the ``tag``."""
     for el in descendants(node):
         if (tag is None or el.tag == tag) and el.has(*classes):
             return el
@@ -276,6 +279,7 @@ def review_cards(root: Element, page_url: str):
 
 
 def first_price(root: Element):
+    """Text of the page's first price element, None without one."""
     return text(first(root, PRICE))
 
 
@@ -304,6 +308,7 @@ def _emit(rows, schema):
 
 
 def category_batches(schema):
+    """Arrow batch function: category links of each page."""
     def run(batches):
         rows = []
         for page_id, url, root in _pages(batches):
@@ -333,14 +338,17 @@ def _card_batches(schema, extract):
 
 
 def product_batches(schema):
+    """Arrow batch function: product cards of each page."""
     return _card_batches(schema, product_cards)
 
 
 def review_batches(schema):
+    """Arrow batch function: review cards of each page."""
     return _card_batches(schema, review_cards)
 
 
 def price_batches(schema):
+    """Arrow batch function: first price of each page."""
     def run(batches):
         for batch in batches:
             cols = batch.to_pydict()
