@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glowmart.llm import contamination, language, packing, quality, toxicity, url_rules
+from glowmart.llm import contamination, language, near_duplicates, packing, quality, toxicity, url_rules
 from glowmart.llm.tables import bounded_sample, fold, read_table, stored
 
 # Labelled rows that a classifier is fitted on, at most.
@@ -89,3 +89,9 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document; the one with the smallest doc_id stays."""
+    groups = near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"))
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
