@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glowmart.llm import contamination, language, near_duplicates, packing, quality, toxicity, url_rules
+from glowmart.llm import contamination, language, near_duplicates, packing, quality, repeats, toxicity, url_rules, warc
 from glowmart.llm.tables import bounded_sample, fold, read_table, stored
+from glowmart.sources.tables import new_run_folder
 
 # Labelled rows that a classifier is fitted on, at most.
 LANGUAGE_FIT_ROWS = 20_000
@@ -57,12 +58,14 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's pieces with their place in training sequences.
+def vocabulary_file() -> str:
+    """The vocabulary, in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+
 
-    The vocabulary file is read from the folder that TOKENIZER_DIR names.
-    """
-    pieces = packing.tokenize(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), SEQUENCE_TOKENS)
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces with their place in training sequences."""
+    pieces = packing.tokenize(read_table(spark, folder, "documents"), vocabulary_file(), SEQUENCE_TOKENS)
     return packing.pack(pieces, SEQUENCE_TOKENS)
 
 
@@ -95,3 +98,21 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document; the one with the smallest doc_id stays."""
     groups = near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"))
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document once passages of 100 bytes that occurred earlier are gone."""
+    found = repeats.without_repeats(read_table(spark, folder, "documents"), carry=["doc_id"])
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What WARC archives of all pages hold, read back from the archives."""
+    index = warc.write_archives(read_table(spark, folder, "pages"), new_run_folder(spark, "warc"))
+    records = warc.read_records(index).withColumn("payload_bytes", F.octet_length("payload").cast("long")).drop("payload", "url")
+    records = stored(records, "warc-records")
+    responses = records.where("record_type = 'response'").groupBy("digest").agg(F.max("payload_bytes").alias("full_bytes"))
+    revisits = records.where("record_type = 'revisit'").join(responses, "digest").withColumn("payload_bytes", F.col("full_bytes"))
+    return records.where("record_type = 'response'").unionByName(revisits.drop("full_bytes")).select(
+        "page_id", "payload_bytes", F.col("digest").alias("payload_digest"), "record_type", "refers_to"
+    )
