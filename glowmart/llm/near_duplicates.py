@@ -35,6 +35,7 @@ PERMUTATIONS = BANDS * BAND_VALUES // 2
 MIN_AGREEMENT = 0.6
 # Sets compared at once; a larger bucket is split into blocks, and all pairs of blocks are compared.
 BLOCK = 1_000
+BLOCK_SHINGLES = 2_000_000
 
 _FACTORS = mix(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64)) | np.uint64(1)
 _ROWS_AT_ONCE = 1 << 14  # shingles hashed at once
@@ -104,32 +105,54 @@ def similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _agreeing(rows: DataFrame) -> DataFrame:
-    """Pairs of ``rows`` with a common ``part`` whose sketches agree enough to be linked.
+def _links_within(rows: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links that join the rows of each ``part`` as all of its links would.
 
-    Of a part with two blocks only pairs across the blocks are taken. Pairs of which both
-    are linked to the hub already are left out.
+    A part has one or two blocks; of two, only pairs across them are compared.
+    Rows already ``linked`` to the hub start out joined. Pairs come in the order
+    of their sketches' agreement, and one that is already joined through others
+    is skipped, so a part yields fewer links than it has rows.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-        for _, group in groupby(rows, key=lambda row: row[0]):
-            group = list(group)  # two blocks at most
-            nodes = np.array([g[1] for g in group])
-            linked = np.array([g[2] for g in group])
-            block = np.array([g[3] for g in group])
-            sketches = np.frombuffer(b"".join(g[4] for g in group), np.uint8).reshape(len(group), -1)
-            across = len(np.unique(block)) > 1
-            for i in np.flatnonzero(~linked):
-                agree = (sketches == sketches[i]).mean(axis=1) >= MIN_AGREEMENT
-                agree &= linked | (np.arange(len(group)) > i)
-                if across:
-                    agree &= block != block[i]
-                found = nodes[agree]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), nodes[i])), pa.array(found)], ["a", "b"])
-
-    dealt = rows.select("part", "node", "linked", "block", "sketch").repartition("part").sortWithinPartitions("part")
-    return dealt.mapInArrow(compare, "a long, b long").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+        for _, group in groupby(_rows(batches), key=lambda row: row[0]):
+            _, nodes, linked, block, sketches, sets = zip(*group)
+            found = _spanning_links(np.array(linked), np.array(block), np.frombuffer(b"".join(sketches), np.uint8).reshape(len(nodes), -1), sets, percent)
+            yield pa.RecordBatch.from_arrays([pa.array([nodes[x[k]] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    dealt = rows.select("part", "node", "linked", "block", "sketch", "shingles").repartition("part").sortWithinPartitions("part")
+    return dealt.mapInArrow(compare, "a long, b long")
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The batches' rows, with the last column's lists as arrays."""
+    for batch in batches:
+        *plain, lists = batch.columns
+        offsets, values = lists.offsets.to_numpy(), lists.values.to_numpy()
+        arrays = (values[a:b].copy() for a, b in zip(offsets, offsets[1:]))
+        yield from zip(*(c.to_pylist() for c in plain), arrays)
+
+
+def _spanning_links(linked: np.ndarray, block: np.ndarray, sketches: np.ndarray, sets: tuple[np.ndarray, ...], percent: int) -> list[tuple[int, int]]:
+    tree = np.arange(len(sets))
+    if linked.any():
+        tree[linked] = np.flatnonzero(linked)[0]
+    across = block.min() != block.max()
+    found = []
+    for i in np.flatnonzero(~linked):
+        agreement = (sketches == sketches[i]).mean(axis=1)
+        wanted = (agreement >= MIN_AGREEMENT) & (linked | (np.arange(len(sets)) > i))
+        if across:
+            wanted &= block != block[i]
+        others = np.flatnonzero(wanted)
+        for j in others[np.argsort(-agreement[others], kind="stable")]:
+            if tree[i] == tree[j]:
+                continue
+            shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+            if 100 * shared >= percent * (len(sets[i]) + len(sets[j]) - shared):
+                tree[tree == tree[j]] = tree[i]
+                found.append((i, j))
+    return found
 
 
 def confirmed_links(docs: DataFrame, signed: DataFrame, percent: int, shingle_words: int) -> DataFrame:
@@ -138,7 +161,7 @@ def confirmed_links(docs: DataFrame, signed: DataFrame, percent: int, shingle_wo
     bands = signed.where("node IS NOT NULL").select("node", F.explode("keys").alias("key"))
     hubs = bands.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("__last")).where("hub < __last").drop("__last")
     members = stored(bands.join(hubs, "key").distinct(), "buckets")
-    sketches = signed.join(members.select("node").distinct(), "node", "left_semi").select("node", "sketch").dropDuplicates(["node"])
+    sketches = signed.join(members.select("node").distinct(), "node", "left_semi").select("node", "sketch", F.col("n_shingles").alias("n")).dropDuplicates(["node"])
     sketches = stored(sketches, "sketches")
     sets = stored(shingle_sets(docs, nodes.join(sketches, "node", "left_semi"), shingle_words), "shingle-sets")
 
@@ -151,20 +174,20 @@ def confirmed_links(docs: DataFrame, signed: DataFrame, percent: int, shingle_wo
     placed = members.join(to_hub.select(F.col("a").alias("node"), F.col("b").alias("hub"), linked.alias("linked"), distance.alias("d")), ["node", "hub"])
     nearest = placed.groupBy("key").agg(F.min(F.when(~F.col("linked"), F.col("d"))).alias("nearest"))
     reach = F.col("nearest") - (1 - percent / 100) - 1e-9
-    still_open = placed.join(nearest.where("nearest IS NOT NULL"), "key").where(~F.col("linked") | (F.col("d") >= reach)).select("key", "node", "linked")
+    still_open = placed.join(nearest.where("nearest IS NOT NULL"), "key").where(~F.col("linked") | (F.col("d") >= reach)).select("key", "node", "linked").join(sketches.select("node", "n"), "node")
     # Buckets of different bands often hold the same sets: one of them is enough.
     shape = still_open.groupBy("key").agg(
-        F.count(F.lit(1)).alias("size"), F.sum(F.xxhash64("node", "linked").cast("decimal(38,0)")).alias("content")
-    ).where("size > 1").groupBy("size", "content").agg(F.min("key").alias("key")).select("key", "size")
-    rows = still_open.join(shape, "key").join(sketches, "node").withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
+        F.count(F.lit(1)).alias("size"), F.sum(F.xxhash64("node", "linked").cast("decimal(38,0)")).alias("content"), F.sum("n").alias("shingles")
+    ).where("size > 1").groupBy("size", "content").agg(F.min("key").alias("key"), F.min("shingles").alias("shingles"))
+    blocks = F.greatest(F.ceil(F.col("size") / BLOCK), F.ceil(F.col("shingles") / BLOCK_SHINGLES)).cast("int")
+    rows = still_open.join(shape.select("key", blocks.alias("blocks")), "key").drop("n").join(sketches.drop("n"), "node")
     rows = rows.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     rows = rows.select("*", other.alias("other")).select(
         F.struct("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")).alias("part"), "node", "linked", "block", "sketch"
     )
-    rows = rows.withColumn("part", F.xxhash64("part"))
-    rest = similarities(_agreeing(rows), sets)
-    return to_hub.where(linked).select("a", "b").unionByName(rest.where(linked).select("a", "b"))
+    rows = rows.withColumn("part", F.xxhash64("part")).join(sets, "node")
+    return to_hub.where(linked).select("a", "b").unionByName(_links_within(rows, percent))
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 75, shingle_words: int = 5) -> DataFrame:
