@@ -10,7 +10,8 @@ same place, so a passage can repeat only where its sample does. Then
 1. samples whose 32-byte name occurs in one document only are unique and drop out;
 2. the rest is ranked by the name of everything around them that a passage through
    the sample can touch: all but the first document of equal rank are copies there;
-3. where one sample has several such surroundings, the passages themselves are ranked.
+3. where one sample has several such surroundings, 64-byte samples inside them are
+   ranked, and of those that several documents share the passages themselves.
 
 Names have 64 bits; all comparisons are between documents, and repeats inside one
 document are found in place.
@@ -29,10 +30,11 @@ from pyspark.sql import types as T
 from glowmart.llm.tables import stored
 from glowmart.operators.joins import BROADCAST_MAX_ROWS
 
-SAMPLE_BYTES = 32
+# Lengths of the strings that are ranked on the way to whole passages.
+SAMPLE_BYTES, RESAMPLE_BYTES = 32, 64
 # Bits of the filter that says which sampled names may occur in several documents: 16 MB at any corpus size.
 FILTER_BITS = 27
-_CHUNK = 1 << 17
+_CHUNK = 1 << 15
 _PLACE = np.uint64((1 << 20) - 1)
 _FIRST = -(1 << 63)
 
@@ -66,6 +68,16 @@ def _smallest(keys: np.ndarray, width: int) -> np.ndarray:
     return keys
 
 
+def _places(name: np.ndarray, width: int) -> np.ndarray:
+    """Where the smallest (if equal, the first) of each ``width`` neighbouring names is."""
+    found = [np.zeros(0, np.int64)]
+    for start in range(0, len(name) - width + 1, 1 << 19):
+        part = name[start : start + (1 << 19) + width - 1]
+        keys = (part & ~_PLACE) | np.arange(len(part), dtype=np.uint64)
+        found.append((_smallest(keys, width) & _PLACE).astype(np.int64) + start)
+    return np.concatenate(found)
+
+
 def samples(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Sampled positions in texts that lie end to end: position, text, name and name of the surroundings.
 
@@ -77,14 +89,14 @@ def samples(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     for start in range(int(offsets[0]), int(offsets[-1]) - length + 1, _CHUNK):
         first = max(int(offsets[0]), start - width)
         name = names(data[first : min(int(offsets[-1]), start + _CHUNK + 2 * length)], SAMPLE_BYTES)
-        keys = (name & ~_PLACE) | np.arange(len(name), dtype=np.uint64)
-        at = (_smallest(keys[start - first :], width)[:_CHUNK] & _PLACE).astype(np.int64)
+        at = _places(name[start - first :], width)[:_CHUNK] + start - first
         # Passages that would run into the next text do not count.
         ends = offsets[np.searchsorted(offsets, start, "right") : np.searchsorted(offsets, start + len(at) + length, "right")]
         crossing = (ends[:, None] - start - np.arange(1, length)).ravel()
         inside = np.ones(len(at), bool)
         inside[crossing[(crossing >= 0) & (crossing < len(at))]] = False
-        at = np.unique(at[inside])
+        at = at[inside]
+        at = at[np.diff(at, prepend=-1) > 0]  # neighbouring passages often share their sample
         text = np.searchsorted(offsets, at + first, "right") - 1
         low = np.maximum(offsets[text] - first, at - width + 1)
         high = np.minimum(offsets[text + 1] - first, at + length)
@@ -114,92 +126,127 @@ def _texts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8), offsets
 
 
-def _slot(name: np.ndarray) -> np.ndarray:
-    return (name >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+def _lists(column: pa.Array) -> tuple[np.ndarray, ...]:
+    """A list column's offsets and the values in the lists, one array per field; NULL lists are empty."""
+    values = column.values
+    fields = [values.field(k) for k in range(values.type.num_fields)] if pa.types.is_struct(values.type) else [values]
+    return column.offsets.to_numpy(), *(f.to_numpy(zero_copy_only=False) for f in fields)
 
 
-def _shared_names(rows: DataFrame, length: int) -> np.ndarray:
-    """A bit per slot of names: whether a sampled name of the slot may occur in several documents."""
+def _covered(low: np.ndarray, high: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` places lie in one of the stretches from ``low`` to before ``high``."""
+    depth = np.bincount(low, minlength=size + 1) - np.bincount(high, minlength=size + 1)
+    return np.cumsum(depth[:size]) > 0
+
+
+def _shared_names(found: DataFrame) -> tuple[np.ndarray, DataFrame]:
+    """Names in ``found`` (name, rank) that occur in several documents.
+
+    Returns a filter with a bit per slot of names, and the exact names with the
+    first document of each.
+    """
+    shared = found.groupBy("name").agg(F.min("rank").alias("first"), F.max("rank").alias("last")).where("first < last")
+    shared = stored(shared.select("name", "first"), "shared-names")
+    slot = f"shiftrightunsigned(name, {64 - FILTER_BITS})"
+    words = shared.groupBy(F.expr(f"shiftright({slot}, 6)").alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, CAST({slot} & 63 AS INT)))").alias("bits"))
+    words = words.toPandas()  # 2 ** (FILTER_BITS - 6) rows at most
+    bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return bits.view(np.uint64), shared
 
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, text, name, _ = samples(*_texts(batch.column(1)), length)
-            order = batch.column(0).to_numpy()[text]
-            yield pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), pa.array(order)], ["name", "rank"])
 
-    found = rows.select("rank", "bytes").mapInArrow(emit, "name long, rank long")
-    shared = found.groupBy("name").agg(F.min("rank").alias("a"), F.max("rank").alias("b")).where("a < b")
-    slot = F.shiftrightunsigned("name", 64 - FILTER_BITS)
-    words = shared.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, CAST(shiftrightunsigned(name, {64 - FILTER_BITS}) & 63 AS INT))")).alias("bits"))
-    found = words.toPandas()  # 2 ** (FILTER_BITS - 6) rows at most
-    out = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    out[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
-    return out.view(np.uint64)
+def _may_be_shared(bits: np.ndarray, name: np.ndarray) -> np.ndarray:
+    slot = (name >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    return (bits[slot >> 6] >> (slot & 63).astype(np.uint64)) & np.uint64(1) == 1
 
 
 def _beside(rows: DataFrame, marks: DataFrame, how: str) -> DataFrame:
     """``rows`` joined with the stored ``marks`` of their texts; marks are broadcast only when they are few and short."""
-    size = marks.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("marks")), F.lit(0))).first()
-    small = size[0] <= BROADCAST_MAX_ROWS and size[1] <= 20 * BROADCAST_MAX_ROWS
+    length = sum(F.coalesce(F.size(c), F.lit(0)) for c in marks.columns if c != "row")
+    n_rows, n_marks = marks.agg(F.count(F.lit(1)), F.coalesce(F.sum(length), F.lit(0))).first()
+    small = n_rows <= BROADCAST_MAX_ROWS and n_marks <= 20 * BROADCAST_MAX_ROWS
     return rows.join(F.broadcast(marks) if small else marks, "row", how)
 
 
-def repeated_passages(rows: DataFrame, length: int) -> DataFrame:
-    """Per ``row`` with repeats from earlier documents: ``marks``, an array of (start, end) in bytes.
-
-    ``rows`` has row (a hash of the document), rank (which document comes first)
-    and bytes.
-    """
-    shared = rows.sparkSession.sparkContext.broadcast(_shared_names(rows, length))
+def _sampled(rows: DataFrame, length: int) -> DataFrame:
+    """Samples that occur in several documents, with the reach of the passages through them."""
     width = length - SAMPLE_BYTES + 1
 
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, text, name, _ = samples(*_texts(batch.column(1)), length)
+            yield pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), pa.array(batch.column(0).to_numpy()[text])], ["name", "rank"])
+
+    bits, _ = _shared_names(rows.select("rank", "bytes").mapInArrow(emit, "name long, rank long"))
+    shared = rows.sparkSession.sparkContext.broadcast(bits)
+
+    def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = _texts(batch.column(2))
-            position, text, name, around = samples(data, offsets, length)
-            slot = _slot(name)
-            keep = (bits[slot >> 6] >> (slot & 63).astype(np.uint64)) & np.uint64(1) == 1
-            position, text, name, around = position[keep], text[keep], name[keep], around[keep]
+            found = samples(data, offsets, length)
+            keep = _may_be_shared(shared.value, found[2])
+            position, text, name, around = (x[keep] for x in found)
             start, end = offsets[text], offsets[text + 1]
             columns = [
                 batch.column(0).to_numpy()[text], batch.column(1).to_numpy()[text], name.view(np.int64), around.view(np.int64),
-                np.maximum(0, position - width + 1 - start), np.minimum(end, position + length) - start,
+                (np.maximum(0, position - width + 1 - start)).astype(np.int32), (np.minimum(end, position + length) - start).astype(np.int32),
             ]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row", "rank", "name", "around", "low", "high"])
 
-    found = stored(rows.select("row", "rank", "bytes").mapInArrow(candidates, "row long, rank long, name long, around long, low long, high long"), "samples")
-    first = found.groupBy("name", "around").agg(F.min("rank").alias("first"))
-    several = first.groupBy("name").agg(F.min("around").alias("x"), F.max("around").alias("y")).where("x < y").select("name", F.lit(True).alias("several"))
-    ranked = found.join(first.join(several, "name", "left"), ["name", "around"])
-    ranked = stored(ranked.where("rank > first OR several").select("row", "low", "high", (F.col("rank") > F.col("first")).alias("copy")), "ranked")
-    mark = F.struct(F.col("low").cast("int").alias("start"), F.col("high").cast("int").alias("end"))
+    return rows.select("row", "rank", "bytes").mapInArrow(again, "row long, rank long, name long, around long, low int, high int")
+
+
+def _passages(rows: DataFrame, length: int, bits=None) -> DataFrame:
+    """The passages inside the ``marks`` of each row that may repeat, but for those known to.
 
-    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Without ``bits``, their samples of ``RESAMPLE_BYTES`` are returned instead;
+    with the filter of those that several documents have, the passages through them.
+    """
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, rank, text, marks in zip(*(c for c in batch.columns)):
-                data = np.frombuffer(text.as_py(), np.uint8)
-                marks = sorted((m["start"], m["end"]) for m in marks.as_py())
-                done, starts, found = 0, [], []
-                for low, high in marks:
-                    low = max(low, done)
-                    if high - low >= length:
-                        found.append(names(data[low:high], length))
-                        starts.append(np.arange(low, high - length + 1))
-                        done = high - length + 1
-                if starts:
-                    name, at = np.concatenate(found), np.concatenate(starts)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(at), row.as_py())), pa.array(np.full(len(at), rank.as_py())), pa.array(name.view(np.int64)), pa.array(at)],
-                        ["row", "rank", "name", "start"],
-                    )
-
-    unclear = stored(ranked.where("NOT copy").groupBy("row").agg(F.collect_set(mark).alias("marks")), "unclear")
-    inside = _beside(rows, unclear, "inner").select("row", "rank", "bytes", "marks").mapInArrow(passages, "row long, rank long, name long, start long")
-    inside = stored(inside, "passages")
+            data, offsets = _texts(batch.column(2))
+            edges, low, high, copy = _lists(batch.column(3))
+            for i, (row, rank) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
+                text = data[offsets[i] : offsets[i + 1]]
+                mine = slice(edges[i], edges[i + 1])
+                first, last, copied = low[mine], high[mine] - length + 1, copy[mine]
+                # A passage starts in a stretch and ends there too. One inside a copied stretch is known to repeat.
+                start = np.flatnonzero(_covered(first[~copied], last[~copied], len(text)) & ~_covered(first[copied], last[copied], len(text)))
+                name = names(text, RESAMPLE_BYTES)
+                place = _places(name, length - RESAMPLE_BYTES + 1)[start]
+                if bits is None:
+                    start = place[np.diff(place, prepend=-1) > 0]
+                    name = name[start]
+                else:
+                    start = start[_may_be_shared(bits.value, name[place])]
+                    name = names(text, length)[start]
+                columns = [pa.array(np.full(len(name), row)), pa.array(np.full(len(name), rank)), pa.array(name.view(np.int64)), pa.array(start.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(columns, ["row", "rank", "name", "start"])
+
+    return rows.select("row", "rank", "bytes", "marks").mapInArrow(emit, "row long, rank long, name long, start int")
+
+
+def repeated_passages(rows: DataFrame, length: int) -> DataFrame:
+    """What repeats from earlier documents, per ``row`` that has any.
+
+    ``rows`` has row (a hash of the document), rank (which document comes first)
+    and bytes. Returns marks, an array of (start, end) of copied stretches, and
+    starts, an array of the places where further copied passages begin.
+    """
+    found = stored(_sampled(rows, length), "samples")
+    first = found.groupBy("name", "around").agg(F.min("rank").alias("first"))
+    several = first.groupBy("name").agg(F.min("around").alias("x"), F.max("around").alias("y")).where("x < y").select("name", F.lit(True).alias("several"))
+    ranked = found.join(first.join(several, "name", "left"), ["name", "around"]).where("rank > first OR several")
+    mark = F.struct(F.col("low").alias("start"), F.col("high").alias("end"), (F.col("rank") > F.col("first")).alias("copy"))
+    marks = stored(ranked.groupBy("row").agg(F.collect_set(mark).alias("marks")), "marks")
+    inside = _beside(rows, marks.where(F.exists("marks", lambda m: ~m["copy"])), "inner")
+    bits, _ = _shared_names(_passages(inside, length).select("name", "rank"))
+    inside = stored(_passages(inside, length, rows.sparkSession.sparkContext.broadcast(bits)), "passages")
     earliest = inside.groupBy("name").agg(F.min("rank").alias("first"), F.max("rank").alias("last")).where("first < last").select("name", "first")
-    again = inside.join(earliest, "name").where("rank > first").select("row", F.col("start").alias("low"), (F.col("start") + length).alias("high"))
-    return ranked.where("copy").select("row", "low", "high").unionByName(again).groupBy("row").agg(F.collect_set(mark).alias("marks"))
+    again = inside.join(earliest, "name").where("rank > first").groupBy("row").agg(F.collect_set("start").alias("starts"))
+    copies = marks.select("row", F.filter("marks", lambda m: m["copy"]).alias("marks")).where(F.size("marks") > 0)
+    return copies.join(again, "row", "full")
 
 
 def without_repeats(docs: DataFrame, length: int = 100, carry: list[str] | None = None) -> DataFrame:
@@ -231,26 +278,26 @@ def without_repeats(docs: DataFrame, length: int = 100, carry: list[str] | None
             same = (np.diff(text[order]) == 0) & (name[order][1:] == name[order][:-1])
             repeating = set(text[order][1:][same].tolist())
             out = []
-            for i, marked in enumerate(batch.column(2)):
+            edges, low, high, _ = _lists(batch.column(2))
+            start_edges, starts = _lists(batch.column(3))
+            for i in range(len(batch)):
                 own = data[offsets[i] : offsets[i + 1]]
-                spans = [(m["start"], m["end"]) for m in marked.as_py() or ()]
+                begins = [low[edges[i] : edges[i + 1]], more := starts[start_edges[i] : start_edges[i + 1]]]
+                ends = [high[edges[i] : edges[i + 1]], more + length]
                 if i in repeating:
                     found = names(own, length)
                     by_name = np.argsort(found, kind="stable")
                     again = by_name[1:][found[by_name][1:] == found[by_name][:-1]]
-                    spans += [(s, s + length) for s in again.tolist()]
-                if not spans:
+                    begins, ends = [*begins, again], [*ends, again + length]
+                begins, ends = np.concatenate(begins).astype(np.int64), np.concatenate(ends).astype(np.int64)
+                if not len(begins):
                     out.append((own.tobytes(), len(own), 0, 0))
                     continue
-                depth = np.zeros(len(own) + 1, np.int64)
-                edges = np.array(spans)
-                np.add.at(depth, edges[:, 0], 1)
-                np.add.at(depth, edges[:, 1], -1)
-                gone = np.cumsum(depth[:-1]) > 0
+                gone = _covered(begins, ends, len(own))
                 out.append((own[~gone].tobytes(), len(own), int(gone.sum()), int(np.count_nonzero(np.diff(gone, prepend=False) & gone))))
             columns = [pa.array(c, t) for c, t in zip(list(zip(*out)) or [()] * 4, (pa.binary(), pa.int64(), pa.int64(), pa.int64()))]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["carried", *added])
 
     fields = [source.schema["carried"], T.StructField("kept", T.BinaryType()), *(T.StructField(c, T.LongType()) for c in added[1:])]
-    rest = _beside(source, marks, "left").select("carried", "bytes", "marks").mapInArrow(cut, T.StructType(fields))
+    rest = _beside(source, marks, "left").select("carried", "bytes", "marks", "starts").mapInArrow(cut, T.StructType(fields))
     return rest.select("carried.*", *added)

@@ -23,7 +23,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     recomputation, and several consumers share one computation.
     """
     path = new_run_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
