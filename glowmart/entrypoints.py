@@ -311,7 +311,7 @@ def load_products(spark: SparkSession, folder: str) -> DataFrame:
     rows = store.replace(bronze.load_products(cards, c, p, bronze.latest(cards, "scraped_at")), "staging", "product_batch")
     store.replace(p, "bronze", "product")
     store.append(rows, "bronze", "product")
-    store.replace(bronze.load_counts(cards, _read(spark, folder, "scraped_reviews"), c, p), "bronze", "load_counts")
+    store.replace(bronze.product_outcome_counts(cards, c, p), "bronze", "load_counts")
     return rows
 
 

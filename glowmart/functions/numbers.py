@@ -10,9 +10,9 @@ COUNT_IN_PARENS = r"\((\d+)\)"
 # Rupiah prefix (with one optional white-space character) and thousands dots.
 RUPIAH_NOISE = r"Rp\.\s?|[.]"
 # What must remain of a price: optional sign and digits, optional padding.
-PLAIN_INTEGER = r"^ *[+-]?[0-9]+ *$"
+PLAIN_INTEGER = r"^ *[+-]?[0-9]+ *\z"
 # A plain decimal number, as the site shows a product score.
-PLAIN_DECIMAL = r"^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+) *$"
+PLAIN_DECIMAL = r"^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+) *\z"
 
 
 def review_count(text) -> Column:

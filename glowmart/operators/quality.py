@@ -104,8 +104,7 @@ def too_long(df: DataFrame, table: str, limits) -> DataFrame:
         for c, n in limits
     ])
     return (
-        df.select(F.col("id").alias("row_id"), F.explode(checks).alias("c"))
-        .where(F.col("c.value_length") > F.col("c.limit"))
+        df.select(F.col("id").alias("row_id"), F.explode(F.filter(checks, lambda c: c["value_length"] > c["limit"])).alias("c"))
         .select(
             F.lit(table).alias("table_name"), "row_id", "c.column_name",
             F.col("c.value_length").cast("int").alias("value_length"),

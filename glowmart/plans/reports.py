@@ -185,12 +185,13 @@ def review_sketches(bronze_review: DataFrame, lg_config_k: int = HLL_LG_K) -> Da
     """Per load time: row count and mergeable distinct-count sketches of products and reviewers.
 
     Sketches of different loads union exactly, so a daily job sketches only
-    its new load and the overview merges the stored sketch rows.
+    its new load and the overview merges the stored sketch rows. Sketches skip
+    empty strings, so names are sketched behind a constant.
     """
     return bronze_review.groupBy(F.col("created_at").alias("load_ts")).agg(
         F.count(F.lit(1)).alias("reviews"),
         F.hll_sketch_agg("product_id", lg_config_k).alias("product_sketch"),
-        F.hll_sketch_agg("reviewer_name", lg_config_k).alias("reviewer_sketch"),
+        F.hll_sketch_agg(F.concat(F.lit("="), "reviewer_name"), lg_config_k).alias("reviewer_sketch"),
     )
 
 

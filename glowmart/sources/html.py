@@ -105,11 +105,15 @@ class _TreeBuilder(HTMLParser):
             self._close_open("p")
         if tag in SELF_CLOSING_SIBLINGS:
             self._close_open(tag)
-        node = Element(tag, {k: ("" if v is None else v) for k, v in attrs})
+        node = Element(tag, {k: ("" if v is None else v) for k, v in reversed(attrs)})
         self.open[-1].children.append(node)
         if tag not in VOID_ELEMENTS:
             self.open.append(node)
 
+    def parse_marked_section(self, i, report=1):
+        """Read a ``<![...`` section as a comment, as browsers do, whatever its keyword."""
+        return self.parse_bogus_comment(i)
+
     def handle_endtag(self, tag):
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
@@ -192,7 +196,11 @@ def text(node: Element | None) -> str | None:
 
 
 def _resolve(base: str, href: str | None) -> str | None:
-    return None if href is None else urljoin(base, href)
+    """The absolute link; one that can't be resolved, such as ``http://[x``, stays as written."""
+    try:
+        return None if href is None else urljoin(base, href)
+    except ValueError:
+        return href
 
 
 def category_links(root: Element, page_url: str):
