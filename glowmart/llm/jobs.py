@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glowmart.llm import contamination, language, near_duplicates, packing, quality, repeats, toxicity, url_rules, warc
+from glowmart.llm import contamination, language, licences, near_duplicates, packing, quality, repeats, toxicity, url_rules, warc
 from glowmart.llm.tables import bounded_sample, fold, read_table, stored
 from glowmart.sources.tables import new_run_folder
 
@@ -77,6 +77,16 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document's notices name: the closest match, its score, and all of them."""
+    found = licences.find_notices(read_table(spark, folder, "documents"))
+    best = F.get("notices", F.lit(0))
+    return found.select(
+        "doc_id", best["licence"].alias("licence"), best["score"].alias("score"),
+        F.array_sort(F.array_distinct(F.transform("notices", lambda n: n["licence"]))).alias("licences"),
+    )
+
+
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's host, path, the URL rule that fits it best and the verdict."""
     pages = read_table(spark, folder, "pages").select("page_id", "url")

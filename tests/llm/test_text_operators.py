@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from glowmart.llm import contamination, graph, language, near_duplicates, packing, quality, repeats, toxicity, url_rules, warc
+from glowmart.llm import contamination, graph, language, licences, near_duplicates, packing, quality, repeats, toxicity, url_rules, warc
 
 SCHEMA = "doc_id long, text string, lang string, n_words long, kept string, row long"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -171,3 +171,34 @@ def test_empty_tables(spark, docs):
     assert contamination.find_items(none, items).count() == 0
     assert contamination.find_items(docs, items).where(F.size("hits") > 0).count() == 0
     assert packing.pack(none.select("doc_id", F.lit(0).alias("piece"), F.lit(1).cast("long").alias("length"))).count() == 0
+
+
+def _pairs(text):
+    words = re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (text or "").lower())
+    return set(zip(words, words[1:]))
+
+
+def test_licence_notices_equal_brute_force(spark):
+    # Notices and prose made up for the test.
+    grant = next(text for licence, text in licences.PASSAGES if licence == "MIT")
+    texts = [
+        "Some prose here.\nReleased under the MIT License.", "LICENSED UNDER THE APACHE LICENSE VERSION 2.0", "Prose. All rights reserved. More prose.",
+        grant.replace(" copy", "\ncopy") + "\n\nOther words follow here.", "Licensed under CC BY-SA 4.0\nLicensed under the MIT License", grant + " one two " * 90,
+        "The cat sat under the tree.", "all", "", None, " \n\n ", "rights reserved " * 50, "é ü. " * 2000,
+    ]
+    docs = spark.createDataFrame([(i, t, "clash", 1) for i, t in [*enumerate(texts), (0, texts[0])]], "doc_id long, text string, licence string, size long")
+    got = licences.find_notices(docs).collect()
+    assert sorted(r.doc_id for r in got) == sorted([*range(len(texts)), 0])
+    known = [(licence, _pairs(text)) for licence, text in licences.known_templates()]
+    cut = {r.doc_id: r.p for r in docs.select("doc_id", licences.passages(F.col("text")).alias("p")).collect()}
+    for row in got:
+        want = []
+        for k, passage in enumerate(cut[row.doc_id]):
+            mine = _pairs(passage)
+            scores = [(-2 * len(mine & pairs) / (len(mine) + len(pairs)), licence, k) for licence, pairs in known]
+            want += [best for best in [min(scores)] if best[0] <= -0.8]
+        assert [(-n.score, n.licence, n.passage) for n in row.notices] == sorted(want), row.doc_id
+    named = {r.doc_id: {n.licence for n in r.notices} for r in got}
+    assert [named[i] for i in range(7)] == [{"MIT"}, {"Apache-2.0"}, {"all-rights-reserved"}, {"MIT"}, {"CC-BY-SA-4.0", "MIT"}, {"MIT"}, set()]
+    assert licences.find_notices(docs.limit(0)).count() == 0
+    assert licences.find_notices(docs, licences.templates(spark).limit(0)).where("size(notices) = 0").count() == len(texts) + 1
