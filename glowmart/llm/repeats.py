@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from glowmart.llm.tables import stored
-from glowmart.operators.joins import BROADCAST_MAX_ROWS
 
 # Lengths of the strings that are ranked on the way to whole passages.
 SAMPLE_BYTES, RESAMPLE_BYTES = 32, 64
@@ -139,33 +138,41 @@ def _covered(low: np.ndarray, high: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(depth[:size]) > 0
 
 
-def _shared_names(found: DataFrame) -> tuple[np.ndarray, DataFrame]:
-    """Names in ``found`` (name, rank) that occur in several documents.
-
-    Returns a filter with a bit per slot of names, and the exact names with the
-    first document of each.
-    """
-    shared = found.groupBy("name").agg(F.min("rank").alias("first"), F.max("rank").alias("last")).where("first < last")
-    shared = stored(shared.select("name", "first"), "shared-names")
-    slot = f"shiftrightunsigned(name, {64 - FILTER_BITS})"
-    words = shared.groupBy(F.expr(f"shiftright({slot}, 6)").alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, CAST({slot} & 63 AS INT)))").alias("bits"))
+def _filter_of(hashes: DataFrame, column: str) -> np.ndarray:
+    """A filter with a bit per slot of 64-bit hashes, set where ``column`` has one."""
+    slot = f"shiftrightunsigned({column}, {64 - FILTER_BITS})"
+    words = hashes.groupBy(F.expr(f"shiftright({slot}, 6)").alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, CAST({slot} & 63 AS INT)))").alias("bits"))
     words = words.toPandas()  # 2 ** (FILTER_BITS - 6) rows at most
     bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    return bits.view(np.uint64), shared
+    return bits.view(np.uint64)
 
 
-def _may_be_shared(bits: np.ndarray, name: np.ndarray) -> np.ndarray:
+def _shared_names(found: DataFrame) -> np.ndarray:
+    """A filter of the names in ``found`` (name, rank) that occur in several documents."""
+    shared = found.groupBy("name").agg(F.min("rank").alias("first"), F.max("rank").alias("last")).where("first < last")
+    return _filter_of(stored(shared.select("name"), "shared-names"), "name")
+
+
+def _may_be_in(bits: np.ndarray, name: np.ndarray) -> np.ndarray:
     slot = (name >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
     return (bits[slot >> 6] >> (slot & 63).astype(np.uint64)) & np.uint64(1) == 1
 
 
-def _beside(rows: DataFrame, marks: DataFrame, how: str) -> DataFrame:
-    """``rows`` joined with the stored ``marks`` of their texts; marks are broadcast only when they are few and short."""
-    length = sum(F.coalesce(F.size(c), F.lit(0)) for c in marks.columns if c != "row")
-    n_rows, n_marks = marks.agg(F.count(F.lit(1)), F.coalesce(F.sum(length), F.lit(0))).first()
-    small = n_rows <= BROADCAST_MAX_ROWS and n_marks <= 20 * BROADCAST_MAX_ROWS
-    return rows.join(F.broadcast(marks) if small else marks, "row", how)
+def _beside(rows: DataFrame, marks: DataFrame, bits, keep: bool = False) -> DataFrame:
+    """``rows`` joined with the ``marks`` of their texts; those that the filter ``bits`` rules out are left out first.
+
+    With ``keep``, a text that passes the filter stays even without marks.
+    """
+    place = rows.columns.index("row")
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = batch.filter(pa.array(_may_be_in(bits.value, batch.column(place).to_numpy().view(np.uint64))))
+            if len(found):
+                yield found
+
+    return rows.mapInArrow(marked, rows.schema).join(marks.hint("shuffle_hash"), "row", "left" if keep else "inner")
 
 
 def _sampled(rows: DataFrame, length: int) -> DataFrame:
@@ -177,14 +184,14 @@ def _sampled(rows: DataFrame, length: int) -> DataFrame:
             _, text, name, _ = samples(*_texts(batch.column(1)), length)
             yield pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), pa.array(batch.column(0).to_numpy()[text])], ["name", "rank"])
 
-    bits, _ = _shared_names(rows.select("rank", "bytes").mapInArrow(emit, "name long, rank long"))
+    bits = _shared_names(rows.select("rank", "bytes").mapInArrow(emit, "name long, rank long"))
     shared = rows.sparkSession.sparkContext.broadcast(bits)
 
     def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = _texts(batch.column(2))
             found = samples(data, offsets, length)
-            keep = _may_be_shared(shared.value, found[2])
+            keep = _may_be_in(shared.value, found[2])
             position, text, name, around = (x[keep] for x in found)
             start, end = offsets[text], offsets[text + 1]
             columns = [
@@ -219,7 +226,7 @@ def _passages(rows: DataFrame, length: int, bits=None) -> DataFrame:
                     start = place[np.diff(place, prepend=-1) > 0]
                     name = name[start]
                 else:
-                    start = start[_may_be_shared(bits.value, name[place])]
+                    start = start[_may_be_in(bits.value, name[place])]
                     name = names(text, length)[start]
                 columns = [pa.array(np.full(len(name), row)), pa.array(np.full(len(name), rank)), pa.array(name.view(np.int64)), pa.array(start.astype(np.int32))]
                 yield pa.RecordBatch.from_arrays(columns, ["row", "rank", "name", "start"])
@@ -240,9 +247,11 @@ def repeated_passages(rows: DataFrame, length: int) -> DataFrame:
     ranked = found.join(first.join(several, "name", "left"), ["name", "around"]).where("rank > first OR several")
     mark = F.struct(F.col("low").alias("start"), F.col("high").alias("end"), (F.col("rank") > F.col("first")).alias("copy"))
     marks = stored(ranked.groupBy("row").agg(F.collect_set(mark).alias("marks")), "marks")
-    inside = _beside(rows, marks.where(F.exists("marks", lambda m: ~m["copy"])), "inner")
-    bits, _ = _shared_names(_passages(inside, length).select("name", "rank"))
-    inside = stored(_passages(inside, length, rows.sparkSession.sparkContext.broadcast(bits)), "passages")
+    edges = marks.where(F.exists("marks", lambda m: ~m["copy"]))
+    context = rows.sparkSession.sparkContext
+    texts = stored(_beside(rows, edges, context.broadcast(_filter_of(edges, "row"))), "marked-texts")
+    bits = _shared_names(_passages(texts, length).select("name", "rank"))
+    inside = stored(_passages(texts, length, context.broadcast(bits)), "passages")
     earliest = inside.groupBy("name").agg(F.min("rank").alias("first"), F.max("rank").alias("last")).where("first < last").select("name", "first")
     again = inside.join(earliest, "name").where("rank > first").groupBy("row").agg(F.collect_set("start").alias("starts"))
     copies = marks.select("row", F.filter("marks", lambda m: m["copy"]).alias("marks")).where(F.size("marks") > 0)
@@ -268,6 +277,7 @@ def without_repeats(docs: DataFrame, length: int = 100, carry: list[str] | None
         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("bytes"),
     )
     marks = stored(repeated_passages(source.select("row", "rank", "bytes"), length), "repeats")
+    bits = docs.sparkSession.sparkContext.broadcast(_filter_of(marks, "row"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -299,5 +309,13 @@ def without_repeats(docs: DataFrame, length: int = 100, carry: list[str] | None
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["carried", *added])
 
     fields = [source.schema["carried"], T.StructField("kept", T.BinaryType()), *(T.StructField(c, T.LongType()) for c in added[1:])]
-    rest = _beside(source, marks, "left").select("carried", "bytes", "marks", "starts").mapInArrow(cut, T.StructType(fields))
-    return rest.select("carried.*", *added)
+
+    def cut_unmarked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = (b.filter(pa.array(~_may_be_in(bits.value, b.column(4).to_numpy().view(np.uint64)))) for b in batches)
+        yield from cut(b for b in rest if len(b))
+
+    columns, no_marks = ["carried", "bytes", "marks", "starts"], {c: F.lit(None).cast(marks.schema[c].dataType) for c in ("marks", "starts")}
+    marked = _beside(source, marks, bits, keep=True).select(*columns).mapInArrow(cut, T.StructType(fields))
+    unmarked = source.withColumns(no_marks).select(*columns, "row").mapInArrow(cut_unmarked, T.StructType(fields))
+    return marked.unionByName(unmarked).select("carried.*", *added)
+
