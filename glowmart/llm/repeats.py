@@ -142,9 +142,9 @@ def _filter_of(hashes: DataFrame, column: str) -> np.ndarray:
     """A filter with a bit per slot of 64-bit hashes, set where ``column`` has one."""
     slot = f"shiftrightunsigned({column}, {64 - FILTER_BITS})"
     words = hashes.groupBy(F.expr(f"shiftright({slot}, 6)").alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, CAST({slot} & 63 AS INT)))").alias("bits"))
-    words = words.toPandas()  # 2 ** (FILTER_BITS - 6) rows at most
+    words = words.toArrow()  # 2 ** (FILTER_BITS - 6) rows at most
     bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
     return bits.view(np.uint64)
 
 
@@ -159,12 +159,12 @@ def _may_be_in(bits: np.ndarray, name: np.ndarray) -> np.ndarray:
     return (bits[slot >> 6] >> (slot & 63).astype(np.uint64)) & np.uint64(1) == 1
 
 
-def _beside(rows: DataFrame, marks: DataFrame, bits, keep: bool = False) -> DataFrame:
-    """``rows`` joined with the ``marks`` of their texts; those that the filter ``bits`` rules out are left out first.
+def _beside(rows: DataFrame, marks: DataFrame, bits, key: str = "row", keep: bool = False) -> DataFrame:
+    """``rows`` joined with the ``marks`` of their ``key``; those that the filter ``bits`` rules out are left out first.
 
-    With ``keep``, a text that passes the filter stays even without marks.
+    With ``keep``, a row that passes the filter stays even without marks.
     """
-    place = rows.columns.index("row")
+    place = rows.columns.index(key)
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,7 +172,7 @@ def _beside(rows: DataFrame, marks: DataFrame, bits, keep: bool = False) -> Data
             if len(found):
                 yield found
 
-    return rows.mapInArrow(marked, rows.schema).join(marks.hint("shuffle_hash"), "row", "left" if keep else "inner")
+    return rows.mapInArrow(marked, rows.schema).join(marks.hint("shuffle_hash"), key, "left" if keep else "inner")
 
 
 def _sampled(rows: DataFrame, length: int) -> DataFrame:
@@ -252,8 +252,9 @@ def repeated_passages(rows: DataFrame, length: int) -> DataFrame:
     texts = stored(_beside(rows, edges, context.broadcast(_filter_of(edges, "row"))), "marked-texts")
     bits = _shared_names(_passages(texts, length).select("name", "rank"))
     inside = stored(_passages(texts, length, context.broadcast(bits)), "passages")
-    earliest = inside.groupBy("name").agg(F.min("rank").alias("first"), F.max("rank").alias("last")).where("first < last").select("name", "first")
-    again = inside.join(earliest, "name").where("rank > first").groupBy("row").agg(F.collect_set("start").alias("starts"))
+    earliest = inside.groupBy("name").agg(F.min("rank").alias("first"), F.max("rank").alias("last")).where("first < last")
+    earliest = stored(earliest.select("name", "first"), "earliest")
+    again = _beside(inside, earliest, context.broadcast(_filter_of(earliest, "name")), key="name").where("rank > first").groupBy("row").agg(F.collect_set("start").alias("starts"))
     copies = marks.select("row", F.filter("marks", lambda m: m["copy"]).alias("marks")).where(F.size("marks") > 0)
     return copies.join(again, "row", "full")
 
