@@ -2,7 +2,7 @@
 
 Operators over a table of documents (``doc_id``, ``text``): language
 identification, near-duplicate groups, removal of repeated passages, benchmark
-decontamination, sequence packing, quality and toxicity scoring, plus WARC
-archives and URL rules for the pages that documents come from. Nothing outside
-this subpackage imports it.
+decontamination, sequence packing, quality and toxicity scoring and licence
+notices, plus WARC archives and URL rules for the pages that documents come from.
+Nothing outside this subpackage imports it.
 """
