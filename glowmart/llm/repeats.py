@@ -10,8 +10,9 @@ same place, so a passage can repeat only where its sample does. Then
 1. samples whose 32-byte name occurs in one document only are unique and drop out;
 2. the rest is ranked by the name of everything around them that a passage through
    the sample can touch: all but the first document of equal rank are copies there;
-3. where one sample has several such surroundings, 64-byte samples inside them are
-   ranked, and of those that several documents share the passages themselves.
+3. where one sample has several such surroundings, its passages are ranked in blocks of
+   neighbours: first by the 64 bytes that a block shares, then, where the surroundings
+   of those still differ, in smaller blocks that share more, down to single passages.
 
 Names have 64 bits; all comparisons are between documents, and repeats inside one
 document are found in place.
@@ -19,7 +20,9 @@ document are found in place.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +61,14 @@ def names(data: np.ndarray, length: int) -> np.ndarray:
     return found
 
 
+def _longer(name: np.ndarray, at: np.ndarray, size: int, length: int) -> np.ndarray:
+    """Names of the ``length`` bytes from ``at`` on, made from the names of ``size`` bytes at every position."""
+    total = name[at]
+    for k in (*range(size, length - size, size), *([length - size] if length > size else [])):
+        total = _joined(total, name[at + k])
+    return total
+
+
 def _smallest(keys: np.ndarray, width: int) -> np.ndarray:
     """The smallest of each ``width`` neighbouring keys."""
     size = 1
@@ -77,6 +88,12 @@ def _places(name: np.ndarray, width: int) -> np.ndarray:
     return np.concatenate(found)
 
 
+def _around(name: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray, size: int, length: int) -> np.ndarray:
+    """Names of the stretches from ``low`` to before ``high`` around samples ``at``; each is under two passages long."""
+    ends = _joined(_longer(name, low, size, length), _longer(name, high - length, size, length))
+    return _joined(ends, ((at - low) * 4096 + high - at).astype(np.uint64))
+
+
 def samples(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Sampled positions in texts that lie end to end: position, text, name and name of the surroundings.
 
@@ -100,15 +117,7 @@ def samples(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
         low = np.maximum(offsets[text] - first, at - width + 1)
         high = np.minimum(offsets[text + 1] - first, at + length)
 
-        def passage(p: np.ndarray) -> np.ndarray:
-            found, size = [name[p], name[p + length - SAMPLE_BYTES]], SAMPLE_BYTES
-            middle = [name[np.minimum(p + k, p + length - SAMPLE_BYTES)] for k in range(size, length - size, size)]
-            total = found[0]
-            for part in (*middle, found[1]):
-                total = _joined(total, part)
-            return total
-
-        around = _joined(_joined(passage(low), passage(high - length)), ((at - low) * 4096 + high - at).astype(np.uint64))
+        around = _around(name, at, low, high, SAMPLE_BYTES, length)
         out.append((at + first, text, name[at], around))
     if not out:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
@@ -203,11 +212,26 @@ def _sampled(rows: DataFrame, length: int) -> DataFrame:
     return rows.select("row", "rank", "bytes").mapInArrow(again, "row long, rank long, name long, around long, low int, high int")
 
 
-def _passages(rows: DataFrame, length: int, bits=None) -> DataFrame:
-    """The passages inside the ``marks`` of each row that may repeat, but for those known to.
+def _blocks(name: np.ndarray, place: np.ndarray, start: np.ndarray, size: int, length: int) -> tuple[np.ndarray, ...]:
+    """Blocks of up to ``size`` neighbouring passages, aligned to their samples, that hold the passages from ``start`` on.
+
+    ``name`` has the names of 64 bytes at every position, ``place`` the sample of
+    each passage. Returns which block each passage is in; and per block the name of
+    the bytes that all its passages share, that of all bytes around them, and where
+    those start and end.
+    """
+    shared = place[start] - (place[start] - start) // size * size
+    begins = np.diff(shared, prepend=-1) != 0
+    at = shared[begins]
+    low, high = np.maximum(0, at - size + 1), np.minimum(len(name) + RESAMPLE_BYTES - 1, at + length)
+    around = _around(name, at, low, high, RESAMPLE_BYTES, length)
+    return np.cumsum(begins) - 1, _longer(name, at, RESAMPLE_BYTES, length - size + 1), around, low, high
+
+
+def _open_blocks(texts: DataFrame, length: int, size: int, larger: int = 0, bits=None) -> DataFrame:
+    """Blocks of ``size`` passages inside the ``marks`` of each text that may repeat; known copies are left out.
 
-    Without ``bits``, their samples of ``RESAMPLE_BYTES`` are returned instead;
-    with the filter of those that several documents have, the passages through them.
+    With ``bits``, a filter of blocks of ``larger`` size (name of the surroundings XOR row), only those inside them.
     """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,48 +239,53 @@ def _passages(rows: DataFrame, length: int, bits=None) -> DataFrame:
             data, offsets = _texts(batch.column(2))
             edges, low, high, copy = _lists(batch.column(3))
             for i, (row, rank) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
-                text = data[offsets[i] : offsets[i + 1]]
-                mine = slice(edges[i], edges[i + 1])
+                text, mine = data[offsets[i] : offsets[i + 1]], slice(edges[i], edges[i + 1])
                 first, last, copied = low[mine], high[mine] - length + 1, copy[mine]
                 # A passage starts in a stretch and ends there too. One inside a copied stretch is known to repeat.
                 start = np.flatnonzero(_covered(first[~copied], last[~copied], len(text)) & ~_covered(first[copied], last[copied], len(text)))
                 name = names(text, RESAMPLE_BYTES)
-                place = _places(name, length - RESAMPLE_BYTES + 1)[start]
-                if bits is None:
-                    start = place[np.diff(place, prepend=-1) > 0]
-                    name = name[start]
-                else:
-                    start = start[_may_be_in(bits.value, name[place])]
-                    name = names(text, length)[start]
-                columns = [pa.array(np.full(len(name), row)), pa.array(np.full(len(name), rank)), pa.array(name.view(np.int64)), pa.array(start.astype(np.int32))]
-                yield pa.RecordBatch.from_arrays(columns, ["row", "rank", "name", "start"])
+                place = _places(name, length - RESAMPLE_BYTES + 1)
+                if bits is not None:
+                    block, _, around, *_ = _blocks(name, place, start, larger, length)
+                    start = start[_may_be_in(bits.value, around ^ np.int64(row).view(np.uint64))[block]]
+                _, shared, around, begin, end = _blocks(name, place, start, size, length)
+                columns = [np.full(len(shared), row), np.full(len(shared), rank), shared.view(np.int64), around.view(np.int64), begin.astype(np.int32), end.astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row", "rank", "name", "around", "low", "high"])
 
-    return rows.select("row", "rank", "bytes", "marks").mapInArrow(emit, "row long, rank long, name long, start int")
+    return texts.select("row", "rank", "bytes", "marks").mapInArrow(emit, "row long, rank long, name long, around long, low int, high int")
+
+
+def _ranked(found: DataFrame) -> DataFrame:
+    """Samples with the ``first`` document that has the same surroundings, if it is another or if the sample has ``several`` surroundings."""
+    first = found.groupBy("name", "around").agg(F.min("rank").alias("first"))
+    several = first.groupBy("name").agg(F.min("around").alias("x"), F.max("around").alias("y")).where("x < y").select("name", F.lit(True).alias("several"))
+    return found.join(first.join(several, "name", "left"), ["name", "around"]).where("rank > first OR several")
 
 
 def repeated_passages(rows: DataFrame, length: int) -> DataFrame:
     """What repeats from earlier documents, per ``row`` that has any.
 
     ``rows`` has row (a hash of the document), rank (which document comes first)
-    and bytes. Returns marks, an array of (start, end) of copied stretches, and
-    starts, an array of the places where further copied passages begin.
+    and bytes. Returns marks and more, two arrays of (start, end) of copied stretches.
     """
-    found = stored(_sampled(rows, length), "samples")
-    first = found.groupBy("name", "around").agg(F.min("rank").alias("first"))
-    several = first.groupBy("name").agg(F.min("around").alias("x"), F.max("around").alias("y")).where("x < y").select("name", F.lit(True).alias("several"))
-    ranked = found.join(first.join(several, "name", "left"), ["name", "around"]).where("rank > first OR several")
+    context = rows.sparkSession.sparkContext
     mark = F.struct(F.col("low").alias("start"), F.col("high").alias("end"), (F.col("rank") > F.col("first")).alias("copy"))
-    marks = stored(ranked.groupBy("row").agg(F.collect_set(mark).alias("marks")), "marks")
+    marks = stored(_ranked(stored(_sampled(rows, length), "samples")).groupBy("row").agg(F.collect_set(mark).alias("marks")), "marks")
     edges = marks.where(F.exists("marks", lambda m: ~m["copy"]))
-    context = rows.sparkSession.sparkContext
     texts = stored(_beside(rows, edges, context.broadcast(_filter_of(edges, "row"))), "marked-texts")
-    bits = _shared_names(_passages(texts, length).select("name", "rank"))
-    inside = stored(_passages(texts, length, context.broadcast(bits)), "passages")
-    earliest = inside.groupBy("name").agg(F.min("rank").alias("first"), F.max("rank").alias("last")).where("first < last")
-    earliest = stored(earliest.select("name", "first"), "earliest")
-    again = _beside(inside, earliest, context.broadcast(_filter_of(earliest, "name")), key="name").where("rank > first").groupBy("row").agg(F.collect_set("start").alias("starts"))
-    copies = marks.select("row", F.filter("marks", lambda m: m["copy"]).alias("marks")).where(F.size("marks") > 0)
-    return copies.join(again, "row", "full")
+
+    width = length - RESAMPLE_BYTES + 1
+    copies, larger, bits = [], 0, None
+    for size in sorted({width, math.isqrt(width), 1}, reverse=True):
+        blocks = _ranked(stored(_open_blocks(texts, length, size, larger, bits), "blocks"))
+        blocks = stored(blocks.select("row", "around", "low", "high", F.expr("rank > first").alias("copy")), "ranked-blocks")
+        copies.append(blocks.where("copy").select("row", F.struct(F.col("low").alias("start"), F.col("high").alias("end")).alias("mark")))
+        if size > 1:
+            differing = blocks.where("NOT copy").select(F.col("around").bitwiseXOR(F.col("row")).alias("block"))
+            larger, bits = size, context.broadcast(_filter_of(differing, "block"))
+    more = reduce(DataFrame.union, copies).groupBy("row").agg(F.collect_set("mark").alias("more"))
+    known = marks.select("row", F.transform(F.filter("marks", lambda m: m["copy"]), lambda m: F.struct(m["start"], m["end"])).alias("marks"))
+    return known.where(F.size("marks") > 0).join(more, "row", "full")
 
 
 def without_repeats(docs: DataFrame, length: int = 100, carry: list[str] | None = None) -> DataFrame:
@@ -289,12 +318,10 @@ def without_repeats(docs: DataFrame, length: int = 100, carry: list[str] | None
             same = (np.diff(text[order]) == 0) & (name[order][1:] == name[order][:-1])
             repeating = set(text[order][1:][same].tolist())
             out = []
-            edges, low, high, _ = _lists(batch.column(2))
-            start_edges, starts = _lists(batch.column(3))
+            copied = [_lists(batch.column(k)) for k in (2, 3)]
             for i in range(len(batch)):
                 own = data[offsets[i] : offsets[i + 1]]
-                begins = [low[edges[i] : edges[i + 1]], more := starts[start_edges[i] : start_edges[i + 1]]]
-                ends = [high[edges[i] : edges[i + 1]], more + length]
+                begins, ends = ([c[k][c[0][i] : c[0][i + 1]] for c in copied] for k in (1, 2))
                 if i in repeating:
                     found = names(own, length)
                     by_name = np.argsort(found, kind="stable")
@@ -315,7 +342,7 @@ def without_repeats(docs: DataFrame, length: int = 100, carry: list[str] | None
         rest = (b.filter(pa.array(~_may_be_in(bits.value, b.column(4).to_numpy().view(np.uint64)))) for b in batches)
         yield from cut(b for b in rest if len(b))
 
-    columns, no_marks = ["carried", "bytes", "marks", "starts"], {c: F.lit(None).cast(marks.schema[c].dataType) for c in ("marks", "starts")}
+    columns, no_marks = ["carried", "bytes", "marks", "more"], {c: F.lit(None).cast(marks.schema[c].dataType) for c in ("marks", "more")}
     marked = _beside(source, marks, bits, keep=True).select(*columns).mapInArrow(cut, T.StructType(fields))
     unmarked = source.withColumns(no_marks).select(*columns, "row").mapInArrow(cut_unmarked, T.StructType(fields))
     return marked.unionByName(unmarked).select("carried.*", *added)
