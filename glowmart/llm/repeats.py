@@ -37,6 +37,8 @@ SAMPLE_BYTES, RESAMPLE_BYTES = 32, 64
 # Bits of the filter that says which sampled names may occur in several documents: 16 MB at any corpus size.
 FILTER_BITS = 27
 _CHUNK = 1 << 15
+# Texts are gone through together up to about so many bytes.
+_TOGETHER = 1 << 18
 _PLACE = np.uint64((1 << 20) - 1)
 _FIRST = -(1 << 63)
 
@@ -212,20 +214,22 @@ def _sampled(rows: DataFrame, length: int) -> DataFrame:
     return rows.select("row", "rank", "bytes").mapInArrow(again, "row long, rank long, name long, around long, low int, high int")
 
 
-def _blocks(name: np.ndarray, place: np.ndarray, start: np.ndarray, size: int, length: int) -> tuple[np.ndarray, ...]:
+def _blocks(name: np.ndarray, place: np.ndarray, start: np.ndarray, limits: np.ndarray, size: int, length: int) -> tuple[np.ndarray, ...]:
     """Blocks of up to ``size`` neighbouring passages, aligned to their samples, that hold the passages from ``start`` on.
 
     ``name`` has the names of 64 bytes at every position, ``place`` the sample of
-    each passage. Returns which block each passage is in; and per block the name of
-    the bytes that all its passages share, that of all bytes around them, and where
+    each passage, and text ``i`` lies between ``limits[i]`` and ``limits[i + 1]``.
+    Returns which block each passage is in; and per block its text, the name of the
+    bytes that all its passages share, that of all bytes around them, and where
     those start and end.
     """
     shared = place[start] - (place[start] - start) // size * size
     begins = np.diff(shared, prepend=-1) != 0
     at = shared[begins]
-    low, high = np.maximum(0, at - size + 1), np.minimum(len(name) + RESAMPLE_BYTES - 1, at + length)
+    text = np.searchsorted(limits, at, "right") - 1
+    low, high = np.maximum(limits[text], at - size + 1), np.minimum(limits[text + 1], at + length)
     around = _around(name, at, low, high, RESAMPLE_BYTES, length)
-    return np.cumsum(begins) - 1, _longer(name, at, RESAMPLE_BYTES, length - size + 1), around, low, high
+    return np.cumsum(begins) - 1, text, _longer(name, at, RESAMPLE_BYTES, length - size + 1), around, low, high
 
 
 def _open_blocks(texts: DataFrame, length: int, size: int, larger: int = 0, bits=None) -> DataFrame:
@@ -236,20 +240,29 @@ def _open_blocks(texts: DataFrame, length: int, size: int, larger: int = 0, bits
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            rows, ranks = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             data, offsets = _texts(batch.column(2))
-            edges, low, high, copy = _lists(batch.column(3))
-            for i, (row, rank) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
-                text, mine = data[offsets[i] : offsets[i + 1]], slice(edges[i], edges[i + 1])
-                first, last, copied = low[mine], high[mine] - length + 1, copy[mine]
+            edges, *marks = _lists(batch.column(3))
+            cuts = np.searchsorted(offsets[:-1], np.arange(offsets[0], offsets[-1], _TOGETHER))
+            cuts = np.unique(np.append(cuts, len(rows)))
+            for i, j in zip(cuts[:-1], cuts[1:]):
+                limits = offsets[i : j + 1] - offsets[i]
+                together = data[offsets[i] : offsets[j]]
+                low, high, copy = (m[edges[i] : edges[j]] for m in marks)
+                shift = np.repeat(limits[:-1], np.diff(edges[i : j + 1]))
+                first, last = low + shift, high + shift - length + 1
                 # A passage starts in a stretch and ends there too. One inside a copied stretch is known to repeat.
-                start = np.flatnonzero(_covered(first[~copied], last[~copied], len(text)) & ~_covered(first[copied], last[copied], len(text)))
-                name = names(text, RESAMPLE_BYTES)
+                start = np.flatnonzero(_covered(first[~copy], last[~copy], len(together)) & ~_covered(first[copy], last[copy], len(together)))
+                name = names(together, RESAMPLE_BYTES)
                 place = _places(name, length - RESAMPLE_BYTES + 1)
                 if bits is not None:
-                    block, _, around, *_ = _blocks(name, place, start, larger, length)
-                    start = start[_may_be_in(bits.value, around ^ np.int64(row).view(np.uint64))[block]]
-                _, shared, around, begin, end = _blocks(name, place, start, size, length)
-                columns = [np.full(len(shared), row), np.full(len(shared), rank), shared.view(np.int64), around.view(np.int64), begin.astype(np.int32), end.astype(np.int32)]
+                    block, text, _, around, *_ = _blocks(name, place, start, limits, larger, length)
+                    start = start[_may_be_in(bits.value, around ^ rows[i:j][text].view(np.uint64))[block]]
+                _, text, shared, around, begin, end = _blocks(name, place, start, limits, size, length)
+                columns = [
+                    rows[i:j][text], ranks[i:j][text], shared.view(np.int64), around.view(np.int64),
+                    (begin - limits[text]).astype(np.int32), (end - limits[text]).astype(np.int32),
+                ]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row", "rank", "name", "around", "low", "high"])
 
     return texts.select("row", "rank", "bytes", "marks").mapInArrow(emit, "row long, rank long, name long, around long, low int, high int")
