@@ -2,18 +2,23 @@
 
 A text's passages are the whole text, its paragraphs and its sentences or lines. A
 passage is a notice when the Dice coefficient of its and a template's sets of
-word bigrams reaches a threshold. Sets too unlike in size cannot reach it, so most
-passages never meet most templates. Everything is a built-in SQL function.
+word bigrams reaches a threshold. To reach it, most bigrams of either set must be in
+the other: a text without any of the templates' rarer bigrams is not even cut into
+passages, and a passage that is mostly other words meets no template. Everything is
+a built-in SQL function.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glowmart.llm.contamination import padded_words
+from glowmart.llm.tables import stored
 from glowmart.operators.joins import sized_broadcast
 
 # Names under which notices cite a licence.
@@ -36,7 +41,12 @@ CONDITIONS = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "N
 CC_KINDS = ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
 CC_VERSIONS = ("3.0", "4.0")
 
-# Opening passages of licences and of the headers that source files carry.
+# Full licence texts, one file each, with the headers that they ask source files to carry.
+TEXTS = Path(__file__).parent / "licence_texts"
+# Their paragraphs and sentences are templates, but for shorter ones: a single line of another licence can be as like those.
+LEAST_WORDS = 19
+
+# Notices of licences without a full text here, and passages often quoted alone.
 PASSAGES = (
     ("all-rights-reserved", "All rights reserved."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
@@ -58,10 +68,17 @@ PASSAGES = (
                 "as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
 )
 
+# Pairs that are looked up in a text before it is taken apart, at most; with more, every text is taken apart.
+MOST_LISTED = 100_000
+
 
 def known_templates() -> Iterator[tuple[str, str]]:
     """Licence and text of every built-in template."""
     yield from PASSAGES
+    for path in sorted(TEXTS.glob("*.txt")):
+        text = path.read_text(encoding="utf-8")
+        parts = dict.fromkeys(part for cut in (r"\n\s*\n", r"\n\s*\n|(?<=[.!?])\s+") for part in re.split(cut, text))
+        yield from ((path.stem, part) for part in parts if len(re.findall(r"\w+", part)) >= LEAST_WORDS)
     for opening in OPENINGS:
         for licence, names in CITED.items():
             yield from ((licence, f"{opening} the {name}") for name in names)
@@ -94,33 +111,50 @@ def with_bigrams(rows: DataFrame) -> DataFrame:
     return rows.withColumn("__words", padded_words(F.col("text"))).withColumn("pairs", F.array_distinct(pairs)).drop("__words")
 
 
+def _any_of(pairs: str, listed: DataFrame) -> tuple[Column, Column]:
+    """Whether the array ``pairs`` has one of the ``listed`` pairs, and how many; both as if all were, when too many are listed."""
+    values = [r.pair for r in listed.select("pair").distinct().limit(MOST_LISTED + 1).collect()]
+    if len(values) > MOST_LISTED:
+        return F.lit(True), F.size(pairs)
+    test = f"p -> p IN ({', '.join(f'{v}L' for v in values) or 'NULL'})"
+    return F.expr(f"exists({pairs}, {test})"), F.expr(f"size(filter({pairs}, {test}))")
+
+
 def find_notices(docs: DataFrame, known: DataFrame | None = None, least: float = 0.8) -> DataFrame:
     """Per document: doc_id and notices, an array of (score, licence, passage), best first.
 
     ``docs`` has doc_id and text; ``known`` licence and text, the built-in templates
     by default. ``passage`` is an index into ``passages(text)``. Each passage counts
-    for the licence it is most like, by a Dice coefficient of ``least`` or more; of
-    equals, for the first by name. Templates of fewer than two words match nothing.
+    for the licence it is most like, by a Dice coefficient of ``least`` or more.
+    Licences share passages: of equals, the one counts that most other passages
+    of the document name alone, then the one with the shortest name (variants add to
+    the name of what they vary), then the first by name. Templates of fewer than two words match nothing.
     NULL and empty texts have no notices; repeated rows are returned each; other columns are ignored.
     """
     known = templates(docs.sparkSession) if known is None else known
+    # Of either set, this share of pairs at least is in the other when the coefficient is reached.
+    share = least / (2 - least) - 1e-9
 
     def fit(size: Column, wanted: Column) -> Column:
         """Whether sets of these sizes can reach the coefficient: the smaller one may lie wholly in the other."""
         return 2 * F.least(size, wanted) / (size + wanted) >= least
 
     wanted = with_bigrams(known.where("licence IS NOT NULL").select("licence", "text").distinct()).where(F.size("pairs") > 0)
-    wanted = wanted.select("licence", F.xxhash64("text").alias("template"), F.size("pairs").alias("wanted"), "pairs")
-    smallest, largest = wanted.agg(F.coalesce(F.min("wanted"), F.lit(1)), F.coalesce(F.max("wanted"), F.lit(1))).first()
-    wanted = wanted.select("licence", "template", "wanted", F.explode("pairs").alias("pair"))
+    wanted = stored(wanted.select("licence", F.xxhash64("text").alias("template"), F.size("pairs").alias("wanted"), F.explode("pairs").alias("pair")), "licence-pairs")
+    # A template that lacks so many of its pairs in a text is not there: one of its rarest must be.
+    uses = wanted.groupBy("pair").agg(F.count(F.lit(1)).alias("uses"))
+    place = F.row_number().over(Window.partitionBy("licence", "template").orderBy("uses", "pair"))
+    rare = wanted.join(uses, "pair").withColumn("place", place).where(F.col("place") <= F.col("wanted") - F.ceil(F.col("wanted") * share) + 1)
+    has_rare, _ = _any_of("pairs", rare)
+    _, n_known = _any_of("pairs", wanted)
 
     # Numbered before they are taken apart: an id made beside the explode would differ between passages.
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    rows = rows.select("row", "doc_id", F.posexplode(passages(F.col("text"))).alias("passage", "text"))
+    rows = with_bigrams(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"))
+    cut = F.when(has_rare, passages(F.col("text"))).otherwise(F.array(F.lit("")))
+    rows = rows.select("row", "doc_id", F.posexplode(cut).alias("passage", "text"))
     sized = with_bigrams(rows).withColumn("size", F.size("pairs"))
-    nearest = F.greatest(F.lit(smallest), F.least(F.lit(largest), F.col("size")))
     # Every document's whole text has one more entry, NULL, so that documents without notices stay.
-    pairs = F.when(fit(F.col("size"), nearest), F.col("pairs")).otherwise(F.array().cast("array<bigint>"))
+    pairs = F.when(n_known >= F.col("size") * share, F.col("pairs")).otherwise(F.array().cast("array<bigint>"))
     pairs = F.when(F.col("passage") == 0, F.array_append(pairs, F.lit(None).cast("bigint"))).otherwise(pairs)
     entries = sized.select("row", "doc_id", "passage", "size", F.explode(pairs).alias("pair"))
     head = docs.sparkSession.createDataFrame([(None, 0, 1, None)], "licence string, template long, wanted int, pair long")
@@ -129,8 +163,17 @@ def find_notices(docs: DataFrame, known: DataFrame | None = None, least: float =
     score = 2 * F.count(F.lit(1)) / (F.col("size") + F.col("wanted"))
     scored = met.groupBy("row", "doc_id", "passage", "size", "licence", "template", "wanted").agg(score.alias("score"))
     scored = scored.where(F.col("licence").isNull() | (F.col("score") >= least))
-    closest = F.min(F.when(F.col("licence").isNotNull(), F.struct((-F.col("score")).alias("score"), "licence")))
-    best = scored.groupBy("row", "doc_id", "passage").agg(closest.alias("best"))
-    notice = F.when(F.col("best").isNotNull(), F.struct(F.col("best.score").alias("score"), F.col("best.licence").alias("licence"), "passage"))
-    found = best.groupBy("row", "doc_id").agg(F.sort_array(F.collect_list(notice)).alias("notices"))
-    return found.select("doc_id", F.transform("notices", lambda n: n.withField("score", -n["score"])).alias("notices"))
+    near = F.when(F.col("licence").isNotNull(), F.struct((-F.col("score")).alias("score"), F.length("licence").alias("length"), "licence"))
+    best = scored.groupBy("row", "doc_id", "passage").agg(F.array_sort(F.collect_set(near)).alias("near"))
+    closest = F.transform(F.filter("near", lambda n: n["score"] == F.col("near")[0]["score"]), lambda n: n["licence"])
+    notice = F.when(F.size("near") > 0, F.struct(F.col("near")[0]["score"].alias("score"), closest.alias("closest"), "passage"))
+    found = best.groupBy("row", "doc_id").agg(F.collect_list(notice).alias("found"))
+    alone = F.flatten(F.transform(F.filter("found", lambda n: F.size(n["closest"]) == 1), lambda n: n["closest"]))
+    found = found.withColumn("alone", alone)
+
+    def named(n: Column) -> Column:
+        uses = F.transform(n["closest"], lambda x: F.struct((-F.size(F.filter("alone", lambda y: y == x))).alias("uses"), F.length(x).alias("length"), x.alias("licence")))
+        return F.struct(n["score"].alias("score"), F.array_min(uses)["licence"].alias("licence"), n["passage"].alias("passage"))
+
+    notices = F.sort_array(F.transform("found", named))
+    return found.select("doc_id", F.transform(notices, lambda n: n.withField("score", -n["score"])).alias("notices"))

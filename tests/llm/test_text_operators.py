@@ -202,3 +202,15 @@ def test_licence_notices_equal_brute_force(spark):
     assert [named[i] for i in range(7)] == [{"MIT"}, {"Apache-2.0"}, {"all-rights-reserved"}, {"MIT"}, {"CC-BY-SA-4.0", "MIT"}, {"MIT"}, set()]
     assert licences.find_notices(docs.limit(0)).count() == 0
     assert licences.find_notices(docs, licences.templates(spark).limit(0)).where("size(notices) = 0").count() == len(texts) + 1
+
+
+def test_licence_texts_and_headers_are_named_as_themselves(spark):
+    header = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by "
+              "the Free Software Foundation, either version 3 of the License, or (at your option) any later version.\n\nThis program is distributed in the hope "
+              "that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. "
+              "See the GNU {}General Public License for more details.")
+    texts = [(path.stem, "Some prose first.\n\n" + path.read_text()) for path in licences.TEXTS.glob("*.txt")]
+    assert {name for name, _ in texts} >= set(licences.CITED)
+    texts += [(name, header.format(kind, kind)) for name, kind in (("GPL-3.0", ""), ("LGPL-3.0", "Lesser "), ("AGPL-3.0", "Affero "))]
+    got = licences.find_notices(spark.createDataFrame(list(enumerate(t for _, t in texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: {n.licence for n in r.notices} for r in got} == {i: {name} for i, (name, _) in enumerate(texts)}
