@@ -44,7 +44,7 @@ CC_VERSIONS = ("3.0", "4.0")
 # Full licence texts, one file each, with the headers that they ask source files to carry.
 TEXTS = Path(__file__).parent / "licence_texts"
 # Their paragraphs and sentences are templates, but for shorter ones: a single line of another licence can be as like those.
-LEAST_WORDS = 19
+LEAST_WORDS = 18
 
 # Notices of licences without a full text here, and passages often quoted alone.
 PASSAGES = (
@@ -62,12 +62,17 @@ PASSAGES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with "
                    "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("LGPL-2.1", "\"Source code\" for a work means the preferred form of the work for making modifications to it."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
                 "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "
                 "as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
 )
 
+# What parts paragraphs: lines without letters or digits, so that comment marks may stand in them.
+BLANK = r"\n[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*\n"
+SENTENCE_END = r"(?<=[.!?])\s+"
+
 # Pairs that are looked up in a text before it is taken apart, at most; with more, every text is taken apart.
 MOST_LISTED = 100_000
 
@@ -77,7 +82,7 @@ def known_templates() -> Iterator[tuple[str, str]]:
     yield from PASSAGES
     for path in sorted(TEXTS.glob("*.txt")):
         text = path.read_text(encoding="utf-8")
-        parts = dict.fromkeys(part for cut in (r"\n\s*\n", r"\n\s*\n|(?<=[.!?])\s+") for part in re.split(cut, text))
+        parts = dict.fromkeys(part for cut in (BLANK, rf"{BLANK}|{SENTENCE_END}") for part in re.split(cut, text))
         yield from ((path.stem, part) for part in parts if len(re.findall(r"\w+", part)) >= LEAST_WORDS)
     for opening in OPENINGS:
         for licence, names in CITED.items():
@@ -95,9 +100,13 @@ def templates(spark: SparkSession) -> DataFrame:
 
 
 def passages(text: Column) -> Column:
-    """The whole text, then its paragraphs, then its sentences and lines, each distinct passage once."""
+    """The whole text, then its paragraphs, then its sentences, then those cut at line breaks too, each distinct passage once.
+
+    Sentences run across line breaks, but not across paragraphs.
+    """
     whole = F.coalesce(text, F.lit(""))
-    return F.array_distinct(F.concat(F.array(whole), F.split(whole, r"\n\s*\n"), F.split(whole, r"\n|(?<=[.!?])\s+")))
+    cuts = (BLANK, rf"{BLANK}|{SENTENCE_END}", rf"\n|{SENTENCE_END}")
+    return F.array_distinct(F.concat(F.array(whole), *(F.split(whole, cut) for cut in cuts)))
 
 
 def with_bigrams(rows: DataFrame) -> DataFrame:

@@ -214,3 +214,17 @@ def test_licence_texts_and_headers_are_named_as_themselves(spark):
     texts += [(name, header.format(kind, kind)) for name, kind in (("GPL-3.0", ""), ("LGPL-3.0", "Lesser "), ("AGPL-3.0", "Affero "))]
     got = licences.find_notices(spark.createDataFrame(list(enumerate(t for _, t in texts)), "doc_id long, text string")).collect()
     assert {r.doc_id: {n.licence for n in r.notices} for r in got} == {i: {name} for i, (name, _) in enumerate(texts)}
+
+
+def test_wrapped_and_commented_notices_are_found(spark):
+    # Notices and prose made up for the test.
+    grant = ["This program is free software: you can redistribute it and/or modify", "it under the terms of the GNU General Public License as published by",
+             "the Free Software Foundation, either version 3 of the License, or", "(at your option) any later version.", "",
+             "This program is distributed in the hope that it will be useful,", "but WITHOUT ANY WARRANTY; without even the implied warranty of",
+             "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the", "GNU General Public License for more details."]
+    texts = ["About us. Licensed under the Apache\nLicense, Version 2.0. See the other pages for all that we have made since we began.",
+             "\n".join(f"# {line}" for line in grant), "/*\n" + "\n".join(f" * {line}" for line in grant) + "\n */\nint main"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: {n.licence for n in r.notices} for r in licences.find_notices(docs).collect()} == {0: {"Apache-2.0"}, 1: {"GPL-3.0"}, 2: {"GPL-3.0"}}
+    cut = {r.doc_id: r.p for r in docs.select("doc_id", licences.passages(F.col("text")).alias("p")).collect()}
+    assert "Licensed under the Apache\nLicense, Version 2.0." in cut[0] and "\n".join(f"# {line}" for line in grant[:4]) in cut[1]
