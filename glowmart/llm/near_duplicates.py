@@ -83,7 +83,7 @@ def with_signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
-    """The full shingle set of each of ``nodes`` (``node``, and a ``doc_id`` that has it)."""
+    """The full shingle set of each of ``nodes`` (``node``, and a ``doc_id`` that has it, or NULL), and maybe of others."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,6 +92,8 @@ def shingle_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataF
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["node", "shingles"])
 
     texts = docs.select("doc_id", "text").join(sized_broadcast(nodes.select("doc_id").distinct()), "doc_id", "left_semi")
+    # No join finds a NULL doc_id: texts of such rows are all read.
+    texts = texts.unionByName(docs.select("doc_id", "text").where("doc_id IS NULL"))
     return texts.select("text").mapInArrow(read, "node long, shingles array<long>").dropDuplicates(["node"])
 
 

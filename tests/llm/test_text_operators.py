@@ -228,3 +228,12 @@ def test_wrapped_and_commented_notices_are_found(spark):
     assert {r.doc_id: {n.licence for n in r.notices} for r in licences.find_notices(docs).collect()} == {0: {"Apache-2.0"}, 1: {"GPL-3.0"}, 2: {"GPL-3.0"}}
     cut = {r.doc_id: r.p for r in docs.select("doc_id", licences.passages(F.col("text")).alias("p")).collect()}
     assert "Licensed under the Apache\nLicense, Version 2.0." in cut[0] and "\n".join(f"# {line}" for line in grant[:4]) in cut[1]
+
+
+def test_near_copies_without_an_id_link_the_others(spark):
+    words = _texts()[0].split(" ")
+    copies = [" ".join([*words[:k], "changed", *words[k + 1:]]) for k in (0, 1, len(words) - 1)]
+    for unnamed in range(3):  # one of the three is the hub of their buckets
+        rows = [(None if k == unnamed else k, text) for k, text in enumerate(copies)]
+        got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert [r.component_id for r in got] == [min(k for k in range(3) if k != unnamed)] * 3
