@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from glowmart.llm import contamination, graph, language, licences, near_duplicates, packing, quality, repeats, toxicity, url_rules, warc
 
 SCHEMA = "doc_id long, text string, lang string, n_words long, kept string, row long"
@@ -237,3 +238,15 @@ def test_near_copies_without_an_id_link_the_others(spark):
         rows = [(None if k == unnamed else k, text) for k, text in enumerate(copies)]
         got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
         assert [r.component_id for r in got] == [min(k for k in range(3) if k != unnamed)] * 3
+
+
+def test_pipeline_keeps_and_drops_single_rows(spark, tmp_path):
+    # Documents and the benchmark item are made up for the test.
+    prose, item = _texts()[:6], "which of these seven words is the odd one out here"
+    spark.createDataFrame([("a", item)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(1, prose[0]), (1, prose[0]), (None, prose[1]), (None, prose[1]), (2, prose[2]), (2, prose[0]), (3, prose[3]), (3, item), (None, item + " now"), (None, prose[4])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for stage in (corpus_pipeline.first_of_near_duplicates, corpus_pipeline.unrepeated_text, corpus_pipeline.uncontaminated):
+        docs = stage(spark, docs, str(tmp_path))
+    assert {(r.doc_id, r.text) for r in docs.collect()} == {(1, prose[0]), (None, prose[1]), (2, prose[2]), (3, prose[3]), (None, prose[4])}
+    assert docs.count() == 5
