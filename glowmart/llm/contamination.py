@@ -32,7 +32,7 @@ def windows(items: DataFrame, size: int) -> DataFrame:
     Columns: window (array of words), item_ids, word, offset (of that word in
     the window). Rare means found in few windows, then long.
     """
-    words = items.where("item_id IS NOT NULL").select("item_id", padded_words(F.col("text")).alias("words")).withColumn("n", F.size("words") - 2).where("n > 0")
+    words = items.select("item_id", padded_words(F.col("text")).alias("words")).withColumn("n", F.size("words") - 2).where("n > 0")
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.col("n") - size + 1))
     found = (
         words.select("item_id", "words", "n", F.explode(starts).alias("at"))
@@ -49,7 +49,8 @@ def find_items(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
     """Per document: doc_id, n_words, hits (array of start and length, in words from 0) and item_ids.
 
     ``docs`` has doc_id and text, ``items`` item_id and text. An item shorter
-    than ``size`` words is one window. NULL and empty texts have no words and no
+    than ``size`` words is one window. An item with a NULL item_id has hits like any
+    other, but is not in item_ids. NULL and empty texts have no words and no
     hits; repeated rows are returned each; other columns are ignored.
     """
     wanted = stored(windows(items, size).withColumn("block", F.monotonically_increasing_id()), "windows")

@@ -240,6 +240,13 @@ def test_near_copies_without_an_id_link_the_others(spark):
         assert [r.component_id for r in got] == [min(k for k in range(3) if k != unnamed)] * 3
 
 
+def test_benchmark_items_without_an_id_count(spark):
+    docs = spark.createDataFrame([(1, "so one two three it is"), (2, "nothing")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "one two three")], "item_id string, text string")
+    got = _unique(contamination.find_items(docs, items).withColumn("n", contamination.n_covered("hits")))
+    assert [(got[i].n, got[i].item_ids) for i in (1, 2)] == [(3, []), (0, [])]
+
+
 def test_pipeline_keeps_and_drops_single_rows(spark, tmp_path):
     # Documents and the benchmark item are made up for the test.
     prose, item = _texts()[:6], "which of these seven words is the odd one out here"
