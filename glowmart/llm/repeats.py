@@ -1,4 +1,4 @@
-"""Passages that already occurred earlier in the corpus, found by prefix doubling.
+"""Passages that already occurred earlier in the corpus, found by names of sampled positions.
 
 Every string of 8, 16, 32, ... bytes gets a name, made from the names of its two
 halves, so equal strings have equal names. Ranking all byte positions by the names
