@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glowmart.llm import contamination, language, licences, near_duplicates, packing, quality, repeats, toxicity, url_rules, warc
+from glowmart.llm import contamination, language, licences, main_text, manifest, near_duplicates, packing, quality, repeats, toxicity, url_rules, warc, whitening
 from glowmart.llm.tables import bounded_sample, fold, read_table, stored
 from glowmart.sources.tables import new_run_folder
 
@@ -19,6 +21,13 @@ TOXICITY_FIT_ROWS = 20_000
 SEQUENCE_TOKENS = 1024
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
+# Steps per unit when embeddings are rounded to whole numbers, the number of the step at 0, the
+# largest entry that is still an embedding's, and how many components are kept.
+EMBEDDING_STEPS = 64
+EMBEDDING_ZERO = 1_000_000
+LARGEST_ENTRY = 2.0**33
+COMPONENTS = 32
+
 # Which pages to take: host, path prefix, verdict.
 URL_RULES = [
     ("org", "/", "allow"),
@@ -126,3 +135,50 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return records.where("record_type = 'response'").unionByName(revisits.drop("full_bytes")).select(
         "page_id", "payload_bytes", F.col("digest").alias("payload_digest"), "record_type", "refers_to"
     )
+
+
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every page and its length."""
+    return main_text.with_main_text(read_table(spark, folder, "pages"), carry=["page_id", "url"])
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding, rounded to whole steps, along the main components of all of them, one row per component.
+
+    ``deviation`` is its exact squared distance from the mean, times the squared
+    number of embeddings; NULL where that exceeds a long.
+    """
+    rows = whitening.usable_vectors(read_table(spark, folder, "embeddings").select("vec_id", "embedding"), "embedding", LARGEST_ENTRY)
+    steps = F.transform("embedding", lambda v: F.floor(EMBEDDING_STEPS * v.cast("double")) + EMBEDDING_ZERO)
+    rows = stored(rows.select("vec_id", steps.alias("steps")), "embedding-steps")
+    model = whitening.fit(rows, "steps", COMPONENTS)
+    whitened = whitening.with_whitened(rows, "steps", model)
+    spread = whitening.moments(whitened, "whitened").covariance - np.eye(len(model.variances))
+
+    sums = F.lit(model.sums.tolist()).cast("array<long>")
+    apart = F.zip_with("steps", sums, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(model.n)), s))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    one = whitened.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return one.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), F.col("at")).alias("explained"),
+        F.lit(float(np.abs(spread).max(initial=0.0))).alias("identity_error"),
+    )
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a hash tree over all of them, and whether a changed text is found out.
+
+    For a fifth of the documents the proof is checked against a copy whose text has been put in lower case.
+    """
+    docs = read_table(spark, folder, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.translate("text", ascii_uppercase, ascii_lowercase)).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", manifest.record_digest(*fields, "text").alias("leaf"), manifest.record_digest(*fields, tampered).alias("checked"))
+    proved = manifest.with_proofs(leaves, "source", "doc_id", "leaf")
+    siblings = F.flatten(F.transform("proof", lambda step: step["siblings"]))
+    folded = proved.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.concat_ws("", siblings), 256).alias("proof_sha256"),
+        manifest.folded_root("checked", "proof").alias("folded_root"),
+    )
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
