@@ -63,7 +63,8 @@ def _numbered(rows: DataFrame) -> DataFrame:
     Rows are sorted over all tasks; only a count per key and task is gathered.
     """
     order = ["key", "place", "leaf"]
-    placed = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Choosing the ranges reads the rows once more: from a table, not by hashing every record again.
+    placed = stored(rows, "manifest-rows").repartitionByRange(*order).sortWithinPartitions(*order)
     placed = stored(placed.withColumn("id", F.monotonically_increasing_id()), "manifest-leaves").withColumn("task", F.shiftright("id", 33))
     counts = placed.groupBy("key", "task").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
     before = W.partitionBy("key").orderBy("task").rowsBetween(W.unboundedPreceding, -1)
