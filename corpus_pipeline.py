@@ -1,9 +1,10 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Every stage takes ``(spark, docs, folder)`` and works on all documents that the one
-before it kept. All but the last return the columns of ``documents`` and an id of
-every row's own, since a doc_id may be NULL or stand in several rows; in between,
-documents are written to the session's shared folder and read again.
+before it kept. All but the last return the columns of ``documents`` and a number of
+every row's own, since a doc_id may be NULL or stand in several rows. The numbers
+ascend with doc_id, NULL first; where one document counts as earlier than another, they
+decide. In between, documents are written to the session's shared folder and read again.
 """
 
 from __future__ import annotations
@@ -18,13 +19,22 @@ from glowmart.operators.joins import sized_broadcast
 # Share of a text's n-grams that its language must know; prose in a learned language has several times as many.
 MIN_LANGUAGE_SHARE = 0.1
 
-# The column with every row's own id.
+# Benchmark items of fewer words, such as "Yes", occur in clean documents too: they drop none.
+MIN_ITEM_WORDS = 5
+
+# The column with every row's own number.
 ROW = "pipeline_row"
 
 
+def _with_numbers(docs: DataFrame) -> DataFrame:
+    """``docs`` with the column ROW, ascending with doc_id. Rows of one doc_id are spread by their texts."""
+    order = ["doc_id", F.xxhash64("text")]
+    return docs.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(ROW, F.monotonically_increasing_id())
+
+
 def _numbered(docs: DataFrame) -> DataFrame:
     """``docs`` with the column ROW, stored if it is new, so that it stays the same."""
-    return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    return docs if ROW in docs.columns else stored(_with_numbers(docs), "numbered")
 
 
 def _by_row(docs: DataFrame) -> DataFrame:
@@ -41,28 +51,21 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts in no language that the labelled documents teach: NULL, without letters, or gibberish."""
     found = language.with_language(docs.select(F.struct(*docs.columns).alias("doc"), "text"), jobs.language_filters(docs), carry=["doc"])
-    return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SHARE)).select("doc.*").withColumn(ROW, F.monotonically_increasing_id())
+    known = found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SHARE)).select("doc.*")
+    return _with_numbers(stored(known, "known-language"))  # sorting reads its input twice
 
 
 def first_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near duplicates, one row of it only."""
     docs = _numbered(docs)
-    groups = near_duplicates.near_duplicate_groups(_by_row(docs)).select("doc_id", "component_id")
-    groups = stored(groups.join(docs.select(F.col(ROW).alias("doc_id"), F.col("doc_id").alias("name")), "doc_id"), "groups")
-    first = F.min(F.struct(F.col("name").isNull().alias("unnamed"), "name", "doc_id"))
-    return _without(docs, groups.join(groups.groupBy("component_id").agg(first.alias("first")).select("first.doc_id"), "doc_id", "left_anti"))
+    groups = near_duplicates.near_duplicate_groups(_by_row(docs))
+    return _without(docs, groups.where("doc_id != component_id"))
 
 
 def unrepeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of 100 bytes that an earlier document has; a document of which no word is left goes.
-
-    Earlier is what has a smaller doc_id, or if some are NULL or not unique, what is stored earlier.
-    """
+    """Cut passages of 100 bytes that an earlier document has; a document of which no word is left goes."""
     docs = _numbered(docs)
-    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
-        left = repeats.without_repeats(docs)
-    else:
-        left = repeats.without_repeats(docs.withColumns({"doc_id": F.col(ROW), "__name": F.col("doc_id")})).withColumn("doc_id", F.col("__name"))
+    left = repeats.without_repeats(docs.withColumns({"doc_id": F.col(ROW), "__name": F.col("doc_id")})).withColumn("doc_id", F.col("__name"))
     # A cut may fall inside a character of several bytes: what is left of it goes too.
     text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")))
     changed = {"text": text} | ({"n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
@@ -70,9 +73,10 @@ def unrepeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that contain ten consecutive words of a benchmark item, or a shorter item as a whole."""
+    """Drop documents that contain ten consecutive words of a benchmark item, or a whole item of MIN_ITEM_WORDS to nine."""
     docs = _numbered(docs)
-    found = contamination.find_items(_by_row(docs), read_table(spark, folder, "benchmark"))
+    items = read_table(spark, folder, "benchmark").where(F.size(contamination.padded_words(F.col("text"))) - 2 >= MIN_ITEM_WORDS)
+    found = contamination.find_items(_by_row(docs), items)
     return _without(docs, found.where(F.size("hits") > 0))
 
 
