@@ -186,8 +186,8 @@ def _beside(rows: DataFrame, marks: DataFrame, bits, key: str = "row", keep: boo
     return rows.mapInArrow(marked, rows.schema).join(marks.hint("shuffle_hash"), key, "left" if keep else "inner")
 
 
-def _sampled(rows: DataFrame, length: int) -> DataFrame:
-    """Samples that occur in several documents, with the reach of the passages through them."""
+def _sampled(rows: DataFrame, length: int, share) -> DataFrame:
+    """Samples that occur in several documents, with the reach of the passages through them; ``share`` broadcasts."""
     width = length - SAMPLE_BYTES + 1
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,7 +196,7 @@ def _sampled(rows: DataFrame, length: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), pa.array(batch.column(0).to_numpy()[text])], ["name", "rank"])
 
     bits = _shared_names(rows.select("rank", "bytes").mapInArrow(emit, "name long, rank long"))
-    shared = rows.sparkSession.sparkContext.broadcast(bits)
+    shared = share(bits)
 
     def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -281,11 +281,16 @@ def repeated_passages(rows: DataFrame, length: int) -> DataFrame:
     ``rows`` has row (a hash of the document), rank (which document comes first)
     and bytes. Returns marks and more, two arrays of (start, end) of copied stretches.
     """
-    context = rows.sparkSession.sparkContext
+    filters = []
+
+    def share(bits: np.ndarray):
+        filters.append(rows.sparkSession.sparkContext.broadcast(bits))
+        return filters[-1]
+
     mark = F.struct(F.col("low").alias("start"), F.col("high").alias("end"), (F.col("rank") > F.col("first")).alias("copy"))
-    marks = stored(_ranked(stored(_sampled(rows, length), "samples")).groupBy("row").agg(F.collect_set(mark).alias("marks")), "marks")
+    marks = stored(_ranked(stored(_sampled(rows, length, share), "samples")).groupBy("row").agg(F.collect_set(mark).alias("marks")), "marks")
     edges = marks.where(F.exists("marks", lambda m: ~m["copy"]))
-    texts = stored(_beside(rows, edges, context.broadcast(_filter_of(edges, "row"))), "marked-texts")
+    texts = stored(_beside(rows, edges, share(_filter_of(edges, "row"))), "marked-texts")
 
     width = length - RESAMPLE_BYTES + 1
     copies, larger, bits = [], 0, None
@@ -295,7 +300,9 @@ def repeated_passages(rows: DataFrame, length: int) -> DataFrame:
         copies.append(blocks.where("copy").select("row", F.struct(F.col("low").alias("start"), F.col("high").alias("end")).alias("mark")))
         if size > 1:
             differing = blocks.where("NOT copy").select(F.col("around").bitwiseXOR(F.col("row")).alias("block"))
-            larger, bits = size, context.broadcast(_filter_of(differing, "block"))
+            larger, bits = size, share(_filter_of(differing, "block"))
+    for used in filters:  # everything that reads them is stored by now
+        used.unpersist()
     more = reduce(DataFrame.union, copies).groupBy("row").agg(F.collect_set("mark").alias("more"))
     known = marks.select("row", F.transform(F.filter("marks", lambda m: m["copy"]), lambda m: F.struct(m["start"], m["end"])).alias("marks"))
     return known.where(F.size("marks") > 0).join(more, "row", "full")
