@@ -2,20 +2,23 @@
 
 ``folder`` holds the raw input tables as ``<name>.parquet`` (bronze_category,
 bronze_product, bronze_review, scraped_products, scraped_reviews,
-crawl_pages). Jobs that write tables write them under a fresh folder below
+crawl_pages, deep_pages, archived_reviews). Further parameters have defaults. Jobs that write tables write them under a fresh folder below
 the session's ``spark.checkpoint.dir`` and return a DataFrame that reads
 the written result; the others return a lazy DataFrame.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glowmart import streaming as S
 from glowmart.functions import surrogate_key
 from glowmart.operators import filters, quality, rankings
-from glowmart.plans import bronze, daily, extract, gold, reports, silver
+from glowmart.plans import bronze, crawl, daily, extract, gold, refresh, reports, sentiment, silver
 from glowmart.plans.cleanup import cascade_delete as _cascade_delete
 from glowmart.sources.tables import TableStore, new_run_folder, read_input
 
@@ -27,7 +30,17 @@ DASHBOARD_FILTERS = {
     "undertone": None,
 }
 DASHBOARD_DATES = {"start": "2024-12-01", "end": "2025-02-28"}
+DASHBOARD_CHOICE = {**DASHBOARD_FILTERS, **DASHBOARD_DATES}
 CASCADE_CATEGORY_IDS = (1, 2)
+# Who is compared side by side unless the caller says otherwise: a name and its filters each.
+AUDIENCES = {
+    "everyone": {},
+    "oily online": {"platform": ["E-commerce"], "skin_type": ["Oily", "Combination"]},
+    "light warm": {"skin_tone": ["Light"], "undertone": ["Warm"]},
+    "dry winter": {"skin_type": ["Dry"], "start": "2024-12-01", "end": "2025-02-28"},
+}
+# Sentiment is learned from reviews posted before this day; later ones show how well it works.
+LEARN_BEFORE = "2024-07-01"
 
 
 def _read(spark, folder, name):
@@ -52,9 +65,9 @@ def _mart(spark, folder):
     return gold.review_mart(r, p, c)
 
 
-def _filtered_reviews(spark, folder):
+def _filtered_reviews(spark, folder, chosen):
     c, p, r = _silver(spark, folder)
-    return c, p, reports.filtered_fact_reviews(r, **DASHBOARD_FILTERS, **DASHBOARD_DATES)
+    return c, p, r.where(filters.passes(chosen))
 
 
 # -- column rules over bronze -------------------------------------------------
@@ -158,14 +171,14 @@ def review_mart(spark: SparkSession, folder: str) -> DataFrame:
     return _mart(spark, folder)
 
 
-def filter_reviews(spark: SparkSession, folder: str) -> DataFrame:
+def filter_reviews(spark: SparkSession, folder: str, chosen: Mapping = DASHBOARD_FILTERS) -> DataFrame:
     """Mart rows of the dashboard's channel and skin-type selection."""
-    return filters.filter_reviews(_mart(spark, folder), **DASHBOARD_FILTERS)
+    return _mart(spark, folder).where(filters.passes(chosen))
 
 
-def filter_review_dates(spark: SparkSession, folder: str) -> DataFrame:
+def filter_review_dates(spark: SparkSession, folder: str, start: str | None = DASHBOARD_DATES["start"], end: str | None = DASHBOARD_DATES["end"]) -> DataFrame:
     """Mart rows of the dashboard's date range."""
-    return filters.filter_dates(_mart(spark, folder), **DASHBOARD_DATES)
+    return _mart(spark, folder).where(filters.passes({"start": start, "end": end}))
 
 
 def overview(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,15 +186,15 @@ def overview(spark: SparkSession, folder: str) -> DataFrame:
     return reports.overview(spark, *_silver(spark, folder))
 
 
-def filtered_overview(spark: SparkSession, folder: str) -> DataFrame:
+def filtered_overview(spark: SparkSession, folder: str, chosen: Mapping = DASHBOARD_CHOICE) -> DataFrame:
     """Fact reviews, products and categories under the dashboard's filters."""
-    c, p, r = _filtered_reviews(spark, folder)
+    c, p, r = _filtered_reviews(spark, folder, chosen)
     return reports.headline(r, p, c)
 
 
-def filtered_review_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+def filtered_review_breakdown(spark: SparkSession, folder: str, chosen: Mapping = DASHBOARD_CHOICE) -> DataFrame:
     """All six breakdown cards under the dashboard's filters, as one long table."""
-    c, p, r = _filtered_reviews(spark, folder)
+    c, p, r = _filtered_reviews(spark, folder, chosen)
     return reports.breakdown(r, p, c)
 
 
@@ -220,6 +233,28 @@ def product_review_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.product_review_summary(r, p, c)
 
 
+def compare_audiences(spark: SparkSession, folder: str, audiences: Mapping[str, Mapping] = AUDIENCES) -> DataFrame:
+    """Each audience's reviews, products, categories, mean stars and share recommending, side by side."""
+    c, p, r = _silver(spark, folder)
+    return reports.compare_audiences(r, p, c, audiences)
+
+
+def review_sentiment(spark: SparkSession, folder: str, learn_before: str = LEARN_BEFORE) -> DataFrame:
+    """How positive every archived review sounds, by a model learned from those posted before ``learn_before``.
+
+    The model and a report on how well it ranks the later reviews are written beside the scores.
+    """
+    archived = _read(spark, folder, "archived_reviews")
+    earlier = F.col("posted_at") < F.lit(learn_before).cast("timestamp_ntz")
+    store = TableStore.fresh(spark, "review_sentiment")
+    model = sentiment.train(archived.where(earlier))
+    if model is not None:
+        model.write().save(store.path("models", "review_sentiment"))
+        model = PipelineModel.load(store.path("models", "review_sentiment"))
+    store.replace(sentiment.ranking_quality(archived.where(~earlier), model), "reports", "sentiment_quality")
+    return store.replace(sentiment.score(archived, model), "gold", "review_sentiment")
+
+
 def brand_review_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per brand: reviewed products, reviews, mean stars, share recommending."""
     c, p, r = _silver(spark, folder)
@@ -283,14 +318,20 @@ def card_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return store.replace(extract.card_rejects(_read(spark, folder, "crawl_pages")), "quarantine", "card_rejects")
 
 
-def listing_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """Listing-page URLs to fetch, one per stored category."""
-    return extract.listing_urls(_read(spark, folder, "bronze_category"))
+def listing_urls(spark: SparkSession, folder: str, max_page: int = 1) -> DataFrame:
+    """Listing-page URLs to fetch, one per stored category and page."""
+    return extract.listing_urls(_read(spark, folder, "bronze_category"), max_page)
+
 
+def review_urls(spark: SparkSession, folder: str, max_page: int = 1) -> DataFrame:
+    """Newest-first review-page URLs to fetch, one per stored product and page."""
+    return extract.review_urls(_read(spark, folder, "bronze_product"), max_page)
 
-def review_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """Newest-first review-page URLs to fetch, one per stored product."""
-    return extract.review_urls(_read(spark, folder, "bronze_product"))
+
+def next_crawl(spark: SparkSession, folder: str, max_page: int = 5) -> DataFrame:
+    """Pages up to number ``max_page`` that no crawl has fetched yet, with failed attempts."""
+    pages = _read(spark, folder, "crawl_pages").unionByName(_read(spark, folder, "deep_pages"))
+    return crawl.next_crawl(_read(spark, folder, "bronze_category"), _read(spark, folder, "bronze_product"), pages, max_page)
 
 
 # -- bronze loads -------------------------------------------------------------------
@@ -315,6 +356,13 @@ def load_products(spark: SparkSession, folder: str) -> DataFrame:
     return rows
 
 
+def refresh_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring stored products' rating, review count and price up to date with the latest crawl; log the changes."""
+    store = TableStore.fresh(spark, "refresh_products")
+    store.replace(_read(spark, folder, "bronze_product"), "bronze", "product")
+    return refresh.refresh_products(store, _read(spark, folder, "scraped_products"))
+
+
 def load_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Append crawled reviews of stored products to bronze; return the new rows."""
     scraped = _read(spark, folder, "scraped_reviews")
@@ -383,9 +431,9 @@ def length_violations(spark: SparkSession, folder: str) -> DataFrame:
     return quality.length_violations(_bronze_tables(spark, folder))
 
 
-def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
-    """Delete categories 1 and 2 with their products and reviews; return the removed rows."""
-    return _cascade_delete(TableStore.fresh(spark, "cascade_delete"), *_bronze(spark, folder), CASCADE_CATEGORY_IDS)
+def cascade_delete(spark: SparkSession, folder: str, category_ids: Sequence[int] = CASCADE_CATEGORY_IDS) -> DataFrame:
+    """Delete the chosen categories with their products and reviews; return the removed rows."""
+    return _cascade_delete(TableStore.fresh(spark, "cascade_delete"), *_bronze(spark, folder), category_ids)
 
 
 # -- streaming ------------------------------------------------------------------------
@@ -434,10 +482,10 @@ def ingest_reviews_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- composed runs ----------------------------------------------------------------------
 
-def dashboard_cards(spark: SparkSession, folder: str) -> DataFrame:
-    """Write every dashboard card for the standard filters; return rows per card."""
+def dashboard_cards(spark: SparkSession, folder: str, chosen: Mapping = DASHBOARD_CHOICE) -> DataFrame:
+    """Write every dashboard card for the chosen filters; return rows per card."""
     store = TableStore.fresh(spark, "dashboard_cards")
-    return daily.dashboard_cards(store, *_silver(spark, folder), **DASHBOARD_FILTERS, **DASHBOARD_DATES)
+    return daily.dashboard_cards(store, *_silver(spark, folder), **filters.checked_filters(chosen))
 
 
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:

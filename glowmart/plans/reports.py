@@ -9,12 +9,12 @@ every known product belongs to exactly one category.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glowmart.operators.filters import filter_dates, filter_reviews
+from glowmart.operators.filters import filter_dates, filter_reviews, passes
 from glowmart.plans.gold import GOLD_CTES, known_products
 from glowmart.plans.silver import SILVER_CTES
 
@@ -103,6 +103,30 @@ def headline(reviews: DataFrame, products: DataFrame, categories: DataFrame) ->
     )
 
 
+def compare_audiences(reviews: DataFrame, products: DataFrame, categories: DataFrame, audiences: Mapping[str, Mapping]) -> DataFrame:
+    """Per audience (a name and its filters): fact reviews, products, categories, mean stars, share recommending.
+
+    Reviews are read once for any number of audiences; each counts in every one whose
+    filters it passes. An audience without reviews has zeros and no means.
+    """
+    names = list(audiences)
+    member_of = F.array_compact(F.array(*[F.when(passes(dict(audiences[name])), F.lit(i)) for i, name in enumerate(names)]).cast("array<int>"))
+    per_product = (
+        reviews.select("product_id", "rating", "thumb", F.explode(member_of).alias("audience_no"))
+        .groupBy("audience_no", "product_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("stars"), F.sum("thumb").alias("ups"))
+    )
+    known = known_products(products, categories).select("product_id", "category_id")
+    found = per_product.join(known, "product_id", "inner").groupBy("audience_no").agg(
+        F.sum("n").alias("reviews"), F.count("product_id").alias("products"), F.countDistinct("category_id").alias("categories"),
+        (F.sum("stars") / F.sum("n")).cast("double").alias("avg_rating"), (F.sum("ups") / F.sum("n")).cast("double").alias("recommend_share"),
+    )
+    listed = reviews.sparkSession.createDataFrame(list(enumerate(names)), "audience_no int, audience string")
+    return listed.join(found, "audience_no", "left").select(
+        "audience", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("reviews", "products", "categories")], "avg_rating", "recommend_share"
+    )
+
+
 def category_review_summary(reviews: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Per category: reviewed products, reviews, mean stars and share recommending."""
     per_product = reviews.groupBy("product_id").agg(
@@ -276,3 +300,14 @@ FROM review_mart WHERE review_date IS NOT NULL GROUP BY 1, 2, 3"""
 
 FILTER_REVIEWS_SQL = GOLD_CTES + f"\nSELECT * FROM review_mart WHERE {DASHBOARD_FILTER_SQL}"
 FILTER_REVIEW_DATES_SQL = GOLD_CTES + f"\nSELECT * FROM review_mart WHERE {DASHBOARD_DATES_SQL}"
+
+COMPARE_AUDIENCES_SQL = GOLD_CTES + """
+SELECT n.audience, count(m.product_id)::BIGINT AS reviews, count(DISTINCT m.product_id)::BIGINT AS products,
+       count(DISTINCT m.category_id)::BIGINT AS categories, avg(m.rating) AS avg_rating, avg(m.thumb) AS recommend_share
+FROM (VALUES ('everyone'), ('oily online'), ('light warm'), ('dry winter')) n(audience)
+LEFT JOIN review_mart m ON CASE n.audience
+  WHEN 'everyone' THEN true
+  WHEN 'oily online' THEN platform = 'E-commerce' AND skin_type IN ('Oily', 'Combination')
+  WHEN 'light warm' THEN skin_tone = 'Light' AND undertone = 'Warm'
+  ELSE skin_type = 'Dry' AND review_date BETWEEN DATE '2024-12-01' AND DATE '2025-02-28' END
+GROUP BY n.audience"""

@@ -65,6 +65,11 @@ SCRAPED_REVIEWS = _schema(
     ("scraped_at", TS),
 )
 CRAWL_PAGES = _schema(("page_id", L), ("url", S), ("fetched_at", TS), ("html", S))
+# Reviews exported from the shop's archive.
+ARCHIVED_REVIEWS = _schema(
+    ("review_id", L), ("product_url", S), ("reviewer_name", S), ("rating", I), ("thumb", S),
+    ("review_text", S), ("posted_at", TS),
+)
 
 INPUT_SCHEMAS = {
     "bronze_category": BRONZE_CATEGORY,
@@ -73,6 +78,8 @@ INPUT_SCHEMAS = {
     "scraped_products": SCRAPED_PRODUCTS,
     "scraped_reviews": SCRAPED_REVIEWS,
     "crawl_pages": CRAWL_PAGES,
+    "deep_pages": CRAWL_PAGES,
+    "archived_reviews": ARCHIVED_REVIEWS,
 }
 
 # Cleaned layer ("silver").

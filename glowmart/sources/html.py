@@ -12,7 +12,8 @@ paragraph, a link or list item closes an open one of its kind, an end tag
 closes the nearest open element of the same name, and an end tag with no
 open match is ignored. Field text
 is every descendant text node (scripts and styles excluded) with entities
-decoded, white-space runs collapsed to one space and the ends trimmed.
+decoded, white-space runs collapsed to one space and the ends trimmed. In review
+cards, line breaks and block edges count as white space too.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ PARAGRAPH_SCOPE = frozenset("applet button caption html marquee object table td
 # Elements that a start tag of the same name closes when one is still open
 # (links and list items never nest in a browser's tree).
 SELF_CLOSING_SIBLINGS = frozenset(("a", "li"))
+# Elements that stand on lines of their own.
+BLOCK_ELEMENTS = CLOSES_PARAGRAPH | frozenset("body caption dd dt html legend optgroup option tbody td tfoot th thead tr".split())
 # Elements whose text is not page text.
 NON_TEXT_ELEMENTS = frozenset(("script", "style", "template"))
 
@@ -62,6 +65,7 @@ INFORMATION = "information-wrapper"
 DESCRIPTION = "profile-description"
 RECOMMEND = "recommend"
 FULL_STAR = "icon-ic_big_star_full"
+MORE_BUTTON = "btn-load-more"
 
 # Required fields in the order a rejected card lists them.
 PRODUCT_REQUIRED = ("product_url", "brand_name", "product_name", "rating", "reviews")
@@ -177,20 +181,27 @@ def first_of_each(node: Element, wanted: dict) -> dict:
     return found
 
 
-def text(node: Element | None) -> str | None:
-    """Normalised text content of ``node``; None when the node is absent."""
+def text(node: Element | None, spaced: bool = False) -> str | None:
+    """Normalised text content of ``node``; None when the node is absent.
+
+    With ``spaced``, line breaks and the edges of block elements are white space, as a reader sees them.
+    """
     if node is None:
         return None
     parts = []
-    stack = [iter(node.children)]
+    stack = [(iter(node.children), "")]
     while stack:
-        for child in stack[-1]:
+        children, edge = stack[-1]
+        for child in children:
             if isinstance(child, str):
                 parts.append(child)
             elif child.tag not in NON_TEXT_ELEMENTS:
-                stack.append(iter(child.children))
+                edge = " " if spaced and (child.tag == "br" or child.tag in BLOCK_ELEMENTS) else ""
+                parts.append(edge)
+                stack.append((iter(child.children), edge))
                 break
         else:
+            parts.append(edge)
             stack.pop()
     return " ".join("".join(parts).split())
 
@@ -249,7 +260,7 @@ def _information(wrapper: Element | None):
     paragraphs = [c for c in wrapper.children if isinstance(c, Element) and c.tag == "p"]
     values = []
     for p in paragraphs[:2]:
-        values.append(text(first(p, tag="b")))
+        values.append(text(first(p, tag="b"), spaced=True))
     values += [None] * (2 - len(values))
     return values[0], values[1]
 
@@ -273,11 +284,11 @@ def review_cards(root: Element, page_url: str):
         link = found["link"]
         rec = {"reviewer_url": _resolve(page_url, None if link is None else link.attrs.get("href"))}
         for field, _ in REVIEW_TEXT_FIELDS:
-            rec[field] = text(found[field])
+            rec[field] = text(found[field], spaced=True)
         rec["usage_period"], rec["purchase_point"] = _information(found["information"])
-        rec["reviewer_description"] = text(found["reviewer_description"])
+        rec["reviewer_description"] = text(found["reviewer_description"], spaced=True)
         rec["rating"] = sum(1 for el in descendants(card) if FULL_STAR in el.classes)
-        recommend = text(found["recommend"])
+        recommend = text(found["recommend"], spaced=True)
         rec["thumb"] = None if recommend is None else (
             "thumb_up" if "recommends" in recommend else "thumb_down"
         )
@@ -368,6 +379,16 @@ def price_batches(schema):
     return run
 
 
+def marker_batches(schema):
+    """Arrow batch function: whether each page has an element of the class named in its ``marker``, as 0 or 1."""
+    def run(batches):
+        for batch in batches:
+            cols = batch.to_pydict()
+            found = [int(first(parse(h), marker) is not None) for h, marker in zip(cols["html"], cols["marker"])]
+            yield pa.RecordBatch.from_pydict({"url": cols["url"], "more": found}, schema=schema)
+    return run
+
+
 PAGE_MARKERS = (CATEGORY_COLUMN, PRODUCT_CARD, REVIEW_CARD)
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from glowmart import entrypoints as E
 from glowmart.operators import filters, quality, rankings
-from glowmart.plans import bronze, cleanup, extract, gold, reports, silver
+from glowmart.plans import bronze, cleanup, crawl, extract, gold, refresh, reports, silver
 from glowmart.streaming import reviews as stream
 from tests.helpers import assert_same_rows, duck
 
@@ -52,6 +52,9 @@ CASES = {
     "key_violations": (E.key_violations, quality.KEY_VIOLATIONS_SQL),
     "orphan_references": (E.orphan_references, quality.ORPHAN_REFERENCES_SQL),
     "length_violations": (E.length_violations, quality.LENGTH_VIOLATIONS_SQL),
+    "next_crawl": (E.next_crawl, crawl.NEXT_CRAWL_SQL),
+    "refresh_products": (E.refresh_products, refresh.REFRESH_PRODUCTS_SQL),
+    "compare_audiences": (E.compare_audiences, reports.COMPARE_AUDIENCES_SQL),
     "cascade_delete": (E.cascade_delete, cleanup.CASCADE_DELETE_SQL),
     "review_trend": (E.review_trend, reports.REVIEW_TREND_SQL),
     "brand_review_summary": (E.brand_review_summary, reports.BRAND_REVIEW_SUMMARY_SQL),

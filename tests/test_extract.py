@@ -135,7 +135,7 @@ def test_review_cards(pages):
     ana = got[0]
     assert ana["product_url"] == f"{SITE}/products/care/toner/acme/rose-mist"
     assert ana["reviewer_url"] == f"{SITE}/user/ana"
-    assert (ana["rating"], ana["thumb"], ana["review_text"]) == (2, "thumb_up", "Light & freshwould buy")
+    assert (ana["rating"], ana["thumb"], ana["review_text"]) == (2, "thumb_up", "Light & fresh would buy")
     assert (ana["usage_period"], ana["purchase_point"], ana["reviewer_description"]) == ("1 month", "Shopee", "Oily, Medium Light, Warm")
     bo = got[1]
     assert (bo["rating"], bo["thumb"], bo["review_text"], bo["reviewer_description"]) == (0, "thumb_down", "", None)
@@ -233,3 +233,14 @@ def test_extraction_does_not_depend_on_partitioning(spark, sf001):
         a = sorted(map(tuple, extractor(pages).collect()), key=str)
         b = sorted(map(tuple, extractor(pages.repartition(13, "url")).collect()), key=str)
         assert a == b, extractor.__name__
+
+
+def test_review_texts_part_words_where_a_reader_sees_a_break(spark):
+    card = ("<div class='review-card'><a class='card-profile-wrapper' href='/u'><p class='profile-username'>A<i>n</i>a</p><p class='profile-age'>20</p></a>"
+            "<div class='text-content'><p>so fresh<br><br>would</p><div>buy</div>ag<b>ain</b><ul><li>one<li>two</ul></div><p class='review-date'>1 day<br>ago</p>"
+            "<div class='information-wrapper'><p>Used<b>1<br/>week</b></p><p>From<b>Shop<span>ee</span></b></p></div></div>")
+    pages = spark.createDataFrame([(1, SITE + "/p?page=1", WHEN, card)], CRAWL_PAGES)
+    for cards in (X.extract_reviews(pages), X.review_cards_from_parsed(X.parse_pages(pages))):
+        row = cards.first()
+        assert row.review_text == "so fresh would buy again one two"
+        assert (row.reviewer_name, row.review_date, row.usage_period, row.purchase_point) == ("Ana", "1 day ago", "1 week", "Shopee")
