@@ -461,7 +461,8 @@ def stream_review_counts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_dedupe_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Run the review-card stream to its end; return the first copy of each review."""
     run = new_run_folder(spark, "stream_dedupe_reviews")
-    query = S.start_dedupe_reviews(S.review_card_stream(spark, _card_source(folder)), f"{run}/sink", f"{run}/checkpoint")
+    cards = S.review_card_stream(S.disk_backed(spark), _card_source(folder))
+    query = S.start_dedupe_reviews(cards, f"{run}/sink", f"{run}/checkpoint")
     _run_to_end(query)
     return S.read_first_copies(spark, f"{run}/sink")
 
@@ -470,14 +471,8 @@ def ingest_reviews_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Run the review-card stream to its end; return the cleaned reviews of stored products."""
     run = new_run_folder(spark, "ingest_reviews_stream")
     cards = S.review_card_stream(spark, _card_source(folder))
-    products = _read(spark, folder, "bronze_product")
-    hot = S.hot_product_urls(_read(spark, folder, "bronze_review"), products)
-    query = S.start_ingest_reviews(cards, products, f"{run}/sink", f"{run}/checkpoint", hot_urls=hot)
-    _run_to_end(query)
-    skips = S.skipped_counts(query)
-    if skips:
-        spark.createDataFrame(skips).write.mode("overwrite").parquet(f"{run}/skipped")
-    return spark.read.parquet(f"{run}/sink")
+    _run_to_end(S.start_ingest_reviews(cards, _read(spark, folder, "bronze_product"), f"{run}/sink", f"{run}/checkpoint"))
+    return S.read_ingested(spark, f"{run}/sink")
 
 
 # -- composed runs ----------------------------------------------------------------------

@@ -1,10 +1,11 @@
 """Structured Streaming jobs over arriving review cards."""
 
 from glowmart.streaming.reviews import (
-    cleaned_stream_reviews,
+    cleaned_reviews,
+    disk_backed,
     earliest_copies,
-    hot_product_urls,
     read_first_copies,
+    read_ingested,
     read_review_counts,
     review_card_stream,
     review_counts,
@@ -15,7 +16,7 @@ from glowmart.streaming.reviews import (
 )
 
 __all__ = [
-    "cleaned_stream_reviews", "earliest_copies", "hot_product_urls", "read_first_copies", "read_review_counts",
+    "cleaned_reviews", "disk_backed", "earliest_copies", "read_first_copies", "read_ingested", "read_review_counts",
     "review_card_stream", "review_counts", "skipped_counts", "start_dedupe_reviews",
     "start_ingest_reviews", "start_review_counts",
 ]

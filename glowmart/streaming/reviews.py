@@ -2,9 +2,8 @@
 
 Sources are file directories of extracted cards read with their declared
 schema. State (running counts, seen review identities) lives in Spark's
-checkpointed state store; sinks are written either by the exactly-once
-file sink or per micro-batch into ``batch_id=<n>`` folders that a replayed
-batch overwrites, so a restart from the checkpoint never doubles a row.
+checkpointed state store; sinks are written per micro-batch into
+``batch_id=<n>`` folders that a replayed batch overwrites, so a restart from the checkpoint never doubles a row.
 No watermark is set: late cards are counted on their own day, never dropped.
 """
 
@@ -16,19 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from glowmart import functions as R
 from glowmart.operators.dedupe import keep_first
-from glowmart.operators.joins import HOT_KEYS, lowest_id_per, resolve_product, salted_join, top_keys
+from glowmart.operators.joins import BROADCAST_MAX_ROWS, lowest_id_per, salted_join, top_keys
 from glowmart.plans.silver import CANONICAL_SHOP_SQL, CHANNEL_SQL, review_cleaning_cte
 from glowmart.schemas import SCRAPED_REVIEWS
 from glowmart.sources.tables import scratch_root
 
 STREAM_IDENTITY = ("product_url", "reviewer_name", "review_text")
 SCRAPED_REVIEW_COLUMNS = tuple(f.name for f in SCRAPED_REVIEWS.fields)
-COUNT_COLUMNS = ("scrape_day", "platform", "reviews")
-INGESTED_COLUMNS = (
-    "product_id", "reviewer_name", "reviewer_age", "rating", "thumb", "review_text",
-    "skin_type", "skin_tone", "undertone", "usage_period", "purchase_point", "platform",
-    "review_date", "page_id", "pos", "scraped_at",
-)
 
 
 def review_card_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -85,24 +78,38 @@ def read_review_counts(spark: SparkSession, sink: str) -> DataFrame:
 
 # -- first copy of each review --------------------------------------------------------
 
+def disk_backed(spark: SparkSession) -> SparkSession:
+    """A session of the same application whose streams keep their state on disk instead of in the heap."""
+    session = spark.newSession()
+    session.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
+    return session
+
+
 def earliest_copies(cards: DataFrame) -> DataFrame:
-    """Streaming aggregation: per review identity, its earliest copy so far.
+    """Streaming aggregation: identities whose earliest copy is new or has changed, with that copy.
 
     Earliest means smallest (scraped_at, page_id, pos), so the answer does
-    not depend on the order in which copies arrive.
+    not depend on the order in which copies arrive. Each copy carries the time of
+    the batch that brought it, which a replayed batch repeats; of equal copies the
+    first to arrive is kept. An earliest copy that came with another batch is not news.
     """
     order = ["scraped_at", "page_id", "pos"]
     rest = [c for c in SCRAPED_REVIEW_COLUMNS if c not in STREAM_IDENTITY and c not in order]
     return (
-        cards.groupBy(*STREAM_IDENTITY)
-        .agg(F.min(F.struct(*order, *rest)).alias("first"))
+        cards.withColumn("arrived", F.current_timestamp())
+        .groupBy(*STREAM_IDENTITY)
+        .agg(F.min(F.struct(*order, "arrived", *rest)).alias("first"))
+        .where(F.col("first.arrived") == F.current_timestamp())
         .select(*STREAM_IDENTITY, "first.*")
         .select(*SCRAPED_REVIEW_COLUMNS)
     )
 
 
 def start_dedupe_reviews(cards: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Seen identities live in checkpointed state; batches write the current first copy."""
+    """Seen identities live in checkpointed state; batches write only first copies that are new or earlier."""
     return _start(earliest_copies(cards), sink, checkpoint, "update", available_now)
 
 
@@ -114,40 +121,11 @@ def read_first_copies(spark: SparkSession, sink: str) -> DataFrame:
 
 # -- cleaned reviews of stored products ---------------------------------------------
 
-def hot_product_urls(bronze_review: DataFrame, bronze_product: DataFrame, n: int = HOT_KEYS) -> DataFrame:
-    """URLs of the ``n`` stored products with the most stored reviews, materialised once.
-
-    Checkpointed to the session's shared checkpoint folder so micro-batches
-    reuse it instead of re-aggregating the review history.
-    """
-    scratch_root(bronze_review.sparkSession)
-    ids = top_keys(bronze_review, "product_id", n)
-    urls = bronze_product.select(F.col("id").alias("product_id"), "product_url").join(ids, "product_id", "left_semi")
-    return urls.select("product_url").where(F.col("product_url").isNotNull()).distinct().checkpoint(eager=True)
-
-
-def cleaned_stream_reviews(cards: DataFrame, bronze_product: DataFrame, hot_urls: DataFrame | None = None) -> DataFrame:
-    """Cards joined to stored product ids (stream-static) and cleaned as silver reviews.
-
-    Adaptive skew splitting cannot be relied on inside micro-batches (it is
-    off for stateful queries, and each small batch is planned on its own), so
-    when ``hot_urls`` is given the rows of those products are salted over
-    many tasks. Rows of unknown products are counted in the ``ingest`` observed
-    metric and skipped.
-    """
-    stored = lowest_id_per(bronze_product, "product_url", out="product_id")
-    if hot_urls is None:
-        joined = resolve_product(cards, bronze_product, how="left")
-    else:
-        joined = salted_join(cards, stored, "product_url", hot_urls, how="left", salt_columns=["page_id", "pos", "scraped_at"])
-    joined = joined.observe(
-        "ingest",
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("product_id").isNull()).alias("skipped_unknown_product"),
-    )
+def cleaned_reviews(cards: DataFrame) -> DataFrame:
+    """Cards that have a ``product_id``, cleaned as silver reviews."""
     d = "reviewer_description"
     shop = R.purchase_point("purchase_point")
-    return joined.where(F.col("product_id").isNotNull()).select(
+    return cards.select(
         "product_id", "reviewer_name", "reviewer_age",
         R.review_rating("rating").alias("rating"),
         R.thumb_flag("thumb").alias("thumb"),
@@ -164,33 +142,43 @@ def cleaned_stream_reviews(cards: DataFrame, bronze_product: DataFrame, hot_urls
 
 
 def start_ingest_reviews(
-    cards: DataFrame,
-    bronze_product: DataFrame,
-    sink: str,
-    checkpoint: str,
-    available_now: bool = True,
-    hot_urls: DataFrame | None = None,
+    cards: DataFrame, bronze_product: DataFrame, sink: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Append cleaned reviews to a Parquet sink with exactly-once file commits."""
-    writer = (
-        cleaned_stream_reviews(cards, bronze_product, hot_urls)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-    )
+    """Append the cleaned reviews of stored products to ``sink``, and count what each batch read and skipped.
+
+    A batch writes its rows to ``reviews/batch_id=N`` and its counts to ``counts/batch_id=N``;
+    after a failure it replaces both, so neither is ever lost or doubled. Product ids are
+    looked up in a table made once per start. If that is too large to broadcast, the rows of
+    the products that a batch names most are spread over many tasks.
+    """
+    scratch_root(bronze_product.sparkSession)
+    ids = lowest_id_per(bronze_product, "product_url", out="product_id").checkpoint(eager=True)
+    small = ids.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if small:
+            known = batch.join(F.broadcast(ids), "product_url")
+        else:
+            known = salted_join(batch, ids, "product_url", top_keys(batch, "product_url"), salt_columns=["page_id", "pos", "scraped_at"])
+        rows = f"{sink}/reviews/batch_id={batch_id}"
+        cleaned_reviews(known).write.mode("overwrite").parquet(rows)
+        read, kept = batch.count(), batch.sparkSession.read.schema("product_id long").parquet(rows).count()
+        counts = batch.sparkSession.createDataFrame([(read, read - kept)], "rows long, skipped_unknown_product long")
+        counts.coalesce(1).write.mode("overwrite").parquet(f"{sink}/counts/batch_id={batch_id}")
+
+    writer = cards.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def skipped_counts(query: StreamingQuery) -> list[dict]:
-    """Per finished batch of this run: rows read and rows skipped for unknown products."""
-    out = []
-    for progress in query.recentProgress:
-        metrics = (progress.observedMetrics or {}).get("ingest")
-        if metrics is not None:
-            out.append({"batch_id": progress.batchId, **metrics.asDict()})
-    return out
+def read_ingested(spark: SparkSession, sink: str) -> DataFrame:
+    """The cleaned reviews of all batches."""
+    return spark.read.parquet(f"{sink}/reviews").drop("batch_id")
+
+
+def skipped_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """Per batch ever run: rows read and rows skipped for unknown products."""
+    return spark.read.parquet(f"{sink}/counts").select("batch_id", "rows", "skipped_unknown_product")
 
 
 # -- equivalent SQL (DuckDB): the whole stream read as one batch ------------------
