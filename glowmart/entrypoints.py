@@ -349,9 +349,7 @@ def load_products(spark: SparkSession, folder: str) -> DataFrame:
     cards = _read(spark, folder, "scraped_products")
     c, p, _ = _bronze(spark, folder)
     store = TableStore.fresh(spark, "load_products")
-    rows = store.replace(bronze.load_products(cards, c, p, bronze.latest(cards, "scraped_at")), "staging", "product_batch")
-    store.replace(p, "bronze", "product")
-    store.append(rows, "bronze", "product")
+    rows = store.add_load(bronze.load_products(cards, c, p, bronze.latest(cards, "scraped_at")), "bronze", "product")
     store.replace(bronze.product_outcome_counts(cards, c, p), "bronze", "load_counts")
     return rows
 
@@ -368,9 +366,7 @@ def load_reviews(spark: SparkSession, folder: str) -> DataFrame:
     scraped = _read(spark, folder, "scraped_reviews")
     _, p, history = _bronze(spark, folder)
     store = TableStore.fresh(spark, "load_reviews")
-    stored = store.replace(history, "bronze", "review")
-    batch = store.replace(bronze.load_reviews(scraped, p, bronze.latest(scraped, "scraped_at"), stored), "staging", "review_batch")
-    store.append(batch, "bronze", "review")
+    batch = store.add_load(bronze.load_reviews(scraped, p, bronze.latest(scraped, "scraped_at"), history), "bronze", "review")
     outcomes = bronze.review_outcomes(scraped, p).groupBy("outcome").agg(F.count(F.lit(1)).alias("row_count"))
     store.replace(outcomes, "bronze", "review_load_counts")
     return batch
@@ -387,11 +383,8 @@ def accumulate_reviews(spark: SparkSession, folder: str) -> DataFrame:
     scraped = _read(spark, folder, "scraped_reviews")
     _, p, history = _bronze(spark, folder)
     store = TableStore.fresh(spark, "accumulate_reviews")
-    stored = store.replace(history, "bronze", "review")
-    batch = bronze.load_reviews(scraped, p, bronze.latest(scraped, "scraped_at"), stored)
-    # Materialise the batch before appending: its ids depend on the stored maximum.
-    batch = store.replace(batch, "staging", "review_batch")
-    return store.append(batch, "bronze", "review")
+    batch = store.add_load(bronze.load_reviews(scraped, p, bronze.latest(scraped, "scraped_at"), history), "bronze", "review")
+    return bronze.accumulate_reviews(history, batch)
 
 
 def dedupe_review_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glowmart.operators.joins import cascade, keep_ids
+from glowmart.operators.joins import cascade, keep_ids, sized_broadcast
 from glowmart.sources.tables import TableStore
 
 
@@ -31,18 +31,21 @@ def cascade_delete(
 ) -> DataFrame:
     """Rewrite the three bronze tables without the removed rows; list the removed rows.
 
-    The removed rows are written first and the rewrites anti-join against
-    those written ids, so the kept and removed sets always agree.
+    What stays is told by the same keys as what goes: the removed categories' ids, and
+    for reviews the ids of the removed products. Few of those are broadcast, so the review
+    history is filtered where it is read instead of shuffled.
     """
-    removed = removed_by_category_delete(categories, products, reviews, category_ids)
+    ids = list(category_ids)
+    removed = removed_by_category_delete(categories, products, reviews, ids)
     listing = None
     for table, df in removed.items():
         part = df.select(F.lit(table).alias("table_name"), "id")
         listing = part if listing is None else listing.unionByName(part)
     listing = store.replace(listing, "bronze", "deleted_rows")
-    for table, source in (("category", categories), ("product", products), ("review", reviews)):
-        gone = listing.where(F.col("table_name") == f"bronze_{table}").select("id")
-        store.replace(source.join(gone, "id", "left_anti"), "bronze", table)
+    gone = removed["bronze_product"].select(F.col("id").alias("product_id")).where("product_id IS NOT NULL").distinct()
+    store.replace(reviews.join(sized_broadcast(gone), "product_id", "left_anti").select(*reviews.columns), "bronze", "review")
+    for table, source, key in (("category", categories, "id"), ("product", products, "category_id")):
+        store.replace(source.where(~F.coalesce(F.col(key).isin(ids), F.lit(False))), "bronze", table)
     return listing
 
 

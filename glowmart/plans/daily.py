@@ -7,6 +7,8 @@ for each output, and a lost executor re-runs only the stage it was in.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,25 +63,35 @@ def _cleaned_by_load(bronze_reviews: DataFrame) -> DataFrame:
     return silver.clean_reviews(bronze_reviews.withColumn("load_ts", F.col("created_at")), keep=["load_ts"])
 
 
-def _gold(store: TableStore, categories: DataFrame, products: DataFrame, batch_ts, full: bool) -> DataFrame:
-    """Write the star schema; the fact and review dimension only for this load.
+def _unfinished_loads(store: TableStore, reviews: DataFrame, batch_ts) -> list | None:
+    """Load times whose reviews have not yet reached gold, ``batch_ts`` among them; None if no run ever finished."""
+    if not store.exists("control", "finished_loads"):
+        return None
+    loads = reviews.select(F.col("created_at").alias("load_ts")).where("load_ts IS NOT NULL").distinct()
+    left = loads.join(store.read("control", "finished_loads"), "load_ts", "left_anti")
+    this = store.spark.range(1).select(bronze.load_time(batch_ts).alias("load_ts"))
+    return [row["load_ts"] for row in left.unionByName(this).distinct().collect()]  # a value per load
+
+
+def _gold(store: TableStore, categories: DataFrame, products: DataFrame, loads: list | None) -> DataFrame:
+    """Write the star schema; the fact and review dimension only for ``loads``.
 
     Products and categories are never updated and new ones get fresh
     URL-derived ids, so the set of known products only grows by products
     that no earlier review can name: earlier loads' fact rows stay as they
-    are. The first run, or ``full``, builds every load's partition.
+    are. Without ``loads`` every load's partition is built.
     """
     store.replace(gold.dim_category(categories), "gold", "dim_category")
     store.replace(gold.dim_product(products), "gold", "dim_product")
     reviews = store.read("silver", "review_transformed")
-    if full or not store.exists("gold", "fact_product_review"):
+    if loads is None:
         store.replace(gold.dim_review(reviews, keep=["load_ts"]), "gold", "dim_review", partition_by="load_ts")
         fact = store.replace(
             gold.fact_product_review(reviews, products, categories, keep=["load_ts"]),
             "gold", "fact_product_review", partition_by="load_ts",
         )
     else:
-        this_load = reviews.where(F.col("load_ts") == bronze.load_time(batch_ts))
+        this_load = reviews.where(F.col("load_ts").isin(loads))
         store.replace_partitions(gold.dim_review(this_load, keep=["load_ts"]), "gold", "dim_review", "load_ts")
         fact = store.replace_partitions(
             gold.fact_product_review(this_load, products, categories, keep=["load_ts"]),
@@ -103,7 +115,9 @@ def daily_refresh(
     when the store has none yet. New category links and products are
     appended only when their URL is not stored; new review cards of stored
     or newly loaded products are appended with ids derived from their page
-    position, so re-running a partly finished day appends nothing twice.
+    position, so re-running a partly finished day appends nothing twice. Loads that
+    reach the end are recorded; one that failed on the way is taken up by the next run.
+    Without pages nothing is loaded, but everything is brought up to date.
     Silver categories and products are rebuilt; silver reviews are kept
     partitioned by load time and only this load's partition is rewritten.
     Gold dimensions of categories and products are rebuilt; the fact and the
@@ -113,13 +127,10 @@ def daily_refresh(
     if batch_ts is None:
         # One value: the latest fetch time, as a literal so that filters on the
         # load time reach the Parquet scans.
-        batch_ts = pages.agg(F.max("fetched_at")).first()[0]
+        batch_ts = pages.agg(F.max("fetched_at")).first()[0] or stored_reviews.agg(F.max("created_at")).first()[0] or dt.datetime(1970, 1, 1)
     categories = store.seeded(stored_categories, "bronze", "category")
     products = store.seeded(stored_products, "bronze", "product")
     reviews = store.seeded(stored_reviews, "bronze", "review")
-    if not store.exists("silver", "review_transformed"):
-        # First run: clean the whole history once, one partition per load.
-        store.replace(_cleaned_by_load(reviews), "silver", "review_transformed", partition_by="load_ts")
 
     parsed = store.replace(extract.parse_pages(pages), "staging", "parsed_pages", partition_by="kind")
     product_cards = extract.product_cards_from_parsed(parsed)
@@ -146,20 +157,24 @@ def daily_refresh(
 
     s_cat = store.replace(silver.clean_categories(categories), "silver", "category_transformed")
     s_prod = store.replace(silver.clean_products(products), "silver", "product_transformed")
-    # Reviews are cleaned row by row, so only this load's partition is rewritten.
-    this_load_rows = reviews.where(F.col("created_at") == bronze.load_time(batch_ts))
-    s_rev = conform(
-        store.replace_partitions(_cleaned_by_load(this_load_rows), "silver", "review_transformed", "load_ts"),
-        SILVER_REVIEW,
-    )
-    fact = _gold(store, s_cat, s_prod, batch_ts, full_gold)
+    loads = _unfinished_loads(store, reviews, batch_ts)
+    if loads is None:
+        # No run has finished yet: build every load's partition.
+        s_rev = store.replace(_cleaned_by_load(reviews), "silver", "review_transformed", partition_by="load_ts")
+        sketches = store.replace(reports.review_sketches(reviews), "gold", "review_sketches", partition_by="load_ts")
+    else:
+        # Reviews are cleaned row by row, so only unfinished loads are rewritten.
+        rows = reviews.where(F.col("created_at").isin(loads))
+        s_rev = store.replace_partitions(_cleaned_by_load(rows), "silver", "review_transformed", "load_ts")
+        sketches = store.replace_partitions(reports.review_sketches(rows), "gold", "review_sketches", "load_ts")
+    s_rev = conform(s_rev, SILVER_REVIEW)
+    fact = _gold(store, s_cat, s_prod, None if full_gold else loads)
     dashboard_cards(store, s_cat, s_prod, s_rev)
-    # Distinct-count sketches: the whole history once, then one row per load.
-    if not store.exists("gold", "review_sketches"):
-        store.replace(reports.review_sketches(reviews), "gold", "review_sketches", partition_by="load_ts")
-    sketches = store.replace_partitions(reports.review_sketches(this_load_rows), "gold", "review_sketches", "load_ts")
     store.replace(reports.approx_overview_from_sketches(sketches), "dashboard", "approx_overview")
 
+    finished = reviews.select(F.col("created_at").alias("load_ts")).where("load_ts IS NOT NULL").distinct()
+    store.replace(finished, "control", "finished_loads")
+
     layers = {
         ("bronze", "category"): categories, ("bronze", "product"): products, ("bronze", "review"): reviews,
         ("silver", "category_transformed"): s_cat, ("silver", "product_transformed"): s_prod,

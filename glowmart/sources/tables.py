@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from glowmart.schemas import INPUT_SCHEMAS
 
@@ -143,6 +144,15 @@ class TableStore:
         )
         return self._written(df, layer, name)
 
+    def add_load(self, df: DataFrame, layer: str, name: str, loaded_at: str = "created_at") -> DataFrame:
+        """Add one load's rows as partitions of their own; returns them, without reading earlier loads.
+
+        Nothing stored before is read or copied. Adding the same load again replaces it.
+        """
+        rows = self.replace(df, "staging", f"{name}_load")
+        self.replace_partitions(rows.withColumn("load", F.col(loaded_at)), layer, name, "load")
+        return rows
+
     def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Add rows to a table, keeping every earlier row; returns a scan of it."""
         df.write.mode("append").parquet(self.path(layer, name))
