@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glowmart.llm import contamination, language, licences, main_text, manifest, near_duplicates, packing, quality, repeats, toxicity, url_rules, warc, whitening
-from glowmart.llm.tables import bounded_sample, fold, read_table, stored
+from glowmart.llm.tables import bounded_sample, fold, read_table, sample_per_group, stored
 from glowmart.sources.tables import new_run_folder
 
-# Labelled rows that a classifier is fitted on, at most.
-LANGUAGE_FIT_ROWS = 20_000
+# Labelled rows that a classifier is fitted on, at most: of each language, and in all.
+LANGUAGE_FIT_ROWS = 5_000
 TOXICITY_FIT_ROWS = 20_000
 
 # Tokens per training sequence, and the vocabulary that counts them.
@@ -39,9 +39,9 @@ URL_RULES = [
 
 
 def language_filters(docs: DataFrame) -> language.LanguageFilters:
-    """Language filters fitted on a bounded sample of the labelled documents outside the held-out quarter."""
+    """Language filters fitted on a bounded sample per language of the labelled documents outside the held-out quarter."""
     labelled = docs.where((fold("doc_id", 4) != 2) & F.col("lang").isNotNull())
-    return language.fit(bounded_sample(labelled, "doc_id", LANGUAGE_FIT_ROWS))
+    return language.fit(sample_per_group(labelled, "lang", "doc_id", LANGUAGE_FIT_ROWS))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,36 +25,39 @@ GRAM_BYTES = 4
 _LETTER = re.compile(r"[^\W\d_]")
 _MASK = np.uint64((1 << (8 * GRAM_BYTES)) - 1)
 _MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
+_WORD = 64  # languages that share one bitmask
 _PART = 1 << 20  # bytes of a text looked up at once
 
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Bit-sliced Bloom filters; bit ``l`` of ``slots[i]`` belongs to ``languages[l]``."""
+    """Bit-sliced Bloom filters of any number of languages.
+
+    Bit ``b`` of ``slots[w][i]`` belongs to ``languages[64 * w + b]``.
+    """
 
     languages: tuple[str, ...]
-    slots: np.ndarray
+    slots: tuple[np.ndarray, ...]
     false_positive: np.ndarray
 
     def shares(self, text: str) -> np.ndarray:
         """Per language, the corrected share of the text's n-grams that it contains."""
         hits, total = np.zeros(len(self.languages)), 0
         for grams in _grams(text):
-            masks = self._lookup(grams)
-            hits += [np.count_nonzero(masks & bit) for bit in self._bits()]
+            hits += [np.count_nonzero(masks & bit) for masks, bits in self._lookup(grams) for bit in bits]
             total += len(grams)
         if not total:
             return hits
         return np.clip((hits / total - self.false_positive) / (1 - self.false_positive), 0, 1)
 
-    def _lookup(self, grams: np.ndarray) -> np.ndarray:
-        found = self.slots[_slot(grams, 0, len(self.slots))]
-        for k in range(1, len(_MIX)):
-            found &= self.slots[_slot(grams, k, len(self.slots))]
-        return found
-
-    def _bits(self) -> np.ndarray:
-        return self.slots.dtype.type(1) << np.arange(len(self.languages), dtype=self.slots.dtype)
+    def _lookup(self, grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per group of languages, the bitmask of every n-gram and the bits of the languages."""
+        for word, slots in enumerate(self.slots):
+            found = slots[_slot(grams, 0, len(slots))]
+            for k in range(1, len(_MIX)):
+                found &= slots[_slot(grams, k, len(slots))]
+            n = min(_WORD, len(self.languages) - _WORD * word)
+            yield found, slots.dtype.type(1) << np.arange(n, dtype=slots.dtype)
 
 
 def _slot(grams: np.ndarray, k: int, slots: int) -> np.ndarray:
@@ -76,7 +79,7 @@ def fit(labelled: DataFrame, min_share: float = 1e-5, relative: float = 0.3, slo
     A language's filter takes the n-grams that make up at least ``min_share``
     of its own n-grams, which bounds it to ``1 / min_share`` entries, and that
     are at least ``relative`` times as frequent there as in any other language
-    (texts quote other languages). Up to 64 languages.
+    (texts quote other languages).
     """
     schema = "lang string, gram long, n long"
 
@@ -99,19 +102,19 @@ def fit(labelled: DataFrame, min_share: float = 1e-5, relative: float = 0.3, slo
     found = shares.where(F.col("share") >= min_share).toPandas()
 
     languages = tuple(sorted(found["lang"].unique()))
-    if len(languages) > 64:
-        raise ValueError("at most 64 languages fit one bitmask")
     best = found.groupby("gram")["share"].transform("max")
     found = found[found["share"] >= relative * best]
-    kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if np.dtype(t).itemsize * 8 >= len(languages))
-    slots = np.zeros(1 << slot_bits, kind)
+    widest = min(_WORD, len(languages))
+    kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if np.dtype(t).itemsize * 8 >= widest)
+    words = tuple(np.zeros(1 << slot_bits, kind) for _ in range(0, len(languages), _WORD))
     chance = np.zeros(len(languages))
-    for bit, lang in enumerate(languages):
+    for i, lang in enumerate(languages):
+        slots, bit = words[i // _WORD], i % _WORD
         grams = found.loc[found["lang"] == lang, "gram"].to_numpy(np.int64).view(np.uint64)
         for k in range(len(_MIX)):
             slots[_slot(grams, k, len(slots))] |= kind(1 << bit)
-        chance[bit] = np.mean((slots >> kind(bit)) & kind(1)) ** len(_MIX)
-    return LanguageFilters(languages, slots, chance)
+        chance[i] = np.mean((slots >> kind(bit)) & kind(1)) ** len(_MIX)
+    return LanguageFilters(languages, words, chance)
 
 
 def with_language(docs: DataFrame, filters: LanguageFilters, text: str = "text", carry: list[str] | None = None) -> DataFrame:

@@ -39,3 +39,15 @@ def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
         return df
     buckets = 1_000_000
     return df.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(buckets)) < int(buckets * rows / total))
+
+
+def sample_per_group(df: DataFrame, group: str, key: str, rows: int) -> DataFrame:
+    """About ``rows`` rows at most of every value of ``group``, chosen by a hash of ``key``; rare values keep all.
+
+    Reads the column ``group`` once more to count its values, which must be
+    few enough to broadcast, such as language codes. NULL groups are left out.
+    """
+    buckets = 1 << 50
+    shares = df.groupBy(group).agg((buckets * F.lit(float(rows)) / F.count(F.lit(1))).alias("__below"))
+    place = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(buckets))
+    return df.join(F.broadcast(shares), group).where(place < F.col("__below")).select(*df.columns)
