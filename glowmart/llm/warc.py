@@ -10,6 +10,7 @@ systems open.
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import gzip
 import hashlib
 import uuid
@@ -40,12 +41,13 @@ def base32_sha1(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, is_revisit: bool) -> bytes:
-    """One gzip member. A revisit carries the full payload's digest and no payload."""
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, is_revisit: bool, date: str) -> bytes:
+    """One gzip member, dated ``date`` (UTC, as in 2020-01-31T12:00:00Z). A revisit carries the full payload's digest and no payload."""
     body = b"" if is_revisit else payload
     head = {
         "WARC-Type": "revisit" if is_revisit else "response",
         "WARC-Record-ID": f"<{ID_PREFIX}{'' if page_id is None else page_id}>",
+        "WARC-Date": date,
         # A line break would end the header.
         "WARC-Target-URI": (url or "").replace("\r", "%0D").replace("\n", "%0A"),
         "WARC-Payload-Digest": f"sha1:{base32_sha1(payload)}",
@@ -72,7 +74,7 @@ def parse(member: bytes) -> tuple:
     return page("WARC-Record-ID"), fields["WARC-Target-URI"], fields["WARC-Type"], page("WARC-Refers-To"), fields["WARC-Payload-Digest"].removeprefix("sha1:"), payload
 
 
-def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, date: str | None = None) -> DataFrame:
     """Archive ``pages`` (page_id, url, html) below ``folder`` and return the index of what was written.
 
     Of pages with equal payloads of at least ``min_revisit_bytes`` bytes the one
@@ -80,7 +82,9 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
     repeat it are responses as well. A NULL html is an empty payload; a page
     without page_id is never revisited unless no equal page has one. A task that
     is run again writes files of its own, and only those that the index names count.
+    All records bear ``date``, by default the time of the call.
     """
+    date = date or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"), F.sha1(payload).alias("sha1"))
     equal = (
@@ -104,7 +108,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
                         out = system.open_output_stream(place, compression=None)
                     page_id, url, payload, first = page_id.as_py(), url.as_py(), payload.as_py(), first.as_py()
                     is_revisit = first is not None and first != page_id
-                    data = record(page_id, url, payload, first, is_revisit)
+                    data = record(page_id, url, payload, first, is_revisit, date)
                     out.write(data)
                     index.append((path, offset, len(data), url, base32_sha1(payload), "revisit" if is_revisit else "response"))
                     offset += len(data)

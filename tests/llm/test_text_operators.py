@@ -1,14 +1,18 @@
 """Text operators against brute force over small tables. All texts are made up for the test."""
 
+import gzip
 import os
 import random
 import re
+import zlib
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from glowmart.llm import contamination, graph, language, licences, near_duplicates, packing, quality, repeats, toxicity, url_rules, warc
+from glowmart.llm import contamination, graph, language, licences, near_duplicates, packing, quality, repeats, shingles, toxicity, url_rules, warc
+from glowmart.llm.tables import sample_per_group
 
 SCHEMA = "doc_id long, text string, lang string, n_words long, kept string, row long"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -120,10 +124,51 @@ def test_ids_equal_the_other_tokenizer():
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]
     other = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    other.encode_special_tokens = True
-    ours = packing.load_encoding(os.path.join(folder, "byte_bpe_50k.tiktoken"))
-    odd = ["<|endoftext|>", "a b　c d\x85e", "x\r\n\n  y ", "٣٤ ½ ǅ ́e​", "😀👩‍💻 don't I'LL", "\x1c\x1d \x00﻿"]
-    assert [ours.encode_ordinary(t) for t in odd] == [other.encode(t, add_special_tokens=False).ids for t in odd]
+    vocabulary = Path(folder, "byte_bpe_50k.tiktoken").read_bytes()
+    odd = ["<|endoftext|>", " x <|endoftext|><|endoftext|>  y", "a b　c d\x85e", "x\r\n\n  y ", "٣٤ ½ ǅ ́e​", "😀👩‍💻 don't I'LL", "\x1c\x1d \x00﻿"]
+    long = [" " * 1_000_000, "a" + "\n" * 30_000 + "b", "a" + " \t" * 10_000 + " b" + " " * 9_999 + "c", " " * 20_000 + "<|endoftext|>", "\x1c" * 12_000 + "a"]
+    for text in odd + long:
+        assert packing.encode(text, vocabulary) == other.encode(text, add_special_tokens=False).ids, text[:20]
+
+
+def test_pieces_equal_ids_cut_by_hand(spark):
+    vocabulary = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    texts = {1: "one two " * 40, 2: None, 3: "", 4: "w " * 31, 5: "x" + " " * 20_000 + "y", 6: "w " * 31}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = packing.pack(packing.tokenize(docs, str(vocabulary), 16), 16).orderBy("doc_id", "piece").collect()
+    for doc_id, text in texts.items():
+        ids = [*packing.encode(text or "", vocabulary.read_bytes()), 2]
+        own = [r for r in rows if r.doc_id == doc_id]
+        assert len(own) == -(-len(ids) // 16) and [r.piece for r in own] == list(range(len(own)))
+        assert [r.start for r in own] == [sum(r.length for r in own[:i]) for i in range(len(own))]
+        assert sum(r.length for r in own) == len(ids) and all(r.length == 16 for r in own[1:])
+        for r in own:
+            cut = b"".join(i.to_bytes(4, "little") for i in ids[r.start : r.start + r.length])
+            assert r.ids_crc32 == zlib.crc32(cut)
+    full = [r.sequence_id for r in rows if r.length == 16]
+    assert len(set(full)) == len(full) and not {r.sequence_id for r in rows if r.length < 16} & set(full)
+
+
+def test_words_hash_alike_in_parts(monkeypatch):
+    text = "Some words, and averyveryverylongone  " * 3 + "end"
+    whole = shingles.word_hashes(text)
+    assert len(whole) == len(text.split()) and len(set(whole.tolist())) == len(set(text.lower().split()))
+    for size in (1, 4, 7, len(text)):
+        shingles._powers.cache_clear()
+        monkeypatch.setattr(shingles, "_PART", size)
+        assert shingles.word_hashes(text).tolist() == whole.tolist()
+    shingles._powers.cache_clear()
+
+
+def test_more_languages_than_one_bitmask_holds(spark):
+    # Languages made up for the test: each has an alphabet of its own.
+    words = {f"l{i:02}": " ".join(chr(0x4E00 + 20 * i + (k * k + j) % 20) * 2 for k in range(9) for j in range(3)) for i in range(70)}
+    rows = [(i, text, lang) for i, (lang, text) in enumerate(words.items())] + [(100 + i, words["l00"], "l00") for i in range(60)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    sample = sample_per_group(labelled, "lang", "doc_id", 10)
+    assert sample.select("lang").distinct().count() == 70 and sample.where("lang = 'l00'").count() < 40
+    found = language.with_language(labelled.where("doc_id < 100"), language.fit(sample))
+    assert found.where("lang_pred != lang").count() == 0
 
 
 def test_languages_and_texts_without_letters(spark):
@@ -163,6 +208,8 @@ def test_archives_round_trip(spark, tmp_path):
         1: ("response", None), 2: ("response", None), 3: ("revisit", 1), 4: ("response", None), 5: ("revisit", 4)}
     assert bytes(got[2].payload) == "é\r\n\r\n".encode() and got[3].digest == warc.base32_sha1(b"same")
     assert [r.page_id for r in warc.read_records(index.where("url = 'v'")).collect()] == [5]
+    member = warc.record(1, "u", b"x", None, False, "2020-01-31T12:00:00Z")
+    assert b"\r\nWARC-Date: 2020-01-31T12:00:00Z\r\n" in gzip.decompress(member)
 
 
 def test_empty_tables(spark, docs):
