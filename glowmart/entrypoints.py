@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from glowmart import streaming as S
 from glowmart.functions import surrogate_key
 from glowmart.operators import filters, quality, rankings
-from glowmart.plans import bronze, crawl, daily, extract, gold, refresh, reports, sentiment, silver
+from glowmart.plans import bronze, crawl, daily, extract, gold, opinions, prices, refresh, reports, sentiment, silver, unify
 from glowmart.plans.cleanup import cascade_delete as _cascade_delete
 from glowmart.sources.tables import TableStore, new_run_folder, read_input
 
@@ -255,6 +255,29 @@ def review_sentiment(spark: SparkSession, folder: str, learn_before: str = LEARN
     return store.replace(sentiment.score(archived, model), "gold", "review_sentiment")
 
 
+def reviewer_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per reviewer name: reviews written, products reviewed and the spread of star ratings."""
+    return reports.reviewer_activity(_read(spark, folder, "bronze_review"))
+
+
+def unify_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge stored, crawled and archived reviews into one table, each review once; count skipped rows."""
+    sources = [_read(spark, folder, name) for name in ("bronze_product", "bronze_review", "scraped_reviews", "archived_reviews")]
+    return unify.unify_reviews(TableStore.fresh(spark, "unify_reviews"), *sources)
+
+
+def pros_and_cons(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Per category, the ``k`` wordings most typical of recommending and of rejecting reviews of all sources."""
+    return opinions.pros_and_cons(unify_reviews(spark, folder), _read(spark, folder, "bronze_product"), k)
+
+
+def price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every period in which a product kept one price, across stored loads and crawls."""
+    pages = _read(spark, folder, "crawl_pages")
+    page_prices = extract.extract_prices(pages).join(pages.select("page_id", "fetched_at"), "page_id")
+    return prices.price_history(prices.observed_prices(_read(spark, folder, "bronze_product"), _read(spark, folder, "scraped_products"), page_prices))
+
+
 def brand_review_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per brand: reviewed products, reviews, mean stars, share recommending."""
     c, p, r = _silver(spark, folder)

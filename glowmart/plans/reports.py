@@ -14,7 +14,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glowmart.functions import review_rating
+from glowmart.operators.dedupe import keep_first
 from glowmart.operators.filters import filter_dates, filter_reviews, passes
+from glowmart.plans.bronze import REVIEW_IDENTITY
 from glowmart.plans.gold import GOLD_CTES, known_products
 from glowmart.plans.silver import SILVER_CTES
 
@@ -205,6 +208,34 @@ def review_trend(reviews: DataFrame, products: DataFrame, categories: DataFrame)
     )
 
 
+def reviewer_activity(bronze_review: DataFrame) -> DataFrame:
+    """Per reviewer name: reviews, products and the spread of stars, to spot heavy or one-note reviewers.
+
+    A review stored several times counts once, with the stars of its first copy.
+    """
+    stars = review_rating("rating").cast("bigint").alias("stars")
+    named = bronze_review.where("reviewer_name IS NOT NULL").select(*REVIEW_IDENTITY, "created_at", "id", stars)
+    # Folded per product first: a name's distinct products are then its rows, however many reviews it has.
+    return (
+        keep_first(named, REVIEW_IDENTITY, ["created_at", "id"])
+        .groupBy("reviewer_name", "product_id").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("stars").alias("total"), F.sum(F.col("stars") * F.col("stars")).alias("squares"),
+            F.min("stars").alias("lowest"), F.max("stars").alias("highest"))
+        .groupBy("reviewer_name").agg(
+            F.sum("n").alias("reviews"), F.count("product_id").alias("products"), F.sum("total").alias("total"), F.sum("squares").alias("squares"),
+            F.min("lowest").cast("int").alias("lowest_rating"), F.max("highest").cast("int").alias("highest_rating"))
+        .select(
+            "reviewer_name", "reviews", "products", (F.col("total") / F.col("reviews")).alias("avg_rating"),
+            # Whole numbers until the root, so that equal stars give exactly 0.
+            (F.sqrt((_whole("reviews") * _whole("squares") - _whole("total") * _whole("total")).cast("double")) / F.col("reviews")).alias("rating_stddev"),
+            "lowest_rating", "highest_rating")
+    )
+
+
+def _whole(column: str):
+    return F.col(column).cast("decimal(19,0)")
+
+
 def review_sketches(bronze_review: DataFrame, lg_config_k: int = HLL_LG_K) -> DataFrame:
     """Per load time: row count and mergeable distinct-count sketches of products and reviewers.
 
@@ -301,6 +332,15 @@ FROM review_mart WHERE review_date IS NOT NULL GROUP BY 1, 2, 3"""
 FILTER_REVIEWS_SQL = GOLD_CTES + f"\nSELECT * FROM review_mart WHERE {DASHBOARD_FILTER_SQL}"
 FILTER_REVIEW_DATES_SQL = GOLD_CTES + f"\nSELECT * FROM review_mart WHERE {DASHBOARD_DATES_SQL}"
 
+REVIEWER_ACTIVITY_SQL = """
+SELECT reviewer_name, count(*) AS reviews, count(DISTINCT product_id) AS products, avg(stars) AS avg_rating,
+       stddev_pop(stars) AS rating_stddev, min(stars) AS lowest_rating, max(stars) AS highest_rating
+FROM (
+  SELECT *, coalesce(rating, 0) AS stars,
+         row_number() OVER (PARTITION BY product_id, reviewer_name, review_text ORDER BY created_at, id) AS rn
+  FROM bronze_review)
+WHERE rn = 1 AND reviewer_name IS NOT NULL GROUP BY 1"""
+
 COMPARE_AUDIENCES_SQL = GOLD_CTES + """
 SELECT n.audience, count(m.product_id)::BIGINT AS reviews, count(DISTINCT m.product_id)::BIGINT AS products,
        count(DISTINCT m.category_id)::BIGINT AS categories, avg(m.rating) AS avg_rating, avg(m.thumb) AS recommend_share

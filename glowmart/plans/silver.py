@@ -223,6 +223,15 @@ CANONICAL_SHOP_SQL = r"""
          WHEN regexp_matches({shop}, 'Lazada', 'i') THEN 'Lazada'
          ELSE {shop} END"""
 
+REVIEW_DATE_SQL = r"""
+    CASE WHEN contains(review_date, 'a day ago') THEN CAST({as_of} AS DATE) - 1
+         WHEN regexp_matches(review_date, '\d+ days ago')
+           THEN CAST({as_of} AS DATE) - TRY_CAST(regexp_extract(review_date, '(\d+) days ago', 1) AS INTEGER)
+         WHEN regexp_matches(review_date, '\d+ hours ago') THEN CAST({as_of} AS DATE)
+         WHEN regexp_full_match(review_date, '\d{{1,2}} (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) \d{{4}}')
+           THEN CAST(try_strptime(review_date, '%d %b %Y') AS DATE)
+    END"""
+
 REVIEW_CLEANING_CTE = r"""
 {name} AS (
   SELECT {leading}reviewer_name, reviewer_age,
@@ -238,13 +247,7 @@ REVIEW_CLEANING_CTE = r"""
     usage_period,
     pp AS purchase_point,
     {channel} AS platform,
-    CASE WHEN contains(review_date, 'a day ago') THEN CAST({as_of} AS DATE) - 1
-         WHEN regexp_matches(review_date, '\d+ days ago')
-           THEN CAST({as_of} AS DATE) - TRY_CAST(regexp_extract(review_date, '(\d+) days ago', 1) AS INTEGER)
-         WHEN regexp_matches(review_date, '\d+ hours ago') THEN CAST({as_of} AS DATE)
-         WHEN regexp_full_match(review_date, '\d{{1,2}} (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) \d{{4}}')
-           THEN CAST(try_strptime(review_date, '%d %b %Y') AS DATE)
-    END AS review_date{trailing}
+    {date} AS review_date{trailing}
   FROM (
     SELECT *,
       trim(regexp_replace(reviewer_description, '^\s*,|\s*,\s*$', '', 'g')) AS d,
@@ -255,7 +258,7 @@ REVIEW_CLEANING_CTE = r"""
 def review_cleaning_cte(name: str, source: str, as_of: str, leading: str = "", trailing: str = "") -> str:
     """A CTE applying the review cleaning rules to ``source`` (equivalent SQL)."""
     return REVIEW_CLEANING_CTE.format(
-        name=name, source=source, as_of=as_of, leading=leading, trailing=trailing,
+        name=name, source=source, date=REVIEW_DATE_SQL.format(as_of=as_of), leading=leading, trailing=trailing,
         channel=CHANNEL_SQL.format(pp="pp"), shop=CANONICAL_SHOP_SQL.format(shop="purchase_point"),
     )
 

@@ -4,7 +4,7 @@ import pytest
 
 from glowmart import entrypoints as E
 from glowmart.operators import filters, quality, rankings
-from glowmart.plans import bronze, cleanup, crawl, extract, gold, refresh, reports, silver
+from glowmart.plans import bronze, cleanup, crawl, extract, gold, opinions, prices, refresh, reports, silver, unify
 from glowmart.streaming import reviews as stream
 from tests.helpers import assert_same_rows, duck
 
@@ -55,6 +55,9 @@ CASES = {
     "next_crawl": (E.next_crawl, crawl.NEXT_CRAWL_SQL),
     "refresh_products": (E.refresh_products, refresh.REFRESH_PRODUCTS_SQL),
     "compare_audiences": (E.compare_audiences, reports.COMPARE_AUDIENCES_SQL),
+    "reviewer_activity": (E.reviewer_activity, reports.REVIEWER_ACTIVITY_SQL),
+    "unify_reviews": (E.unify_reviews, unify.UNIFY_REVIEWS_SQL),
+    "pros_and_cons": (E.pros_and_cons, opinions.PROS_AND_CONS_SQL),
     "cascade_delete": (E.cascade_delete, cleanup.CASCADE_DELETE_SQL),
     "review_trend": (E.review_trend, reports.REVIEW_TREND_SQL),
     "brand_review_summary": (E.brand_review_summary, reports.BRAND_REVIEW_SUMMARY_SQL),
@@ -78,3 +81,11 @@ def test_job_matches_equivalent_sql(spark, sample, name):
     folder, con = sample
     job, sql = CASES[name]
     assert_same_rows(job(spark, folder), con, sql)
+
+
+def test_price_history_matches_equivalent_sql(spark, sample):
+    folder, con = sample
+    pages = spark.read.parquet(f"{folder}/crawl_pages.parquet")
+    page_prices = extract.extract_prices(pages).join(pages.select("page_id", "fetched_at"), "page_id").toPandas()
+    con.register("page_prices", page_prices)
+    assert_same_rows(E.price_history(spark, folder), con, prices.PRICE_HISTORY_SQL)
