@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from glowmart.plans.extract import LISTING_PAGE_SUFFIX, REVIEW_PAGE_SUFFIX, L, S, _struct, listing_urls, review_urls, spread
+from glowmart.plans.extract import LISTING_PAGE_SUFFIX, REVIEW_PAGE_SUFFIX, L, S, _struct, listing_urls, records, review_urls, spread
 from glowmart.sources import html as cards
 
-cloudpickle.register_pickle_by_value(cards)
-
 _MARKED = _struct(("url", S), ("more", L))
 
 
@@ -42,7 +38,7 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
     wanted = F.when(is_review, F.lit(cards.REVIEW_CARD)).otherwise(F.lit(cards.MORE_BUTTON))
     # Only pages that mention a marker are parsed, to tell elements from scripts and text.
     parsed = spread(pages.where(filled & marked).select("page_id", "url", "html", wanted.alias("marker")))
-    found = parsed.mapInArrow(cards.marker_batches(to_arrow_schema(_MARKED)), _MARKED)
+    found = records(parsed.select("url", "html", "marker"), cards.marker_records, _MARKED)
     goes_on = found.groupBy("url").agg((F.max("more") > 0).alias("goes_on"))
     return attempts.join(goes_on, "url", "left").withColumn("goes_on", F.coalesce("goes_on", F.lit(False)))
 

@@ -2,15 +2,16 @@
 
 Pages are first narrowed with built-in string tests on ``url``/``html`` so
 that only pages that can hold a record kind reach Python; the parse itself
-runs per partition in ``mapInArrow``. Results keep each card's page order
+runs per page in a UDF. Results keep each card's page order
 ``(page_id, pos)``, which later loads use for first-seen rules.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from pyspark import cloudpickle
@@ -71,6 +72,18 @@ def spread(pages: DataFrame) -> DataFrame:
     return pages
 
 
+def records(pages: DataFrame, find: Callable[..., list[dict]], schema: StructType) -> DataFrame:
+    """The records that ``find`` returns for each row of ``pages``, whose columns are its arguments.
+
+    A plain UDF gets its rows a hundred or so at a time, so the memory of a
+    Python worker depends neither on the size of the crawl nor on how many
+    pages fit an Arrow batch.
+    """
+    # Marked as non-deterministic, so that no filter makes Spark parse a page twice.
+    found = F.udf(find, ArrayType(schema), useArrow=False).asNondeterministic()
+    return pages.select(found(*pages.columns).alias("found")).select(F.inline("found"))
+
+
 def _pages_with(pages: DataFrame, marker: str) -> DataFrame:
     """Pages whose markup mentions ``marker`` (a class name), pruned to three columns."""
     return spread(pages.select("page_id", "url", "html").where(F.col("html").contains(marker)))
@@ -79,13 +92,13 @@ def _pages_with(pages: DataFrame, marker: str) -> DataFrame:
 def extract_categories(pages: DataFrame) -> DataFrame:
     """Category links of landing pages: page_id, pos, category_name, category_url."""
     src = _pages_with(pages, cards.CATEGORY_COLUMN)
-    return src.mapInArrow(cards.category_batches(to_arrow_schema(_CATEGORY_OUT)), _CATEGORY_OUT)
+    return records(src, cards.category_records, _CATEGORY_OUT)
 
 
 def product_cards(pages: DataFrame) -> DataFrame:
     """Every product card on listing pages, complete or not (``missing`` lists gaps)."""
     src = _pages_with(pages, cards.PRODUCT_CARD)
-    out = src.mapInArrow(cards.product_batches(to_arrow_schema(_PRODUCT_OUT)), _PRODUCT_OUT)
+    out = records(src, cards.product_records, _PRODUCT_OUT)
     return out.withColumn(
         "category_url", F.regexp_replace("page_url", r"\?page=\d+$", "")
     )
@@ -102,7 +115,7 @@ def extract_products(pages: DataFrame) -> DataFrame:
 def review_cards(pages: DataFrame) -> DataFrame:
     """Every review card on review pages, complete or not (``missing`` lists gaps)."""
     src = _pages_with(pages, cards.REVIEW_CARD)
-    out = src.mapInArrow(cards.review_batches(to_arrow_schema(_REVIEW_OUT)), _REVIEW_OUT)
+    out = records(src, cards.review_records, _REVIEW_OUT)
     return out.withColumn("product_url", F.substring_index("page_url", "?", 1))
 
 
@@ -123,7 +136,7 @@ def card_rejects(pages: DataFrame) -> DataFrame:
 def extract_prices(pages: DataFrame) -> DataFrame:
     """First displayed price of each product page, else 'Price not available'."""
     src = spread(pages.select("page_id", "url", "html").where(F.col("url").rlike(PRODUCT_PAGE_URL)))
-    out = src.mapInArrow(cards.price_batches(to_arrow_schema(_PRICE_OUT)), _PRICE_OUT)
+    out = records(src, cards.price_records, _PRICE_OUT)
     return out.select(
         "page_id", "product_url", F.coalesce("price", F.lit(PRICE_NOT_AVAILABLE)).alias("price")
     )
@@ -150,7 +163,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     useful = F.col("is_product_page")
     for marker in cards.PAGE_MARKERS:
         useful = useful | F.coalesce(F.col("html").contains(marker), F.lit(False))
-    return spread(marked.where(useful)).mapInArrow(cards.page_batches(to_arrow_schema(_PAGE_OUT)), _PAGE_OUT)
+    return records(spread(marked.where(useful)), cards.page_records, _PAGE_OUT)
 
 
 def categories_from_parsed(parsed: DataFrame) -> DataFrame:

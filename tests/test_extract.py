@@ -244,3 +244,14 @@ def test_review_texts_part_words_where_a_reader_sees_a_break(spark):
         row = cards.first()
         assert row.review_text == "so fresh would buy again one two"
         assert (row.reviewer_name, row.review_date, row.usage_period, row.purchase_point) == ("Ana", "1 day ago", "1 week", "Shopee")
+
+
+def test_parser_gets_few_pages_at_a_time(spark, sf001):
+    from glowmart.sources.tables import read_input
+
+    # Whole pages in Arrow batches would make a worker's memory grow with the crawl.
+    pages = read_input(spark, sf001, "crawl_pages")
+    for df in (X.parse_pages(pages), X.product_cards(pages), X.review_cards(pages), X.extract_prices(pages), X.extract_categories(pages)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "MapInArrow" not in plan and "ArrowEvalPython" not in plan
+        assert plan.count("BatchEvalPython") == 1  # each page is parsed once
