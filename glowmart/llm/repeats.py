@@ -30,12 +30,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from glowmart.llm.tables import stored
+from glowmart.llm.tables import Scratch
 
 # Lengths of the strings that are ranked on the way to whole passages.
 SAMPLE_BYTES, RESAMPLE_BYTES = 32, 64
 # Bits of the filter that says which sampled names may occur in several documents: 16 MB at any corpus size.
 FILTER_BITS = 27
+# Names are ranked in up to so many parts, one after the other, each of so many rows or more: the shuffle
+# files of one part are gone before the next one starts.
+NAME_PARTS, PART_ROWS = 4, 3_000_000
 _CHUNK = 1 << 15
 # Texts are gone through together up to about so many bytes.
 _TOGETHER = 1 << 18
@@ -159,10 +162,12 @@ def _filter_of(hashes: DataFrame, column: str) -> np.ndarray:
     return bits.view(np.uint64)
 
 
-def _shared_names(found: DataFrame) -> np.ndarray:
+def _shared_names(found: DataFrame, scratch: Scratch) -> np.ndarray:
     """A filter of the names in ``found`` (name, rank) that occur in several documents."""
     shared = found.groupBy("name").agg(F.min("rank").alias("first"), F.max("rank").alias("last")).where("first < last")
-    return _filter_of(stored(shared.select("name"), "shared-names"), "name")
+    bits = _filter_of(scratch.stored(shared.select("name"), "shared-names"), "name")
+    scratch.release("shared-names")
+    return bits
 
 
 def _may_be_in(bits: np.ndarray, name: np.ndarray) -> np.ndarray:
@@ -186,7 +191,7 @@ def _beside(rows: DataFrame, marks: DataFrame, bits, key: str = "row", keep: boo
     return rows.mapInArrow(marked, rows.schema).join(marks.hint("shuffle_hash"), key, "left" if keep else "inner")
 
 
-def _sampled(rows: DataFrame, length: int, share) -> DataFrame:
+def _sampled(rows: DataFrame, length: int, share, scratch: Scratch) -> DataFrame:
     """Samples that occur in several documents, with the reach of the passages through them; ``share`` broadcasts."""
     width = length - SAMPLE_BYTES + 1
 
@@ -195,7 +200,7 @@ def _sampled(rows: DataFrame, length: int, share) -> DataFrame:
             _, text, name, _ = samples(*_texts(batch.column(1)), length)
             yield pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), pa.array(batch.column(0).to_numpy()[text])], ["name", "rank"])
 
-    bits = _shared_names(rows.select("rank", "bytes").mapInArrow(emit, "name long, rank long"))
+    bits = _shared_names(rows.select("rank", "bytes").mapInArrow(emit, "name long, rank long"), scratch)
     shared = share(bits)
 
     def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -275,11 +280,22 @@ def _ranked(found: DataFrame) -> DataFrame:
     return found.join(first.join(several, "name", "left"), ["name", "around"]).where("rank > first OR several")
 
 
-def repeated_passages(rows: DataFrame, length: int) -> DataFrame:
+def _ranked_by_part(found: DataFrame, columns: list, label: str, scratch: Scratch) -> DataFrame:
+    """The ``columns`` of all ranked samples of a stored table, stored; a part of the names at a time, which are ranked independently."""
+    parts = min(NAME_PARTS, 1 + found.count() // PART_ROWS)
+    ranked = []
+    for part in range(parts):
+        ranked.append(scratch.stored(_ranked(found.where(F.pmod("name", F.lit(parts)) == part)).select(*columns), label))
+        scratch.release()
+    return reduce(DataFrame.union, ranked)
+
+
+def repeated_passages(rows: DataFrame, length: int, scratch: Scratch) -> DataFrame:
     """What repeats from earlier documents, per ``row`` that has any.
 
     ``rows`` has row (a hash of the document), rank (which document comes first)
     and bytes. Returns marks and more, two arrays of (start, end) of copied stretches.
+    Of what it stores in ``scratch``, only the result is left.
     """
     filters = []
 
@@ -287,25 +303,34 @@ def repeated_passages(rows: DataFrame, length: int) -> DataFrame:
         filters.append(rows.sparkSession.sparkContext.broadcast(bits))
         return filters[-1]
 
-    mark = F.struct(F.col("low").alias("start"), F.col("high").alias("end"), (F.col("rank") > F.col("first")).alias("copy"))
-    marks = stored(_ranked(stored(_sampled(rows, length, share), "samples")).groupBy("row").agg(F.collect_set(mark).alias("marks")), "marks")
+    copy = F.expr("rank > first").alias("copy")
+    samples_found = scratch.stored(_sampled(rows, length, share, scratch), "samples")
+    ranked = _ranked_by_part(samples_found, ["row", F.col("low").alias("start"), F.col("high").alias("end"), copy], "ranked-samples", scratch)
+    scratch.release("samples")
+    marks = scratch.stored(ranked.groupBy("row").agg(F.collect_set(F.struct("start", "end", "copy")).alias("marks")), "marks")
+    scratch.release("ranked-samples")
     edges = marks.where(F.exists("marks", lambda m: ~m["copy"]))
-    texts = stored(_beside(rows, edges, share(_filter_of(edges, "row"))), "marked-texts")
+    texts = scratch.stored(_beside(rows, edges, share(_filter_of(edges, "row"))), "marked-texts")
+    scratch.release()
 
     width = length - RESAMPLE_BYTES + 1
     copies, larger, bits = [], 0, None
     for size in sorted({width, math.isqrt(width), 1}, reverse=True):
-        blocks = _ranked(stored(_open_blocks(texts, length, size, larger, bits), "blocks"))
-        blocks = stored(blocks.select("row", "around", "low", "high", F.expr("rank > first").alias("copy")), "ranked-blocks")
+        blocks = scratch.stored(_open_blocks(texts, length, size, larger, bits), "blocks")
+        blocks = _ranked_by_part(blocks, ["row", "around", "low", "high", copy], "ranked-blocks", scratch)
+        scratch.release("blocks")
         copies.append(blocks.where("copy").select("row", F.struct(F.col("low").alias("start"), F.col("high").alias("end")).alias("mark")))
         if size > 1:
             differing = blocks.where("NOT copy").select(F.col("around").bitwiseXOR(F.col("row")).alias("block"))
             larger, bits = size, share(_filter_of(differing, "block"))
     for used in filters:  # everything that reads them is stored by now
         used.unpersist()
+    scratch.release("marked-texts")
     more = reduce(DataFrame.union, copies).groupBy("row").agg(F.collect_set("mark").alias("more"))
     known = marks.select("row", F.transform(F.filter("marks", lambda m: m["copy"]), lambda m: F.struct(m["start"], m["end"])).alias("marks"))
-    return known.where(F.size("marks") > 0).join(more, "row", "full")
+    repeats = scratch.stored(known.where(F.size("marks") > 0).join(more, "row", "full"), "repeats")
+    scratch.release("marks", "ranked-blocks")
+    return repeats
 
 
 def without_repeats(docs: DataFrame, length: int = 100, carry: list[str] | None = None) -> DataFrame:
@@ -326,7 +351,7 @@ def without_repeats(docs: DataFrame, length: int = 100, carry: list[str] | None
         F.struct(*keep).alias("carried"), F.xxhash64("doc_id", "text").alias("row"), rank.alias("rank"),
         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("bytes"),
     )
-    marks = stored(repeated_passages(source.select("row", "rank", "bytes"), length), "repeats")
+    marks = repeated_passages(source.select("row", "rank", "bytes"), length, Scratch(docs.sparkSession))
     bits = docs.sparkSession.sparkContext.broadcast(_filter_of(marks, "row"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

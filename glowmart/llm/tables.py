@@ -22,11 +22,37 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     Cuts lineage: a lost executor costs a re-read of shared files instead of a
     recomputation, and several consumers share one computation.
     """
-    path = new_run_folder(df.sparkSession, label)
+    return _written(df, new_run_folder(df.sparkSession, label))
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Tables that one computation writes for itself and gives up as soon as they are used."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[str, list[str]] = {}
+
+    def stored(self, df: DataFrame, label: str) -> DataFrame:
+        """``df`` written once and read back, until ``release`` names its ``label``."""
+        path = new_run_folder(self._spark, label)
+        self._folders.setdefault(label, []).append(path)
+        return _written(df, path)
+
+    def release(self, *labels: str) -> None:
+        """Remove the tables stored under ``labels``, and the shuffle files of all finished steps."""
+        jvm = self._spark._jvm
+        for label in labels:
+            for folder in self._folders.pop(label, []):
+                path = jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+        jvm.System.gc()  # Spark deletes shuffle files once their plans are collected
+
+
 def fold(column: str, parts: int) -> Column:
     """``crc32(column as text) mod parts``: a split of rows that never changes; NULL for a NULL value."""
     return F.crc32(F.col(column).cast("string")) % parts

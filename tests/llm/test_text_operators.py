@@ -58,6 +58,17 @@ def test_repeated_bytes_equal_brute_force(docs):
         assert row.row == 3
 
 
+def test_repeats_ranked_in_parts_are_the_same_and_leave_no_other_tables(spark, docs, monkeypatch):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir")) / "glowmart"
+    columns = ["doc_id", "kept", "n_removed", "n_spans"]
+    whole = sorted(repeats.without_repeats(docs).select(*columns).collect())
+    before = set(scratch.iterdir())
+    monkeypatch.setattr(repeats, "PART_ROWS", 1)
+    assert sorted(repeats.without_repeats(docs).select(*columns).collect()) == whole
+    left = {folder.name.rsplit("-", 1)[0] for folder in set(scratch.iterdir()) - before}
+    assert left == {"repeats"}
+
+
 def _shingles(text):
     words = WORD.findall((text or "").lower())
     size = min(5, len(words))
