@@ -7,7 +7,7 @@ Everything is a composable function over DataFrames or Columns:
 * ``glowmart.functions`` - column rules (name backfill, number, date and
   profile parsing, channel classification, surrogate keys).
 * ``glowmart.sources`` - declared table schemas, table readers/writers and
-  the HTML card extractor used inside ``mapInArrow``.
+  the HTML card extractor, which parses page by page.
 * ``glowmart.operators`` - reusable DataFrame operators (first-row-wins
   deduplication, key lookups, filters, rankings, data-quality checks).
 * ``glowmart.plans`` - the composed jobs: page extraction, bronze loads,

@@ -16,7 +16,7 @@ SCALE_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "256m",
-    # Stored pages can be large: bound the Arrow batches handed to the parser.
+    # Texts can be large: bound the Arrow batches handed to the text jobs.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
     "spark.sql.execution.arrow.maxBytesPerBatch": "67108864",
     # Let Spark remove the checkpoint files it wrote once nothing uses them.

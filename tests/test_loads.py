@@ -47,3 +47,18 @@ def test_the_day_after_a_failure_equals_a_full_build(spark, tiny, monkeypatch):
     assert sorted(map(str, conform(store.read("silver", "review_transformed"), SILVER_REVIEW).collect())) == sorted(map(str, cleaned.collect()))
     full = gold.fact_product_review(cleaned, store.read("silver", "product_transformed"), store.read("silver", "category_transformed"))
     assert sorted(map(str, conform(store.read("gold", "fact_product_review"), FACT_PRODUCT_REVIEW).collect())) == sorted(map(str, full.collect()))
+
+
+def test_the_daily_run_parses_pages_once_and_few_at_a_time(spark, tiny):
+    plans = []
+
+    class Watched(TableStore):
+        def _written(self, df, layer, name):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return super()._written(df, layer, name)
+
+    tables = [read_input(spark, tiny, n) for n in ("crawl_pages", "bronze_category", "bronze_product", "bronze_review")]
+    daily.daily_refresh(Watched.fresh(spark, "test_daily_parse"), *tables)
+    # Whole pages in Arrow batches would make a worker's memory grow with the crawl.
+    assert not [plan for plan in plans if "MapInArrow" in plan or "ArrowEvalPython" in plan]
+    assert sum(plan.count("BatchEvalPython") for plan in plans) == 1

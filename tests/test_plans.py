@@ -45,7 +45,7 @@ def test_rankings_limit_each_task_before_the_shuffle(spark, sf001):
 
 def test_page_parsing_is_the_only_python(spark, sf001):
     text = plan(E.extract_products(spark, sf001))
-    assert "MapInArrow" in text
+    assert "BatchEvalPython" in text
     schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert schemas and all("fetched_at" not in line for line in schemas)
 
@@ -77,4 +77,4 @@ def test_every_read_only_job_plans_without_python_or_cartesian_joins(spark, sf00
         text = plan(getattr(E, name)(spark, sf001))
         assert not any(node in text for node in BAD_JOINS), name
         python = [node for node in PYTHON_NODES if node in text]
-        assert python == ([] if name in READ_ONLY_JOBS else ["MapInArrow"]), (name, python)
+        assert python == ([] if name in READ_ONLY_JOBS else ["BatchEvalPython"]), (name, python)
