@@ -26,7 +26,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,16 +39,22 @@ FILTER_BITS = 27
 # Names are ranked in up to so many parts, one after the other, each of so many rows or more: the shuffle
 # files of one part are gone before the next one starts.
 NAME_PARTS, PART_ROWS = 4, 3_000_000
+# A name is crowded when it has more than so many samples, and more than one in so many of all.
+CROWD_ROWS, CROWD_SHARE = 2_000, 10_000
 _CHUNK = 1 << 15
 # Texts are gone through together up to about so many bytes.
 _TOGETHER = 1 << 18
 _PLACE = np.uint64((1 << 20) - 1)
 _FIRST = -(1 << 63)
+# What is ranked; ``known`` copies repeat from a document that was at hand.
+_FOUND_TYPES = "row long, rank long, name long, around long, low int, high int, known boolean"
+_FOUND = [field.split()[0] for field in _FOUND_TYPES.split(", ")]
 
 
 def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Names of strings from the names of their first and last part."""
-    x = a * np.uint64(0x9E3779B97F4A7C15) + b
+    x = a * np.uint64(0x9E3779B97F4A7C15)
+    x += b
     x ^= x >> np.uint64(32)
     x *= np.uint64(0xD6E8FEB86659FD93)
     x ^= x >> np.uint64(29)
@@ -99,8 +105,8 @@ def _around(name: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray,
     return _joined(ends, ((at - low) * 4096 + high - at).astype(np.uint64))
 
 
-def samples(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Sampled positions in texts that lie end to end: position, text, name and name of the surroundings.
+def samples(data: np.ndarray, offsets: np.ndarray, length: int, surroundings: bool = False) -> tuple[np.ndarray, ...]:
+    """Sampled positions in texts that lie end to end: position, text, name and, if wanted, name of the ``surroundings``.
 
     Text ``i`` is ``data[offsets[i]:offsets[i + 1]]``. Every passage of ``length``
     bytes inside a text holds a sample, placed by the passage's bytes alone.
@@ -119,16 +125,17 @@ def samples(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
         at = at[inside]
         at = at[np.diff(at, prepend=-1) > 0]  # neighbouring passages often share their sample
         text = np.searchsorted(offsets, at + first, "right") - 1
-        low = np.maximum(offsets[text] - first, at - width + 1)
-        high = np.minimum(offsets[text + 1] - first, at + length)
-
-        around = _around(name, at, low, high, SAMPLE_BYTES, length)
-        out.append((at + first, text, name[at], around))
+        found = [at + first, text, name[at]]
+        if surroundings:
+            low = np.maximum(offsets[text] - first, at - width + 1)
+            high = np.minimum(offsets[text + 1] - first, at + length)
+            found.append(_around(name, at, low, high, SAMPLE_BYTES, length))
+        out.append(found)
     if not out:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    position, text, name, around = map(np.concatenate, zip(*out))
+        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.uint64, np.uint64)[: 3 + surroundings])
+    position, *others = map(np.concatenate, zip(*out))
     position, once = np.unique(position, return_index=True)
-    return position, text[once], name[once], around[once]
+    return position, *(x[once] for x in others)
 
 
 def _texts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -146,6 +153,15 @@ def _lists(column: pa.Array) -> tuple[np.ndarray, ...]:
     return column.offsets.to_numpy(), *(f.to_numpy(zero_copy_only=False) for f in fields)
 
 
+def _known_copies(around: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Which samples have the same surroundings as one of an earlier document among them."""
+    order = np.lexsort((rank, around))
+    begins = np.diff(around[order], prepend=~around[order[:1]]) != 0
+    known = np.zeros(len(around), bool)
+    known[order] = rank[order] > rank[order][begins][np.cumsum(begins) - 1]
+    return known
+
+
 def _covered(low: np.ndarray, high: np.ndarray, size: int) -> np.ndarray:
     """Which of ``size`` places lie in one of the stretches from ``low`` to before ``high``."""
     depth = np.bincount(low, minlength=size + 1) - np.bincount(high, minlength=size + 1)
@@ -197,7 +213,7 @@ def _sampled(rows: DataFrame, length: int, share, scratch: Scratch) -> DataFrame
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, text, name, _ = samples(*_texts(batch.column(1)), length)
+            _, text, name = samples(*_texts(batch.column(1)), length)
             yield pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), pa.array(batch.column(0).to_numpy()[text])], ["name", "rank"])
 
     bits = _shared_names(rows.select("rank", "bytes").mapInArrow(emit, "name long, rank long"), scratch)
@@ -206,17 +222,19 @@ def _sampled(rows: DataFrame, length: int, share, scratch: Scratch) -> DataFrame
     def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = _texts(batch.column(2))
-            found = samples(data, offsets, length)
+            found = samples(data, offsets, length, surroundings=True)
             keep = _may_be_in(shared.value, found[2])
             position, text, name, around = (x[keep] for x in found)
             start, end = offsets[text], offsets[text + 1]
+            rank = batch.column(1).to_numpy()[text]
             columns = [
-                batch.column(0).to_numpy()[text], batch.column(1).to_numpy()[text], name.view(np.int64), around.view(np.int64),
+                batch.column(0).to_numpy()[text], rank, name.view(np.int64), around.view(np.int64),
                 (np.maximum(0, position - width + 1 - start)).astype(np.int32), (np.minimum(end, position + length) - start).astype(np.int32),
+                _known_copies(around, rank),
             ]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row", "rank", "name", "around", "low", "high"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], _FOUND)
 
-    return rows.select("row", "rank", "bytes").mapInArrow(again, "row long, rank long, name long, around long, low int, high int")
+    return rows.select("row", "rank", "bytes").mapInArrow(again, _FOUND_TYPES)
 
 
 def _blocks(name: np.ndarray, place: np.ndarray, start: np.ndarray, limits: np.ndarray, size: int, length: int) -> tuple[np.ndarray, ...]:
@@ -237,6 +255,14 @@ def _blocks(name: np.ndarray, place: np.ndarray, start: np.ndarray, limits: np.n
     return np.cumsum(begins) - 1, text, _longer(name, at, RESAMPLE_BYTES, length - size + 1), around, low, high
 
 
+def _near(start: np.ndarray, limits: np.ndarray, size: int, before: int, after: int) -> np.ndarray:
+    """Which of ``size`` places are up to ``before`` places before or ``after`` behind one of ``start``, in the same text."""
+    gaps = np.flatnonzero(np.diff(start) > 1)
+    first, last = start[np.append(0, gaps + 1)], start[np.append(gaps, len(start) - 1)]
+    text = np.searchsorted(limits, first, "right") - 1
+    return _covered(np.maximum(limits[text], first - before), np.minimum(limits[text + 1], last + after), size)
+
+
 def _open_blocks(texts: DataFrame, length: int, size: int, larger: int = 0, bits=None) -> DataFrame:
     """Blocks of ``size`` passages inside the ``marks`` of each text that may repeat; known copies are left out.
 
@@ -258,34 +284,59 @@ def _open_blocks(texts: DataFrame, length: int, size: int, larger: int = 0, bits
                 first, last = low + shift, high + shift - length + 1
                 # A passage starts in a stretch and ends there too. One inside a copied stretch is known to repeat.
                 start = np.flatnonzero(_covered(first[~copy], last[~copy], len(together)) & ~_covered(first[copy], last[copy], len(together)))
-                name = names(together, RESAMPLE_BYTES)
+                if not len(start):
+                    continue
+                # The rest of the texts needs no names. Places count what is near until the blocks are known.
+                near = _near(start, limits, len(together), max(size, larger), 2 * length)
+                before = np.append(0, np.cumsum(near))
+                start, limits, origin = before[start], before[limits], np.flatnonzero(near)
+                starts = offsets[i : j + 1] - offsets[i]
+                name = names(together[near], RESAMPLE_BYTES)
                 place = _places(name, length - RESAMPLE_BYTES + 1)
                 if bits is not None:
                     block, text, _, around, *_ = _blocks(name, place, start, limits, larger, length)
                     start = start[_may_be_in(bits.value, around ^ rows[i:j][text].view(np.uint64))[block]]
                 _, text, shared, around, begin, end = _blocks(name, place, start, limits, size, length)
+                rank = ranks[i:j][text]
                 columns = [
-                    rows[i:j][text], ranks[i:j][text], shared.view(np.int64), around.view(np.int64),
-                    (begin - limits[text]).astype(np.int32), (end - limits[text]).astype(np.int32),
+                    rows[i:j][text], rank, shared.view(np.int64), around.view(np.int64),
+                    (origin[begin] - starts[text]).astype(np.int32), (origin[end - 1] + 1 - starts[text]).astype(np.int32), _known_copies(around, rank),
                 ]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row", "rank", "name", "around", "low", "high"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], _FOUND)
+
+    return texts.select("row", "rank", "bytes", "marks").mapInArrow(emit, _FOUND_TYPES)
+
 
-    return texts.select("row", "rank", "bytes", "marks").mapInArrow(emit, "row long, rank long, name long, around long, low int, high int")
+def _crowded(found: DataFrame, total: int) -> list[int]:
+    """Names that many of the ``total`` samples have, ``CROWD_SHARE`` at most or so; judged by the samples of one document in 64."""
+    rows = found.where("NOT known AND pmod(row, 64) = 0").groupBy("name").count()
+    return [r["name"] for r in rows.where(F.col("count") * 64 > max(CROWD_ROWS, total // CROWD_SHARE)).collect()]
 
 
-def _ranked(found: DataFrame) -> DataFrame:
-    """Samples with the ``first`` document that has the same surroundings, if it is another or if the sample has ``several`` surroundings."""
-    first = found.groupBy("name", "around").agg(F.min("rank").alias("first"))
-    several = first.groupBy("name").agg(F.min("around").alias("x"), F.max("around").alias("y")).where("x < y").select("name", F.lit(True).alias("several"))
-    return found.join(first.join(several, "name", "left"), ["name", "around"]).where("rank > first OR several")
+def _ranked(found: DataFrame, crowded: list[int] = ()) -> DataFrame:
+    """Samples with the ``first`` document that has the same surroundings, if it is another or if the sample has several surroundings.
+
+    Both are read off one sort by name. So that no task gets all samples of a passage that is everywhere, known copies
+    are not ranked, and ``crowded`` names are dealt out by surroundings and taken to have several; looking closer is harmless.
+    """
+    open_ones, key = found.where("NOT known"), ["name"]
+    if crowded:
+        open_ones, key = open_ones.withColumn("apart", F.when(F.col("name").isin(crowded), F.col("around"))), ["name", "apart"]
+    whole = Window.partitionBy(*key).orderBy("around").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    several = F.first("around").over(whole) < F.last("around").over(whole)
+    open_ones = open_ones.withColumn("several", several | F.col("apart").isNotNull() if crowded else several)
+    first = F.min("rank").over(Window.partitionBy(*key, "around"))
+    ranked = open_ones.withColumn("first", first).where("rank > first OR several").drop("several", "apart")
+    return ranked.unionByName(found.where("known").withColumn("first", F.lit(_FIRST)))
 
 
 def _ranked_by_part(found: DataFrame, columns: list, label: str, scratch: Scratch) -> DataFrame:
     """The ``columns`` of all ranked samples of a stored table, stored; a part of the names at a time, which are ranked independently."""
-    parts = min(NAME_PARTS, 1 + found.count() // PART_ROWS)
+    total = found.count()
+    parts, crowded = min(NAME_PARTS, 1 + total // PART_ROWS), _crowded(found, total)
     ranked = []
     for part in range(parts):
-        ranked.append(scratch.stored(_ranked(found.where(F.pmod("name", F.lit(parts)) == part)).select(*columns), label))
+        ranked.append(scratch.stored(_ranked(found.where(F.pmod("name", F.lit(parts)) == part), crowded).select(*columns), label))
         scratch.release()
     return reduce(DataFrame.union, ranked)
 
@@ -357,7 +408,7 @@ def without_repeats(docs: DataFrame, length: int = 100, carry: list[str] | None
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = _texts(batch.column(1))
-            _, text, name, _ = samples(data, offsets, length)
+            _, text, name = samples(data, offsets, length)
             # A passage that repeats inside its document has a sample that does.
             order = np.lexsort((name, text))
             same = (np.diff(text[order]) == 0) & (name[order][1:] == name[order][:-1])

@@ -7,6 +7,7 @@ import re
 import zlib
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +70,35 @@ def test_repeats_ranked_in_parts_are_the_same_and_leave_no_other_tables(spark, d
     assert left == {"repeats"}
 
 
+def test_repeats_are_ranked_by_one_shuffle(spark):
+    # name, surroundings and document of each sample, made up for the test
+    rows = [(1, 7, 3), (1, 7, 5), (2, 8, 3), (2, 9, 4), (2, 9, 6), (3, 5, 2), (4, 6, None), (4, 6, 1)]
+    rows = [(i, repeats._FIRST if rank is None else rank, name, around, 0, 100, False) for i, (name, around, rank) in enumerate(rows)]
+    ranked = repeats._ranked(spark.createDataFrame(rows, repeats._FOUND_TYPES))
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert {r["row"]: r["rank"] > r["first"] for r in ranked.collect()} == {1: True, 2: False, 3: False, 4: True, 7: True}
+
+
+def test_crowded_names_change_no_repeats(spark, docs, monkeypatch):
+    columns = ["doc_id", "kept", "n_removed", "n_spans"]
+    whole = sorted(repeats.without_repeats(docs).select(*columns).collect())
+    monkeypatch.setattr(repeats, "_crowded", lambda found, total: [r["name"] for r in found.where("name % 3 = 0").select("name").distinct().collect()])
+    assert sorted(repeats.without_repeats(docs).select(*columns).collect()) == whole
+
+
+def test_names_of_very_many_samples_are_crowded(spark):
+    found = spark.range(64 * 40).selectExpr("id AS row", "IF(id % 128 = 0, id, 5) AS name", "false AS known")
+    assert repeats._crowded(found, 64 * 40) == []
+    assert repeats._crowded(found.union(found), 2 * 64 * 40) == [5]
+
+
+def test_copies_in_one_batch_are_known_before_ranking():
+    around, rank = np.array([5, 9, 5, 5, 9, 2], np.uint64), np.array([4, 1, 3, 3, 1, 0])
+    assert repeats._known_copies(around, rank).tolist() == [True, False, False, False, False, False]
+    assert repeats._known_copies(around[:0], rank[:0]).tolist() == []
+
+
 def _shingles(text):
     words = WORD.findall((text or "").lower())
     size = min(5, len(words))
